@@ -12,7 +12,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeloom.model.specs import TIMESTAMP, WHOLE_SECONDS
+from lakeloom.model.specs import TIMESTAMP, WHOLE_SECONDS, spark_type
 
 # One field and the comma after it. Possessive quantifiers keep very long fields from overflowing the stack.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
@@ -53,8 +53,7 @@ def parse_sql(text: str, data_type: str) -> str:
     """SQL for the value of `text` in `data_type`, or null if the text does not fit that type."""
     if data_type == "string":
         return text
-    spark_type = TIMESTAMP if data_type == WHOLE_SECONDS else data_type
-    return rf"CASE WHEN {text} RLIKE r'\A{_shape(data_type)}\z' THEN try_cast({text} AS {spark_type}) END"
+    return rf"CASE WHEN {text} RLIKE r'\A{_shape(data_type)}\z' THEN try_cast({text} AS {spark_type(data_type)}) END"
 
 
 def _shape(data_type: str) -> str:

@@ -15,6 +15,11 @@ ONE_TO_MANY = "1:M"
 ONE_TO_ONE = "1:1"
 
 
+def spark_type(data_type: str) -> str:
+    """The Spark type that holds values of a declared type."""
+    return TIMESTAMP if data_type == WHOLE_SECONDS else data_type
+
+
 @dataclass(frozen=True)
 class Field:
     """A declared column. `data_type` is a Spark type name or `WHOLE_SECONDS`; `max_length` counts code points."""
@@ -40,6 +45,11 @@ class Entity:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def schema(self) -> str:
+        """The declared columns as Spark DDL."""
+        return ", ".join(f"`{field.name}` {spark_type(field.data_type)}" for field in self.fields)
+
     @property
     def types(self) -> dict[str, str]:
         """The type of each declared column, and of the load date that may follow them."""

@@ -20,12 +20,17 @@ def find_column(rows: DataFrame, name: str) -> str:
     raise MissingColumnError(f"no column {name!r} among {columns}")
 
 
+def with_leading_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Put `columns` first, in that order and spelling. Those that were not delivered are added as null text."""
+    delivered = {column.lower(): quoted(column) for column in rows.columns}
+    leading = [f"{delivered.pop(name.lower(), 'string(NULL)')} AS {quoted(name)}" for name in columns]
+    return rows.selectExpr(*leading, *delivered.values())
+
+
 def with_declared_columns(rows: DataFrame, entity: Entity) -> DataFrame:
-    """Put the declared columns first, in their order and spelling. Only the key must exist; others may be all null."""
+    """Lead with an entity's declared columns. Raises `MissingColumnError` if even the key was not delivered."""
     find_column(rows, entity.key)
-    delivered = {column.lower(): quoted(column) for column in rows.columns}
-    declared = [f"{delivered.pop(name.lower(), 'string(NULL)')} AS {quoted(name)}" for name in entity.columns]
-    return rows.selectExpr(*declared, *delivered.values())
+    return with_leading_columns(rows, entity.columns)
 
 
 def typed_values_sql(rows: DataFrame, types: Mapping[str, str]) -> dict[str, str]:

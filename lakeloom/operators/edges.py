@@ -64,6 +64,19 @@ def graph_edges(keys: ModelKeys) -> DataFrame:
     return labelled_edges(keys.model, edge_keys(keys))
 
 
+def merge_states(stored: DataFrame, before: DataFrame, merged: DataFrame) -> DataFrame:
+    """The `state` of each edge `stored` after a merge: `added` by it, `confirmed` by it, or `stale` if not `merged`."""
+    places = {"stored": stored, "before": before, "merged": merged}
+    seen = union_all(edges.withColumn("place", F.lit(place)) for place, edges in places.items())
+    state = "CASE WHEN NOT in_before THEN 'added' WHEN in_merged THEN 'confirmed' ELSE 'stale' END AS state"
+    return (
+        seen.groupBy(*EDGE_COLUMNS)
+        .agg(*(F.expr(f"bool_or(place = '{place}') AS in_{place}") for place in places))
+        .where("in_stored")
+        .selectExpr(*EDGE_COLUMNS, state)
+    )
+
+
 def at_endpoint(nodes: DataFrame, end: str, *columns: str) -> DataFrame:
     """The nodes' `label`, `id` and `columns`, renamed to match the `src` or `dst` end of an edge."""
     return nodes.selectExpr(*(f"{column} AS {end}_{column}" for column in ("label", "id", *columns)))

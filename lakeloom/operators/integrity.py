@@ -22,23 +22,6 @@ BREACHES = ("invalid_keys", "unmatched_children", "missing_children", "duplicate
 _NO_BREACH = " + ".join(BREACHES) + " = 0"
 
 
-def _roles(keys: ModelKeys, links: Sequence[ForeignKey]) -> DataFrame:
-    """One row per table row and link that it takes part in, from one scan of each table's key columns."""
-    stacked = []
-    for entity in keys.model.entities:
-        own_key = keys.key_sql(entity)
-        roles = [f"{number}, true, {own_key}, NULL" for number, link in enumerate(links) if link.parent == entity]
-        roles += [
-            f"{number}, false, {keys.key_sql(entity, link.column)}, {own_key}"
-            for number, link in enumerate(links)
-            if link.child == entity
-        ]
-        if roles:
-            stack = f"stack({len(roles)}, {', '.join(roles)}) AS (link, is_parent, parent_key, child_key)"
-            stacked.append(keys.tables[entity.name].selectExpr(stack))
-    return union_all(stacked)
-
-
 def _per_parent_key(keys: ModelKeys, links: Sequence[ForeignKey], *more: str) -> DataFrame:
     """Per link and key value, null included: whether a parent has it, and how many child rows refer to it."""
     figures = (
@@ -47,7 +30,7 @@ def _per_parent_key(keys: ModelKeys, links: Sequence[ForeignKey], *more: str) ->
         "count_if(parent_key IS NOT NULL AND child_key IS NOT NULL) AS keyed_rows",
         *more,
     )
-    return _roles(keys, links).groupBy("link", "parent_key").agg(*map(F.expr, figures))
+    return keys.roles(links).groupBy("link", "parent_key").agg(*map(F.expr, figures))
 
 
 def audit_relationships(keys: ModelKeys) -> DataFrame:

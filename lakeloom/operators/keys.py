@@ -1,5 +1,7 @@
 """The keys and foreign keys of a model's tables, in one common type."""
 
+from __future__ import annotations
+
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +12,7 @@ from lakeloom.frames import Tables, union_all
 from lakeloom.functions.properties import node_id_sql
 from lakeloom.functions.text import literal, quoted
 from lakeloom.model.specs import Entity, ForeignKey, GraphModel
+from lakeloom.operators.latest import latest_rows
 
 
 class ModelKeys:
@@ -30,6 +33,14 @@ class ModelKeys:
         key_types = [self._field(entity, column).dataType for entity, column in columns]
         self.integral = all(isinstance(key_type, IntegralType) for key_type in key_types)
 
+    def of_latest_rows(self) -> ModelKeys:
+        """The same model, in which each child refers only to the parents that its latest row names."""
+        tables = dict(self.tables)
+        for entity in self.model.entities:
+            if foreign_keys := [relationship.column for relationship in self.model.parents_of(entity)]:
+                tables[entity.name] = latest_rows(tables[entity.name], entity.key, foreign_keys)
+        return ModelKeys(self.model, tables)
+
     def key_sql(self, entity: Entity, column: str | None = None) -> str:
         """SQL for an entity's key, or for one of its foreign keys, in the common type."""
         field = self._field(entity, column or entity.key)
@@ -62,6 +73,25 @@ class ModelKeys:
         """The child rows that have both keys."""
         return self.child_key_pairs(link, *columns).where("parent_key IS NOT NULL AND child_key IS NOT NULL")
 
+    def roles(self, links: Sequence[ForeignKey]) -> DataFrame:
+        """`link`, `is_parent`, `parent_key` and `child_key` per table row and link that it takes part in.
+
+        Each table's key columns are scanned once, however many links there are.
+        """
+        stacked = []
+        for entity in self.model.entities:
+            own_key = self.key_sql(entity)
+            roles = [f"{number}, true, {own_key}, NULL" for number, link in enumerate(links) if link.parent == entity]
+            roles += [
+                f"{number}, false, {self.key_sql(entity, link.column)}, {own_key}"
+                for number, link in enumerate(links)
+                if link.child == entity
+            ]
+            if roles:
+                stack = f"stack({len(roles)}, {', '.join(roles)}) AS (link, is_parent, parent_key, child_key)"
+                stacked.append(self.tables[entity.name].selectExpr(stack))
+        return union_all(stacked)
+
     def label_sql(self, kind: str = "kind") -> str:
         return by_position_sql(kind, (entity.label for entity in self.model.entities))
 

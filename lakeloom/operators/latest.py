@@ -37,14 +37,14 @@ def latest_rows(rows: DataFrame, key: str, columns: Sequence[str] | None = None)
     )
 
 
-def mark_superseded(rows: DataFrame, key: Column, order: Sequence[Column], mark: str) -> DataFrame:
-    """Keep all rows and add the Boolean column `mark`, false for one row per key: the greatest by `order`.
+def mark_superseded(rows: DataFrame, key: Column, order: Sequence[str], mark: str) -> DataFrame:
+    """Add the Boolean column `mark`, false for one row per key: the greatest by the SQL in `order`.
 
     Rows whose `key` is null compete with nothing and are never superseded. Rows first compete within their input
     partition, and only those winners meet, so no window holds more than one partition's rows of a hot key. That
     also spreads identical copies, which no salt taken from the values could.
     """
-    latest_first = Window.partitionBy("_key", "_heat").orderBy(*(value.desc_nulls_last() for value in order))
+    latest_first = Window.partitionBy("_key", "_heat").orderBy(*(F.expr(value).desc_nulls_last() for value in order))
     beaten = F.col("_key").isNotNull() & (F.row_number().over(latest_first) > 1)
     heats = rows.withColumns({"_key": key, "_heat": F.spark_partition_id()}).withColumn(mark, beaten)
     final = heats.withColumn("_heat", F.when(F.col(mark) | F.col("_key").isNull(), F.col("_heat")))

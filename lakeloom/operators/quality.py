@@ -91,14 +91,14 @@ def screen(
     Among the rows of a key that pass `checks`, all but the latest are deduplicated. A row is flagged if a foreign
     key is missing from its `parent_keys`. Text is compared in its declared types, but is returned as it came.
     """
-    values = {name: F.expr(sql) for name, sql in typed_values_sql(rows, entity.types).items()}
+    values = typed_values_sql(rows, entity.types)
     marked, further = rows, []
     if deduplicate:
         order = [values[column] for column in recency(list(entity.types)) if column in values]
-        marked = mark_superseded(marked, F.when(passes_all(checks), values[entity.key]), order, "_superseded")
+        marked = mark_superseded(marked, F.when(passes_all(checks), F.expr(values[entity.key])), order, "_superseded")
         further.append(Check(rules.DUPLICATE_KEY, F.col("_superseded"), rules.DEDUPLICATE))
     for number, (foreign_key, known) in enumerate(parent_keys.items()):
-        marked = mark_orphans(marked, values[foreign_key.column], known, f"_orphan_{number}")
+        marked = mark_orphans(marked, F.expr(values[foreign_key.column]), known, f"_orphan_{number}")
         further.append(Check(rules.key_rule(foreign_key.parent), F.col(f"_orphan_{number}"), rules.FLAG))
     return judge(marked, [*checks, *further]).selectExpr(*map(quoted, values), "failed_rules", "disposition")
 

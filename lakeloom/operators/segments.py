@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ def fit_centres(rows: DataFrame, counts: Sequence[str], segments: int) -> DataFr
         # Starting centres are drawn by position, so the points need a fixed arrangement for reruns to agree.
         .repartition(spark.sparkContext.defaultParallelism, *counts)
         .sortWithinPartitions(*counts)
-        .select(F.array(*map(F.log1p, counts)).alias("features"), "weight")
+        .select(array_to_vector(F.array(*map(F.log1p, counts))).alias("features"), "weight")
         .persist()
     )
 

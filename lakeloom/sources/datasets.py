@@ -66,6 +66,10 @@ class Increments:
     def read(self, before: int | None = None) -> DataFrame:
         return self._scan(list(self.commits.folders(before).values())).drop("commit")
 
+    def written_by(self, number: int) -> DataFrame:
+        """The rows of one write."""
+        return self._scan([self.commits.folders()[number]]).drop("commit")
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField("commit", StringType())])
         if not folders:

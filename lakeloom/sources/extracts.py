@@ -29,17 +29,23 @@ class Extracts:
         self.after = after
         self.until = until
 
+    def split(self, day: date) -> tuple[Extracts, Extracts]:
+        """The deliveries up to and including `day`, and those after it."""
+        return Extracts(self.spark, self.folder, self.after, day), Extracts(self.spark, self.folder, day, self.until)
+
     def table(self, entity: Entity) -> DataFrame:
         """All delivered rows of an entity, in its declared types and with their load date."""
         if entity not in CORE.entities:
             return landing.entity_rows(self.records, entity)
-        columns = ", ".join(f"{field.name} {field.data_type}" for field in entity.fields)
-        return self._delivered(entity.name, f"{columns}, {LOAD_DATE} date")
+        return self._delivered(entity.name, f"{entity.schema}, {LOAD_DATE} date")
 
     def as_delivered(self, entity: Entity) -> DataFrame:
         """Like `table`, but values that arrived as text stay text."""
         return self.table(entity) if entity in CORE.entities else landing.entity_text(self.records, entity)
 
+    def each(self, *entities: Entity) -> list[DataFrame]:
+        return [self.table(entity) for entity in entities]
+
     def tables(self, model: GraphModel) -> dict[str, DataFrame]:
         return {entity.name: self.table(entity) for entity in model.entities}
 
