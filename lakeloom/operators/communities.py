@@ -21,9 +21,11 @@ from lakeloom.session import materialize
 
 SMALL_MEETING = 8
 
-# A level is settled when no more than this share of its nodes would still move.
-RESTLESS_SHARE = 0.03
-MAX_STEPS = 30
+# Nodes are at rest when at most this share of them would move, and all moves together promise at most this modularity.
+RESTLESS_SHARE = 0.3
+NEGLIGIBLE_GAIN = 0.05
+MAX_STEPS = 20
+MAX_LEVELS = 10
 
 
 @dataclass(frozen=True)
@@ -43,8 +45,11 @@ def find_communities(people: DataFrame, attendance: DataFrame, small_meeting: in
     level = _first_level(attendance, small_meeting)
     total_weight = level.nodes.agg(F.sum("degree")).first()[0]
     members = level.nodes.selectExpr("node AS person", "degree AS link_weight", "node")
-    while total_weight and (placed := _settle(level, total_weight)) is not None:
+    for _ in range(MAX_LEVELS if total_weight else 0):
+        placed, steps = _settle(level, total_weight)
         members = _renamed(members, placed, "node")
+        if steps == 1:
+            break
         level = _merge(level, placed)
     names = members.groupBy("node").agg(F.min("person").alias("community"))
     linked = lookup(members, names, "node").selectExpr("person AS node", "link_weight", "community")
@@ -91,39 +96,43 @@ def _renamed(rows: DataFrame, placed: DataFrame, column: str) -> DataFrame:
     return lookup(rows, communities, column).withColumn(column, F.col("community")).drop("community")
 
 
-def _settle(level: _Level, total_weight: int) -> DataFrame | None:
-    """Move nodes until few would gain from it. Returns `node`, `degree` and `community`, or None if none merged.
+def _settle(level: _Level, total_weight: int) -> tuple[DataFrame, int]:
+    """Move nodes until they are at rest. Returns `node`, `degree` and `community`, and the steps that it took.
 
-    In each step only half of the nodes may move, or neighbours would swap places for ever.
+    All nodes move at once, so neighbours could swap places for ever. A move into a larger community is therefore
+    always allowed, but one into a smaller only to half of the nodes in turn.
     """
     placed = level.nodes.selectExpr("node", "degree", "node AS community")
-    for step in range(MAX_STEPS):
-        mood = Observation()
-        may_move = F.pmod(F.xxhash64(F.lit(step // 2), "node"), 2) == step % 2
-        moved = (
-            _best_communities(level, placed, total_weight)
-            .observe(mood, F.expr("avg(int(best <> community)) AS restless"))
-            .select("node", "degree", F.when(may_move, F.col("best")).otherwise(F.col("community")).alias("community"))
+    at_rest = f"""avg(int(best.option <> community)) <= {RESTLESS_SHARE}
+        AND 2 * sum(CAST(best.gain - own.gain AS decimal(28,6))) <= {NEGLIGIBLE_GAIN} * {total_weight} AS at_rest"""
+    for step in range(1, MAX_STEPS + 1):
+        upwards = "(best.volume, best.option) > (own.volume, own.option)"
+        its_turn = f"pmod(xxhash64('{step // 2}', node), 2) = {step % 2}" if step > 1 else "false"
+        state = Observation()
+        moved = _best_communities(level, placed, total_weight).observe(state, F.expr(at_rest))
+        placed = materialize(
+            moved.selectExpr("node", "degree", f"IF({upwards} OR {its_turn}, best.option, community) AS community"),
+            "communities",
         )
-        placed = materialize(moved, "communities")
-        if mood.get["restless"] <= RESTLESS_SHARE:
+        if state.get["at_rest"]:
             break
-    return placed if placed.agg(F.count_distinct("community") < F.count("*")).first()[0] else None
+    return placed, step
 
 
 def _best_communities(level: _Level, placed: DataFrame, total_weight: int) -> DataFrame:
-    """Add to each placed node the community in which it adds most to the modularity. On a tie it stays."""
+    """Per placed node, the `gain` in modularity and the `volume` of its `own` and its `best` option."""
     neighbours = _renamed(level.links, placed, "other").selectExpr("node", "other AS option", "weight")
     ties = union_all([neighbours, placed.selectExpr("node", "community AS option", "0 AS weight")])
     if level.crowds is not None:
         ties = union_all([ties, _crowd_ties(level.crowds, placed, ties.select("node", "option"))])
-    volumes = placed.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
-    options = lookup(ties.groupBy("node", "option").agg(F.sum("weight").alias("weight")), volumes, "option")
+    volumes = placed.groupBy("community").sum("degree").toDF("option", "volume")
+    options = lookup(ties.groupBy("node", "option").agg(F.expr("sum(weight) AS weight")), volumes, "option")
     gain = f"weight - degree / {total_weight} * (volume - IF(option = community, degree, 0))"
+    choice = f"struct({gain} AS gain, option = community AS stays, option, volume)"
     return (
         lookup(options, placed, "node")
         .groupBy("node", "degree", "community")
-        .agg(F.expr(f"max(struct({gain}, option = community, option)).option AS best"))
+        .agg(F.expr(f"max({choice}) AS best"), F.expr(f"max(IF(option = community, {choice}, NULL)) AS own"))
     )
 
 

@@ -36,10 +36,10 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
     The second step makes all vertices around a hub agree on one leader in a single pass.
     """
-    first_neighbour = F.expr(f"min_by(dst, xxhash64({seed}, dst)) AS near")
+    first_neighbour = F.expr(f"min_by(dst, xxhash64('{seed}', dst)) AS near")
     steps = both_ways(edges).groupBy("src").agg(first_neighbour)
     return lookup(steps, steps.toDF("near", "far"), "near").selectExpr(
-        "src AS vertex", f"IF(xxhash64({seed}, far) < xxhash64({seed}, near), far, near) AS leader"
+        "src AS vertex", f"IF(xxhash64('{seed}', far) < xxhash64('{seed}', near), far, near) AS leader"
     )
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.frames import union_all
-from lakeloom.model.specs import ForeignKey, GraphModel
+from lakeloom.model.specs import GraphModel
 from lakeloom.operators.joins import lookup
-from lakeloom.operators.keys import ModelKeys, by_position_sql
+from lakeloom.operators.keys import KEYED, ModelKeys, by_position_sql
 
 EDGE_COLUMNS = ("rel_type", "src_label", "src_id", "dst_label", "dst_id")
 EDGE_SCHEMA = ", ".join(f"{column} string" for column in EDGE_COLUMNS)
@@ -17,20 +17,9 @@ EDGE_PATTERN = ("rel_type", "src_label", "dst_label")
 MATCHED = "matched"
 
 
-def matched_children(keys: ModelKeys, link: ForeignKey, *columns: str) -> DataFrame:
-    """`parent_key`, `child_key` and `columns` of every keyed child row whose parent exists."""
-    return lookup(keys.keyed_children(link, *columns), keys.parent_keys(link.parent), "parent_key", "left_semi")
-
-
 def edge_rows(keys: ModelKeys) -> DataFrame:
-    """`link`, `parent_key` and `child_key` of every matched child row of every relationship, repeats kept.
-
-    Each relationship has a join of its own, so that a small parent table is broadcast even when others are huge.
-    """
-    return union_all(
-        matched_children(keys, relationship).selectExpr(f"{link} AS link", "parent_key", "child_key")
-        for link, relationship in enumerate(keys.model.relationships)
-    )
+    """`link`, `parent_key` and `child_key` of every keyed child row whose parent exists, repeats kept."""
+    return keys.join_parents(keys.child_key_pairs(), "left_semi")
 
 
 def edge_keys(keys: ModelKeys) -> DataFrame:
@@ -40,10 +29,7 @@ def edge_keys(keys: ModelKeys) -> DataFrame:
 
 def claimed_edge_keys(keys: ModelKeys) -> DataFrame:
     """Like `edge_keys`, but as the children claim them: their parents need not exist."""
-    return union_all(
-        keys.keyed_children(relationship, f"{link} AS link")
-        for link, relationship in enumerate(keys.model.relationships)
-    ).distinct()
+    return keys.child_key_pairs().where(KEYED).distinct()
 
 
 def labelled_edges(model: GraphModel, pairs: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ A child row is *keyed* if it has both its own key and the foreign key. Audits th
 parents and children are stacked and grouped by key, so a hot key collapses before the one shuffle.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +14,7 @@ from lakeloom.functions.text import literal
 from lakeloom.model.rules import Rule
 from lakeloom.model.specs import LOAD_DATE, ONE_TO_MANY, Entity, ForeignKey, Relationship
 from lakeloom.operators.edges import edge_keys
-from lakeloom.operators.joins import lookup
-from lakeloom.operators.keys import ModelKeys, by_position_sql
+from lakeloom.operators.keys import KEYED, ModelKeys, by_position_sql
 
 # The four ways in which a one-to-one relationship can be broken.
 BREACHES = ("invalid_keys", "unmatched_children", "missing_children", "duplicate_parent_refs")
@@ -27,7 +26,7 @@ def _per_parent_key(keys: ModelKeys, links: Sequence[ForeignKey], *more: str) ->
     figures = (
         "bool_or(is_parent) AS parent_exists",
         "count_if(NOT is_parent) AS all_rows",
-        "count_if(parent_key IS NOT NULL AND child_key IS NOT NULL) AS keyed_rows",
+        f"count_if({KEYED}) AS keyed_rows",
         *more,
     )
     return keys.roles(links).groupBy("link", "parent_key").agg(*map(F.expr, figures))
@@ -85,7 +84,7 @@ def one_to_one_by_day(keys: ModelKeys, relationship: Relationship) -> DataFrame:
         .agg(
             F.expr("count_if(is_parent AND parent_key IS NOT NULL) AS parents"),
             F.expr("count_if(NOT is_parent) AS children"),
-            F.expr("count_if(parent_key IS NOT NULL AND child_key IS NOT NULL) AS keyed"),
+            F.expr(f"count_if({KEYED}) AS keyed"),
         )
     )
     of_key = Window.partitionBy("parent_key").orderBy(LOAD_DATE)
@@ -106,33 +105,21 @@ def one_to_one_by_day(keys: ModelKeys, relationship: Relationship) -> DataFrame:
     )
 
 
-def _child_rows(keys: ModelKeys, rows_of: Callable[[Relationship], DataFrame], *columns: str) -> DataFrame:
+def _as_ids(keys: ModelKeys, pairs: DataFrame, *columns: str) -> DataFrame:
     ids = ("CAST(parent_key AS string) AS source_id", "CAST(child_key AS string) AS target_id")
-    return union_all(
-        rows_of(relationship).selectExpr(f"{literal(relationship.rel_type)} AS rel_type", *ids, *columns)
-        for relationship in keys.model.relationships
-    )
+    return pairs.selectExpr(f"{keys.rel_type_sql()} AS rel_type", *ids, *columns)
 
 
 def invalid_key_rows(keys: ModelKeys, *columns: str) -> DataFrame:
     """The child rows that are not keyed, with `columns` and with which key is `missing`."""
-
-    def unkeyed(relationship: Relationship) -> DataFrame:
-        return keys.child_key_pairs(relationship, *columns).where("parent_key IS NULL OR child_key IS NULL")
-
     missing = """CASE WHEN child_key IS NOT NULL THEN 'foreign_key'
                       WHEN parent_key IS NOT NULL THEN 'child_key' ELSE 'both' END AS missing"""
-    return _child_rows(keys, unkeyed, *columns, missing)
+    return _as_ids(keys, keys.child_key_pairs(*columns).where(f"NOT ({KEYED})"), *columns, missing)
 
 
 def orphan_children(keys: ModelKeys, *columns: str) -> DataFrame:
     """The keyed child rows whose parent does not exist, with `columns`."""
-
-    def orphans(relationship: Relationship) -> DataFrame:
-        children = keys.keyed_children(relationship, *columns)
-        return lookup(children, keys.parent_keys(relationship.parent), "parent_key", "left_anti")
-
-    return _child_rows(keys, orphans, *columns)
+    return _as_ids(keys, keys.join_parents(keys.child_key_pairs(*columns), "left_anti"), *columns)
 
 
 def childless_parents(keys: ModelKeys) -> DataFrame:

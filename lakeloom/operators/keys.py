@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from lakeloom.errors import MissingColumnError
@@ -12,8 +13,11 @@ from lakeloom.frames import Tables, union_all
 from lakeloom.functions.properties import node_id_sql
 from lakeloom.functions.text import literal, quoted
 from lakeloom.model.specs import Entity, ForeignKey, GraphModel
+from lakeloom.operators.joins import lookup
 from lakeloom.operators.latest import latest_rows
 
+KEYED = "parent_key IS NOT NULL AND child_key IS NOT NULL"
+
 
 class ModelKeys:
     """A model together with its tables. Raises `MissingColumnError` if a key or foreign key is not there.
@@ -47,51 +51,58 @@ class ModelKeys:
         name = quoted(field.name)
         return f"CAST({name} AS bigint)" if self.integral else node_id_sql(name, field.dataType)
 
-    def all_keys(self) -> DataFrame:
-        """`kind` and `key` of every row of every table."""
+    def all_keys(self, entities: Collection[Entity] | None = None) -> DataFrame:
+        """`kind` and `key` of every row of these entities (default: all)."""
         return union_all(
             self.tables[entity.name].selectExpr(f"{kind} AS kind", f"{self.key_sql(entity)} AS key")
             for kind, entity in enumerate(self.model.entities)
+            if entities is None or entity in entities
         )
 
-    def node_keys(self) -> DataFrame:
+    def node_keys(self, entities: Collection[Entity] | None = None) -> DataFrame:
         """`kind` and `key` of every row that has a key; repeats are kept."""
-        return self.all_keys().where("key IS NOT NULL")
+        return self.all_keys(entities).where("key IS NOT NULL")
 
     def parent_keys(self, parent: Entity) -> DataFrame:
         """The distinct non-null keys of an entity, as `parent_key`."""
         keys = self.tables[parent.name].selectExpr(f"{self.key_sql(parent)} AS parent_key")
         return keys.where("parent_key IS NOT NULL").distinct()
 
-    def child_key_pairs(self, link: ForeignKey, *columns: str) -> DataFrame:
-        """Each child row as `parent_key` (its foreign key), `child_key` (its own key) and `columns`."""
+    def keyed_children(self, link: ForeignKey) -> DataFrame:
+        """`parent_key` (the foreign key) and `child_key` (the row's own key) of the child rows that have both."""
         foreign_key, own_key = self.key_sql(link.child, link.column), self.key_sql(link.child)
-        children = self.tables[link.child.name]
-        return children.selectExpr(f"{foreign_key} AS parent_key", f"{own_key} AS child_key", *columns)
+        pairs = self.tables[link.child.name].selectExpr(f"{foreign_key} AS parent_key", f"{own_key} AS child_key")
+        return pairs.where(KEYED)
 
-    def keyed_children(self, link: ForeignKey, *columns: str) -> DataFrame:
-        """The child rows that have both keys."""
-        return self.child_key_pairs(link, *columns).where("parent_key IS NOT NULL AND child_key IS NOT NULL")
+    def child_key_pairs(self, *columns: str) -> DataFrame:
+        """`link`, `parent_key`, `child_key` and `columns` per child row and relationship, null keys included."""
+        return self.roles(self.model.relationships, *columns, parents=False).drop("is_parent")
 
-    def roles(self, links: Sequence[ForeignKey]) -> DataFrame:
-        """`link`, `is_parent`, `parent_key` and `child_key` per table row and link that it takes part in.
+    def roles(self, links: Sequence[ForeignKey], *columns: str, parents: bool = True) -> DataFrame:
+        """`link`, `is_parent`, `parent_key`, `child_key` and `columns` per table row and link that it takes part in.
 
         Each table's key columns are scanned once, however many links there are.
         """
         stacked = []
         for entity in self.model.entities:
-            own_key = self.key_sql(entity)
-            roles = [f"{number}, true, {own_key}, NULL" for number, link in enumerate(links) if link.parent == entity]
-            roles += [
-                f"{number}, false, {self.key_sql(entity, link.column)}, {own_key}"
-                for number, link in enumerate(links)
-                if link.child == entity
-            ]
+            own_key, roles = self.key_sql(entity), []
+            for number, link in enumerate(links):
+                if parents and link.parent == entity:
+                    roles.append(f"{number}, true, {own_key}, NULL")
+                if link.child == entity:
+                    roles.append(f"{number}, false, {self.key_sql(entity, link.column)}, {own_key}")
             if roles:
                 stack = f"stack({len(roles)}, {', '.join(roles)}) AS (link, is_parent, parent_key, child_key)"
-                stacked.append(self.tables[entity.name].selectExpr(stack))
+                stacked.append(self.tables[entity.name].selectExpr(stack, *columns))
         return union_all(stacked)
 
+    def join_parents(self, pairs: DataFrame, how: str) -> DataFrame:
+        """The keyed rows among `child_key_pairs` whose parent exists (`left_semi`) or does not (`left_anti`)."""
+        parents = [relationship.parent for relationship in self.model.relationships]
+        known = self.node_keys(parents).distinct().toDF("kind", "parent_key")
+        children = pairs.where(KEYED).withColumn("kind", F.expr(self.kind_sql(parents)))
+        return lookup(children, known, ["kind", "parent_key"], how).drop("kind")
+
     def label_sql(self, kind: str = "kind") -> str:
         return by_position_sql(kind, (entity.label for entity in self.model.entities))
 

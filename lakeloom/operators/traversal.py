@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from lakeloom.frames import union_all
 from lakeloom.functions.text import literal
 from lakeloom.model.specs import Entity, Relationship
-from lakeloom.operators.edges import matched_children
 from lakeloom.operators.joins import lookup
 from lakeloom.operators.keys import ModelKeys
 from lakeloom.operators.topology import both_ways
 from lakeloom.session import materialize
 
+# Hops between two written results. Within one query, they all share a single shuffle of the edges.
+HOPS_PER_QUERY = 4
+
 
 def follow(keys: ModelKeys, path: Sequence[Relationship]) -> DataFrame:
     """The distinct complete paths along a chain of relationships, with one column per entity, named as its key."""
-    first, *further = path
-    paths = matched_children(keys, first).distinct().toDF(first.parent.key, first.child.key)
-    for step in further:
+    paths = keys.parent_keys(path[0].parent).toDF(path[0].parent.key)
+    for step in path:
         pairs = keys.keyed_children(step).distinct().toDF(step.parent.key, step.child.key)
         paths = lookup(pairs, paths, step.parent.key).select(*paths.columns, step.child.key)
     return paths
@@ -55,20 +56,39 @@ def descendants(keys: ModelKeys, root: Entity) -> DataFrame:
 def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """For each `vertex` that can be reached, the fewest `hops` to a source and the smallest `source` that near.
 
-    `sources` has `vertex` and `source`. The search runs outwards from all of them at once and ignores direction.
-    A neighbour of one ring lies in the ring before, the same ring or the next, so only two rings are ever compared.
+    `sources` has `vertex` and `source`; the direction of `edges` is ignored. Most vertices are dead ends that no
+    shortest path leads through, so the search leaves them out and they get their neighbour's result at the end.
     """
-    links = both_ways(edges)
     start = sources.groupBy("vertex").agg(F.lit(0).alias("hops"), F.min("source").alias("source"))
-    rings = [materialize(start, "ring")]
-    while not rings[-1].isEmpty():
-        frontier = rings[-1].withColumnRenamed("vertex", "src")
-        neighbours = lookup(links, frontier, "src").selectExpr("dst AS vertex", "hops + 1 AS hops", "source")
-        next_ring = (
-            union_all([neighbours, *rings[-2:]])
-            .groupBy("vertex")
-            .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
-            .where(F.col("hops") == len(rings))
-        )
-        rings.append(materialize(next_ring, "ring"))
-    return union_all(rings)
+    dead_ends = materialize(
+        both_ways(edges)
+        .groupBy(F.col("dst").alias("vertex"))
+        .agg(F.count("*").alias("degree"), F.min("src").alias("src"))
+        .where("degree = 1")
+        .join(start, "vertex", "left_anti")
+        .select("vertex", "src"),
+        "dead-ends",
+    )
+    for end in ("src", "dst"):
+        edges = lookup(edges, dead_ends.selectExpr(f"vertex AS {end}"), end, "left_anti")
+    reached = _search(materialize(start, "band"), both_ways(materialize(edges, "inner-edges")))
+    beyond = lookup(dead_ends, reached.withColumnRenamed("vertex", "src"), "src")
+    return reached.union(beyond.selectExpr("vertex", "hops + 1", "source"))
+
+
+def _search(start: DataFrame, links: DataFrame) -> DataFrame:
+    """Breadth-first search from all sources at once, one band of several hops at a time, until nothing is new.
+
+    A walk from the rim of one band cannot get further back than the band before, so older ones are not read again.
+    """
+    bands, rim, radius = [start], start, 0
+    while not rim.isEmpty():
+        walks = [rim]
+        for _ in range(HOPS_PER_QUERY):
+            arrivals = lookup(links, walks[-1].toDF("src", "hops", "source"), "src").groupBy("dst")
+            walks.append(arrivals.agg(F.expr("min(hops) + 1"), F.expr("min(source)")).toDF(*start.columns))
+        nearest = union_all([*bands[-2:], *walks[1:]]).groupBy("vertex").agg(F.expr("min(struct(hops, source)) AS way"))
+        bands.append(materialize(nearest.select("vertex", "way.*").where(F.col("hops") > radius), "band"))
+        radius += HOPS_PER_QUERY
+        rim = bands[-1].where(F.col("hops") == radius)
+    return union_all(bands)
