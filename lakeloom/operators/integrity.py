@@ -74,12 +74,8 @@ def one_to_one_by_day(keys: ModelKeys, relationship: Relationship) -> DataFrame:
     The tables are not audited once per day. Each key yields the days on which its share of the counts changes,
     and a running total adds these changes up. Both windows hold at most one row per calendar day.
     """
-    parents = keys.tables[relationship.parent.name].selectExpr(
-        f"{keys.key_sql(relationship.parent)} AS parent_key", LOAD_DATE, "true AS is_parent"
-    )
-    children = keys.child_key_pairs(relationship, LOAD_DATE, "false AS is_parent")
     arrivals = (
-        union_all([parents, children])
+        keys.roles([relationship], LOAD_DATE)
         .groupBy("parent_key", LOAD_DATE)
         .agg(
             F.expr("count_if(is_parent AND parent_key IS NOT NULL) AS parents"),

@@ -37,7 +37,7 @@ def sql_rows(data_dir, statement):
 def assert_matches_sql(frame, data_dir, statement):
     """Column names, their order, their types and the multiset of rows must all agree."""
     with duckdb_over(data_dir) as connection:
-        expected = connection.execute(statement).to_arrow_table()
+        expected = connection.sql(statement).to_arrow_table()
     types = [from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString() for field in expected.schema]
     assert frame.dtypes == list(zip(expected.column_names, types, strict=True))
     actual, wanted = rows_of(frame), bag(tuple(row.values()) for row in expected.to_pylist())
