@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakeloom.functions.text import literal
+from lakeloom.functions.text import literal, quoted
 
 Tables = Mapping[str, DataFrame]
 
@@ -32,6 +32,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]), allowMissingColumns=True)
 
 
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, with the costly `columns` moved to the end and kept from being computed again.
+
+    Spark copies the expressions of a projection into every later filter, but never moves a filter past a generator.
+    """
+    others = (quoted(column) for column in rows.columns if column not in columns)
+    return rows.select(*others, F.inline(F.array(F.struct(*columns))))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A local relation for configuration and summaries. It has an exact size and needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -39,14 +39,14 @@ def is_blank(line: Column | str) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of one CSV line, without their quoting. Empty fields, quoted or not, are null."""
-    fields = F.when(line.contains('"'), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD)))
-    return F.transform(fields.otherwise(F.split(line, ",")), _unquote)
+    """The fields of one CSV line, without their quoting. Only lines with a quote pay for the regular expression."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    return F.when(line.contains('"'), F.transform(with_quotes, _unquote)).otherwise(F.split(line, ","))
 
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
 def parse_sql(text: str, data_type: str) -> str:
@@ -67,19 +67,22 @@ def _shape(data_type: str) -> str:
 
 def fitting_types_sql(text: str, time_type: str) -> str:
     """SQL for the set of types that `text` fits, as bits; null for null. `bit_and` intersects such sets."""
-    widenings = {
-        "int": ("int", "bigint", "double"),
-        "bigint": ("bigint", "double"),
-        time_type: ("timestamp",),
-        "date": ("date", "timestamp"),
-        "double": ("double",),
-        "boolean": ("boolean",),
-    }
-    cases = " ".join(
-        f"WHEN {parse_sql(text, narrowest)} IS NOT NULL THEN {sum(map(_TYPE_BITS.get, fitting))}"
-        for narrowest, fitting in widenings.items()
-    )
-    return f"CASE WHEN {text} IS NULL THEN NULL {cases} ELSE 0 END"
+
+    def fits(data_type: str) -> str:
+        return f"{parse_sql(text, data_type)} IS NOT NULL"
+
+    def bits(*types: str) -> int:
+        return sum(_TYPE_BITS[name] for name in types)
+
+    # A cast that overflows throws an exception inside Spark, so the range of int is tested on the bigint.
+    return f"""CASE WHEN {text} IS NULL THEN NULL
+        WHEN ascii({text}) > ascii('9') THEN IF({fits("boolean")}, {bits("boolean")}, 0)
+        WHEN {parse_sql(text, "bigint")} BETWEEN {-(2**31)} AND {2**31 - 1} THEN {bits("int", "bigint", "double")}
+        WHEN {fits("bigint")} THEN {bits("bigint", "double")}
+        WHEN {fits(time_type)} THEN {bits("timestamp")}
+        WHEN {fits("date")} THEN {bits("date", "timestamp")}
+        WHEN {fits("double")} THEN {bits("double")}
+        ELSE 0 END"""
 
 
 def narrowest_type_sql(types: str) -> str:

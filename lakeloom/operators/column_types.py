@@ -49,12 +49,11 @@ def with_declared_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def infer_types(values: DataFrame, column: Sequence[str], time_type: str = WHOLE_SECONDS) -> DataFrame:
     """The narrowest `data_type` that every text in `value` fits, and their `value_count`, per `column`."""
+    # Inside the aggregate, the long expression would be copied into a method too large for the JVM to compile.
     return (
-        values.groupBy(*column)
-        .agg(
-            F.expr(f"bit_and({fitting_types_sql('value', time_type)})").alias("types"),
-            F.count("value").alias("value_count"),
-        )
+        values.withColumn("types", F.expr(fitting_types_sql("value", time_type)))
+        .groupBy(*column)
+        .agg(F.bit_and("types").alias("types"), F.count("types").alias("value_count"))
         .select(*column, F.expr(narrowest_type_sql("types")).alias("data_type"), "value_count")
     )
 

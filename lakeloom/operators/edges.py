@@ -19,7 +19,7 @@ MATCHED = "matched"
 
 def edge_rows(keys: ModelKeys) -> DataFrame:
     """`link`, `parent_key` and `child_key` of every keyed child row whose parent exists, repeats kept."""
-    return keys.join_parents(keys.child_key_pairs(), "left_semi")
+    return keys.join_parents("left_semi")
 
 
 def edge_keys(keys: ModelKeys) -> DataFrame:

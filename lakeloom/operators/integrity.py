@@ -13,7 +13,7 @@ from lakeloom.frames import small_table, union_all
 from lakeloom.functions.text import literal
 from lakeloom.model.rules import Rule
 from lakeloom.model.specs import LOAD_DATE, ONE_TO_MANY, Entity, ForeignKey, Relationship
-from lakeloom.operators.edges import edge_keys
+from lakeloom.operators.joins import lookup
 from lakeloom.operators.keys import KEYED, ModelKeys, by_position_sql
 
 # The four ways in which a one-to-one relationship can be broken.
@@ -115,7 +115,7 @@ def invalid_key_rows(keys: ModelKeys, *columns: str) -> DataFrame:
 
 def orphan_children(keys: ModelKeys, *columns: str) -> DataFrame:
     """The keyed child rows whose parent does not exist, with `columns`."""
-    return _as_ids(keys, keys.join_parents(keys.child_key_pairs(*columns), "left_anti"), *columns)
+    return _as_ids(keys, keys.join_parents("left_anti", *columns), *columns)
 
 
 def childless_parents(keys: ModelKeys) -> DataFrame:
@@ -142,11 +142,19 @@ def duplicate_parent_refs(keys: ModelKeys) -> DataFrame:
 
 
 def children_with_several_parents(keys: ModelKeys) -> DataFrame:
-    """The child keys that were delivered under two or more existing parents, with those parents in order."""
+    """The child keys that were delivered under two or more existing parents, with those parents in order.
+
+    Few children have more than one foreign-key value at all, and only their parents are looked up and listed.
+    """
+    child = ["link", "child_key"]
+    pairs = keys.child_key_pairs().where(KEYED)
+    contested = pairs.groupBy(child).agg(F.expr("min(parent_key) < max(parent_key) AS differs")).where("differs")
+    parents = keys.roles(keys.model.relationships).where("is_parent").select("link", "parent_key").distinct()
     return (
-        edge_keys(keys)
-        .groupBy("link", "child_key")
-        .agg(F.count("*").alias("parent_count"), F.sort_array(F.collect_list("parent_key")).alias("parent_keys"))
+        lookup(lookup(pairs, contested, child), parents, ["link", "parent_key"])
+        .groupBy(child)
+        .agg(F.sort_array(F.collect_set("parent_key")).alias("parent_keys"))
+        .withColumn("parent_count", F.size("parent_keys").cast("bigint"))
         .where("parent_count > 1")
         .selectExpr(f"{keys.rel_type_sql()} AS rel_type", "child_key", "parent_count", "parent_keys")
     )

@@ -68,11 +68,11 @@ class ModelKeys:
         keys = self.tables[parent.name].selectExpr(f"{self.key_sql(parent)} AS parent_key")
         return keys.where("parent_key IS NOT NULL").distinct()
 
-    def keyed_children(self, link: ForeignKey) -> DataFrame:
-        """`parent_key` (the foreign key) and `child_key` (the row's own key) of the child rows that have both."""
+    def keyed_children(self, link: ForeignKey, *columns: str) -> DataFrame:
+        """`parent_key` (the foreign key), `child_key` (the row's own key) and `columns` of the rows with both keys."""
         foreign_key, own_key = self.key_sql(link.child, link.column), self.key_sql(link.child)
-        pairs = self.tables[link.child.name].selectExpr(f"{foreign_key} AS parent_key", f"{own_key} AS child_key")
-        return pairs.where(KEYED)
+        rows = self.tables[link.child.name]
+        return rows.selectExpr(f"{foreign_key} AS parent_key", f"{own_key} AS child_key", *columns).where(KEYED)
 
     def child_key_pairs(self, *columns: str) -> DataFrame:
         """`link`, `parent_key`, `child_key` and `columns` per child row and relationship, null keys included."""
@@ -96,12 +96,15 @@ class ModelKeys:
                 stacked.append(self.tables[entity.name].selectExpr(stack, *columns))
         return union_all(stacked)
 
-    def join_parents(self, pairs: DataFrame, how: str) -> DataFrame:
-        """The keyed rows among `child_key_pairs` whose parent exists (`left_semi`) or does not (`left_anti`)."""
-        parents = [relationship.parent for relationship in self.model.relationships]
-        known = self.node_keys(parents).distinct().toDF("kind", "parent_key")
-        children = pairs.where(KEYED).withColumn("kind", F.expr(self.kind_sql(parents)))
-        return lookup(children, known, ["kind", "parent_key"], how).drop("kind")
+    def join_parents(self, how: str, *columns: str) -> DataFrame:
+        """`link` and `keyed_children` whose parent exists (`left_semi`) or does not (`left_anti`).
+
+        Each relationship has a join of its own, so the children of a small table, such as products, are not shuffled.
+        """
+        return union_all(
+            lookup(self.keyed_children(link, f"{n} AS link", *columns), self.parent_keys(link.parent), "parent_key", how)
+            for n, link in enumerate(self.model.relationships)
+        )
 
     def label_sql(self, kind: str = "kind") -> str:
         return by_position_sql(kind, (entity.label for entity in self.model.entities))

@@ -40,7 +40,7 @@ def nodes_with_property_maps(keyed_records: DataFrame) -> DataFrame:
     entries = """
         filter(
             transform(names, (name, position) -> struct(name, get(fields, position) AS value)),
-            (entry, position) -> entry.value IS NOT NULL
+            (entry, position) -> entry.value <> ''
                 AND entry.name NOT IN ('', 'id')
                 AND array_position(slice(names, position + 2, size(names)), entry.name) = 0
         )"""

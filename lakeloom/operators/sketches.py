@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from lakeloom.frames import Tables, small_table, union_all
 from lakeloom.functions.text import literal, quoted
 from lakeloom.model.specs import LOAD_DATE, Entity, Relationship
-from lakeloom.operators.joins import lookup
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 HLL_BITS = 14
@@ -108,6 +107,8 @@ class KeyFilter:
 
     KEYS_PER_WORD = 3
     BITS_PER_KEY = 7
+    # 32 MB of words and their numbers.
+    BROADCAST_WORDS = 2_000_000
 
     def __init__(self, words: DataFrame, size: int):
         self.words = words
@@ -128,10 +129,19 @@ class KeyFilter:
         any_word = stored.first()
         return cls(stored.drop("size"), any_word["size"] if any_word else 1)
 
-    def certainly_unknown(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose non-null `key` was not among the keys that the filter was built from."""
-        probes = rows.where(F.isnotnull(key)).withColumns(self._position(key, self.size))
-        tested = lookup(probes, self.words, "word", "left")
+    def unknown_keys(self, rows: DataFrame, key: str, *figures: Column) -> DataFrame:
+        """The aggregate `figures` of the rows per non-null `key` that is certainly not in the filter.
+
+        A filter that is small enough is broadcast, and only the rows it catches are shuffled. A larger one is joined
+        to the aggregates, in which a hot key is a single row.
+        """
+        keyed = rows.where(F.isnotnull(key))
+        if self.size <= self.BROADCAST_WORDS:
+            return self._missing(keyed, key, F.broadcast(self.words)).groupBy(key).agg(*figures)
+        return self._missing(keyed.groupBy(key).agg(*figures), key, self.words)
+
+    def _missing(self, rows: DataFrame, key: str, words: DataFrame) -> DataFrame:
+        tested = rows.withColumns(self._position(key, self.size)).join(words, "word", "left")
         return tested.where("(coalesce(bits, 0) & mask) <> mask").drop("word", "mask", "bits")
 
     @classmethod

@@ -39,8 +39,8 @@ def approx_orphan_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     calls, events = Extracts(spark, data_dir).each(CALL, AGENT_EVENT)
     folder = scratch_folder(spark, "call-keys")
     sketches.KeyFilter.build(calls, CALL.key).save(folder)
-    orphans = sketches.KeyFilter.load(spark, folder).certainly_unknown(events, CALL.key)
-    return orphans.groupBy(CALL.key).agg(F.count("*").alias("event_rows"), F.min(LOAD_DATE).alias("first_load_dt"))
+    figures = F.count("*").alias("event_rows"), F.min(LOAD_DATE).alias("first_load_dt")
+    return sketches.KeyFilter.load(spark, folder).unknown_keys(events, CALL.key, *figures)
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

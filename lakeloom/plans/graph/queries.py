@@ -42,7 +42,7 @@ def policy_node_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalized_node_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call-centre nodes' properties, one per row, with the untidy header names normalised."""
     records = landed_nodes.node_records(Extracts(spark, data_dir).records, CALL_CENTER)
-    properties = F.explode("properties").alias("property", "value")
+    properties = F.explode_outer("properties").alias("property", "value")
     return landed_nodes.nodes_with_property_maps(records).select("label", "id", properties)
 
 

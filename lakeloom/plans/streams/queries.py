@@ -16,7 +16,7 @@ from lakeloom.streaming.replay import replay
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest CSV files as they land, then count each file's records and filled values in bronze."""
     bronze = replay(BronzeIngest(spark, scratch_folder(spark, "stream")), Extracts(spark, data_dir).lines)
-    filled = F.size(F.array_compact(F.slice("fields", 1, F.size("names"))))
+    filled = F.size(F.array_remove(F.slice("fields", 1, F.size("names")), ""))
     per_file = bronze.groupBy("source_name", "file_name")
     return per_file.agg(F.count("*").alias("records"), F.sum(filled).alias("filled_values"))
 

@@ -9,21 +9,26 @@ from lakeloom.errors import TargetError
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Hash instead of sorting in a join whose every partition has been measured to fit in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Enough open files for all labels or edge types, so that partitioned writes need no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A load has a few hundred generated classes, which the default cache would compile again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "lakeloom", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Master, memory and catalog normally come from `spark-submit`."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={
-            "spark.sql.adaptive.enabled": "true",
-            "spark.sql.adaptive.skewJoin.enabled": "true",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.ui.enabled": "false",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -112,5 +112,11 @@ class Lakehouse:
         return Commits(self.spark, f"{self.root}/{layer}/{table}")
 
     def _point(self, layer: str, table: str, folder: str, schema: StructType | None) -> None:
-        self.drop(layer, table)
-        self.spark.catalog.createTable(self.name(layer, table), folder, self.file_format, schema)
+        """Only a change of schema takes the table out of the catalog for a moment."""
+        name = self.name(layer, table)
+        if self.exists(layer, table):
+            if self.read(layer, table).schema.simpleString() == schema.simpleString():
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
+                return
+            self.drop(layer, table)
+        self.spark.catalog.createTable(name, folder, self.file_format, schema)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.errors import MissingColumnError
+from lakeloom.frames import computed_once
 from lakeloom.functions.csv_text import is_blank, split_fields
 from lakeloom.functions.text import literal, quoted
 from lakeloom.model.specs import LOAD_DATE, Entity
@@ -37,12 +38,11 @@ def without_blanks(lines: DataFrame) -> DataFrame:
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add `names`, the header's lower-cased column names, and `fields`, the line's values (none if it is blank)."""
     line = F.col("line_text")
-    parsed = F.struct(
-        split_fields(F.lower("header_text")).alias("names"),
-        F.when(is_blank(line), F.array()).otherwise(split_fields(line)).alias("fields"),
-    )
-    # Unlike a projection, a generator is never copied into later filters, so each line is split once.
-    return lines.select("*", F.inline(F.array(parsed)))
+    parsed = {
+        "names": split_fields(F.lower("header_text")),
+        "fields": F.when(is_blank(line), F.array()).otherwise(split_fields(line)),
+    }
+    return computed_once(lines.withColumns(parsed), *parsed)
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -51,8 +51,8 @@ def records(lines: DataFrame) -> DataFrame:
 
 
 def field_sql(name: str) -> str:
-    """SQL for a line's value in the named column; null if its header or the line itself lacks that column."""
-    return f"get(fields, CAST(array_position(names, {literal(name.lower())}) AS int) - 1)"
+    """SQL for a line's value in the named column; null if it is empty, or if the header or the line lacks it."""
+    return f"nullif(get(fields, CAST(array_position(names, {literal(name.lower())}) AS int) - 1), '')"
 
 
 def as_columns(parsed: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -63,8 +63,8 @@ def as_columns(parsed: DataFrame, columns: Sequence[str], keep: Sequence[str] =
 def as_cells(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row of `column_name` and `value` per line and named column of its header."""
     named = parsed.select(*keep, "fields", F.posexplode("names").alias("position", "column_name"))
-    cells = named.select(*keep, "column_name", F.get("fields", F.col("position")).alias("value"))
-    return cells.where(F.col("column_name").isNotNull())
+    cells = named.selectExpr(*keep, "column_name", "nullif(get(fields, position), '') AS value")
+    return cells.where("column_name <> ''")
 
 
 def entity_text(parsed: DataFrame, entity: Entity, keep: Sequence[str] = (LOAD_DATE,)) -> DataFrame:
@@ -81,7 +81,7 @@ def header_columns(lines: DataFrame) -> dict[str, list[str]]:
     """Per source, the lower-cased names in any of its headers, ordered by their leftmost position."""
     headers = lines.select("source_name", "header_text").distinct()
     names = headers.select("source_name", F.posexplode(split_fields(F.lower("header_text"))).alias("position", "name"))
-    leftmost = names.dropna().groupBy("source_name", "name").agg(F.min("position").alias("position"))
+    leftmost = names.where("name <> ''").groupBy("source_name", "name").agg(F.min("position").alias("position"))
     columns: dict[str, list[str]] = {}
     for row in sorted(leftmost.collect(), key=lambda row: (row.position, row.name)):
         columns.setdefault(row.source_name, []).append(row.name)

@@ -15,6 +15,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -58,16 +59,20 @@ def for_new_rows(
 ) -> DataStreamWriter:
     """Append each distinct row of a stream to `seen` once, and pass every batch's new rows to `handle`.
 
-    `dropDuplicates` on a stream shuffles all copies of a row to one task. Here copies collapse before the shuffle,
-    and the stored rows themselves are the memory, so nothing is kept twice.
+    Earlier rows are remembered in the state store, so the cost of a batch does not grow with the history.
+    `dropDuplicates` would shuffle all copies of a row to one task; an aggregate collapses them first. A stream's
+    current time is that of its batch, so a row is new if it has been seen at one time only.
     """
-    columns = stream.columns
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        # As structs, rows compare with nulls equal to nulls.
-        arrived, known = (rows.select(F.struct(*columns).alias("row")) for rows in (batch, seen.read(before=batch_id)))
-        seen.write(arrived.distinct().join(known, "row", "left_anti").select("row.*"), batch_id)
+        store_stateful_batch(seen, batch.where("_is_new").drop("_is_new"), batch_id)
         if handle:
             handle(seen.written_by(batch_id), batch_id)
 
-    return stream.writeStream.foreachBatch(append)
+    return (
+        stream.withColumn("_seen_at", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_seen_at") == F.max("_seen_at")).alias("_is_new"))
+        .writeStream.outputMode("update")
+        .foreachBatch(append)
+    )
