@@ -4,9 +4,12 @@ A payload is one JSON line, `{"batch_no": ..., "records": [...]}`, whose records
 Node payloads lie under `nodes/label=...`, edge payloads under `edges/rel_type=.../src_label=.../dst_label=...`.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import closing
+from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.errors import SourceError
@@ -25,6 +28,16 @@ _EDGE_RECORD = "to_json(struct(src_id AS source_id, dst_id AS target_id)) AS rec
 _PAYLOAD = """concat('{"batch_no":', string(batch_no), ',"records":[', array_join(records, ','), ']}') AS payload"""
 
 
+class GraphConnection(Protocol):
+    """A client of some graph database. Both writes must be idempotent, since a task that fails is run again."""
+
+    def upsert_nodes(self, label: str, records: list[dict]) -> None: ...
+
+    def merge_edges(self, src_label: str, rel_type: str, dst_label: str, records: list[dict]) -> None: ...
+
+    def close(self) -> None: ...
+
+
 def export_graph(store: GraphStore, root: str, batch_size: int = BATCH_SIZE) -> str:
     """Write every node and edge into exactly one payload. The export replaces the last one; returns its folder."""
     exports = Commits(store.spark, root)
@@ -43,13 +56,11 @@ def export_graph(store: GraphStore, root: str, batch_size: int = BATCH_SIZE) ->
 
 def read_export(spark: SparkSession, root: str) -> DataFrame:
     """The current export, one row per record: `kind`, `name`, `source_id`, `target_id` and `batch_no`."""
-    exports = Commits(spark, root).folders()
-    if not exports:
-        raise SourceError(f"there is no export in {root}")
+    folder = _current_export(spark, root)
 
     def records(part: str, name: str, record: str) -> DataFrame:
         schema = f"batch_no bigint, records array<struct<{record}>>, {name} string"
-        payloads = spark.read.schema(schema).json(f"{exports[max(exports)]}/{part}", mode="FAILFAST")
+        payloads = spark.read.schema(schema).json(f"{folder}/{part}", mode="FAILFAST")
         return payloads.select(F.col(name).alias("name"), F.inline("records"), "batch_no")
 
     nodes = records("nodes", "label", "id: string")
@@ -59,6 +70,33 @@ def read_export(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def send_export(spark: SparkSession, root: str, connect: Callable[[], GraphConnection], connections: int = 8) -> None:
+    """Send the current export to a graph database from the executors: first all nodes, then all edges.
+
+    `connections` is how many clients may write at once, which depends on the database rather than on the cluster.
+    """
+    folder = _current_export(spark, root)
+
+    def send(payloads: Iterable[Row]) -> None:
+        with closing(connect()) as database:
+            for payload in payloads:
+                records = json.loads(payload.value)["records"]
+                if "label" in payload:
+                    database.upsert_nodes(payload.label, records)
+                else:
+                    database.merge_edges(payload.src_label, payload.rel_type, payload.dst_label, records)
+
+    for part in ("nodes", "edges"):
+        spark.read.text(f"{folder}/{part}").coalesce(connections).foreachPartition(send)
+
+
+def _current_export(spark: SparkSession, root: str) -> str:
+    exports = Commits(spark, root).folders()
+    if not exports:
+        raise SourceError(f"there is no export in {root}")
+    return exports[max(exports)]
+
+
 def _payloads(records: DataFrame, group: Sequence[str], size: int) -> DataFrame:
     """Pack each group's JSON `record`s into payloads.
 

@@ -11,7 +11,6 @@ from lakeloom.errors import CardinalityError
 from lakeloom.frames import Tables, evaluated
 from lakeloom.model.specs import GraphModel
 from lakeloom.operators import landed_nodes
-from lakeloom.operators.column_types import with_declared_types
 from lakeloom.operators.edges import EDGE_PATTERN, edge_keys, labelled_edges
 from lakeloom.operators.integrity import BREACHES, audit_relationships
 from lakeloom.operators.keys import ModelKeys
@@ -40,8 +39,8 @@ def run_graph(model: GraphModel, tables: Tables, store: GraphStore) -> GraphLoad
 
     Raises `MissingColumnError` or `CardinalityError` before anything is written.
     """
-    typed = {entity.name: with_declared_types(tables[entity.name], entity.types) for entity in model.entities}
-    return _load(ModelKeys(model, typed), graph_nodes(model, typed), store)
+    keys = ModelKeys.declared(model, tables)
+    return _load(keys, graph_nodes(model, keys.tables), store)
 
 
 def run_landed_graph(model: GraphModel, lines: DataFrame, store: GraphStore) -> GraphLoad:

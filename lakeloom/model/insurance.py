@@ -324,4 +324,13 @@ FOREIGN_KEYS = (
 # Foreign keys that were inferred from column names and that the source owners have yet to confirm.
 UNCONFIRMED_KEYS = (HAS_PAYMENT, MAKES_CONTACT, CLASSIFIES, HAS_TERMINATION, PERFORMS, HAS_AGENT_EVENT)
 
+# The column that tells when a row's event took place, as opposed to when the row landed.
+EVENT_TIMES = {
+    CLAIM: "reported_dt",
+    PAYMENT: "payment_dt",
+    CALL: "call_start_dtm",
+    TERMINATION: "termination_dtm",
+    AGENT_EVENT: "event_start_dtm",
+}
+
 VIRTUAL_ASSISTANT_SK = 1

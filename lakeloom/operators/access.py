@@ -35,3 +35,8 @@ def read_access(grants: DataFrame, users: DataFrame, tables: Sequence[str]) -> D
     status = F.when(F.array_contains("readable", F.col("table_name")), EXISTS).otherwise(GRANTED)
     per_table = per_user.withColumn("table_name", F.explode(F.array_distinct(F.lit(list(tables)))))
     return per_table.select("principal", "table_name", status.alias("status"))
+
+
+def grants_on_other_tables(grants: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """The distinct grants on tables that are not among `tables`."""
+    return grants.where(~F.col("table_name").isin(*tables)).select("table_name", "principal", "action_type").distinct()

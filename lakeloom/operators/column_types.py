@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.errors import MissingColumnError
@@ -10,6 +10,9 @@ from lakeloom.functions.csv_text import fitting_types_sql, narrowest_type_sql, p
 from lakeloom.functions.text import quoted
 from lakeloom.model.specs import TIMESTAMP, WHOLE_SECONDS, Entity
 
+# The significant decimal digits that a double is sure to keep.
+DOUBLE_DIGITS = 15
+
 
 def find_column(rows: DataFrame, name: str) -> str:
     """The table's own spelling of a column name, which is matched without regard to case."""
@@ -34,12 +37,18 @@ def with_declared_columns(rows: DataFrame, entity: Entity) -> DataFrame:
 
 
 def typed_values_sql(rows: DataFrame, types: Mapping[str, str]) -> dict[str, str]:
-    """Per column, SQL for its value: parsed if it is text and `types` declares another type, else as it is."""
+    """Per column, SQL for its value in the type that `types` declares for it."""
     declared = {name.lower(): data_type for name, data_type in types.items()}
-    return {
-        name: parse_sql(quoted(name), declared.get(name.lower(), "string")) if actual == "string" else quoted(name)
-        for name, actual in rows.dtypes
-    }
+    return {name: _typed_sql(quoted(name), actual, declared.get(name.lower(), actual)) for name, actual in rows.dtypes}
+
+
+def _typed_sql(value: str, actual: str, declared: str) -> str:
+    if actual == "string":
+        return parse_sql(value, declared)
+    if actual == "double" and declared in ("int", "bigint"):
+        # One `12.0` is enough for a whole key column to be inferred as double, and then to match no integer key.
+        return f"IF({value} % 1 = 0, try_cast({value} AS {declared}), NULL)"
+    return value
 
 
 def with_declared_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -47,14 +56,29 @@ def with_declared_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in typed_values_sql(rows, types).items()))
 
 
-def infer_types(values: DataFrame, column: Sequence[str], time_type: str = WHOLE_SECONDS) -> DataFrame:
-    """The narrowest `data_type` that every text in `value` fits, and their `value_count`, per `column`."""
+def infer_types(values: DataFrame, column: Sequence[str], *figures: Column, time_type: str = WHOLE_SECONDS) -> DataFrame:
+    """Per `column`, the narrowest `data_type` that every text in `value` fits, their `value_count` and `figures`."""
     # Inside the aggregate, the long expression would be copied into a method too large for the JVM to compile.
     return (
         values.withColumn("types", F.expr(fitting_types_sql("value", time_type)))
         .groupBy(*column)
-        .agg(F.bit_and("types").alias("types"), F.count("types").alias("value_count"))
-        .select(*column, F.expr(narrowest_type_sql("types")).alias("data_type"), "value_count")
+        .agg(F.bit_and("types").alias("data_type"), F.count("types").alias("value_count"), *figures)
+        .withColumn("data_type", F.expr(narrowest_type_sql("data_type")))
+    )
+
+
+def inference_losses(values: DataFrame, column: Sequence[str]) -> DataFrame:
+    """The columns inferred as numbers in which values would lose their leading zeros, or digits to a double."""
+    padded = "value RLIKE '^-?0[0-9]'"
+    digits = "length(regexp_replace(value, '^[-0.]+|[eE].*|[.]', ''))"
+    figures = (
+        f"count_if({padded}) AS zero_padded",
+        f"count_if(length(value) > {DOUBLE_DIGITS} AND {digits} > {DOUBLE_DIGITS}) AS too_precise",
+    )
+    return (
+        infer_types(values, column, *map(F.expr, figures))
+        .withColumn("too_precise", F.expr("IF(data_type = 'double', too_precise, 0)"))
+        .where("data_type IN ('int', 'bigint', 'double') AND zero_padded + too_precise > 0")
     )
 
 
@@ -62,7 +86,7 @@ def with_inferred_types(text: DataFrame) -> DataFrame:
     """Cast each column of an all-text table to the narrowest type that all its values fit. Scans the table."""
     columns = [quoted(name) for name in text.columns]
     values = text.selectExpr(f"posexplode(array({', '.join(columns)})) AS (position, value)")
-    inferred = infer_types(values, ["position"], TIMESTAMP).replace("timestamp", TIMESTAMP)
+    inferred = infer_types(values, ["position"], time_type=TIMESTAMP).replace("timestamp", TIMESTAMP)
     types = {row.position: row.data_type for row in inferred.collect()}
     return text.selectExpr(
         *(f"CAST({column} AS {types.get(position, 'string')}) AS {column}" for position, column in enumerate(columns))

@@ -141,6 +141,24 @@ def duplicate_parent_refs(keys: ModelKeys) -> DataFrame:
     )
 
 
+def misspelled_references(keys: ModelKeys) -> DataFrame:
+    """The orphaned foreign-key values that are an existing key written differently, as `5012.0` is for `5012`.
+
+    Spaces around a whole number, its leading zeros and a fraction of zeros are taken to be spelling.
+    """
+    relationships = keys.model.relationships
+    number = F.regexp_extract(F.col("parent_key").cast("string"), r"\A *0*([0-9]+)(?:[.]0*)? *\z", 1)
+    values = _per_parent_key(keys, relationships).withColumn("number", number).where("number <> ''")
+    spellings = values.where("parent_exists").groupBy("link", "number").agg(F.min("parent_key").alias("suggested_key"))
+    return lookup(values.where("NOT parent_exists AND keyed_rows > 0"), spellings, ["link", "number"]).selectExpr(
+        f"{by_position_sql('link', (rel.child.name for rel in relationships))} AS child_table",
+        f"{by_position_sql('link', (rel.column for rel in relationships))} AS child_column",
+        "parent_key AS delivered_key",
+        "suggested_key",
+        "keyed_rows AS child_rows",
+    )
+
+
 def children_with_several_parents(keys: ModelKeys) -> DataFrame:
     """The child keys that were delivered under two or more existing parents, with those parents in order.
 

@@ -13,6 +13,7 @@ from lakeloom.frames import Tables, union_all
 from lakeloom.functions.properties import node_id_sql
 from lakeloom.functions.text import literal, quoted
 from lakeloom.model.specs import Entity, ForeignKey, GraphModel
+from lakeloom.operators.column_types import with_declared_types
 from lakeloom.operators.joins import lookup
 from lakeloom.operators.latest import latest_rows
 
@@ -37,6 +38,11 @@ class ModelKeys:
         key_types = [self._field(entity, column).dataType for entity, column in columns]
         self.integral = all(isinstance(key_type, IntegralType) for key_type in key_types)
 
+    @classmethod
+    def declared(cls, model: GraphModel, tables: Tables) -> ModelKeys:
+        """For tables that may hold text or inferred types: they are read in their declared types first."""
+        return cls(model, {e.name: with_declared_types(tables[e.name], e.types) for e in model.entities})
+
     def of_latest_rows(self) -> ModelKeys:
         """The same model, in which each child refers only to the parents that its latest row names."""
         tables = dict(self.tables)

@@ -59,3 +59,20 @@ def upsert_with_actions(stored: DataFrame, delivered: DataFrame, key: Sequence[s
     both = stored.select(*key, row.alias("old")).join(delivered.select(*key, row.alias("new")), list(key), "full")
     action = F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "inserted").otherwise("replaced")
     return both.select(F.coalesce("new", "old").alias("row"), action.alias("action")).select("row.*", "action")
+
+
+def property_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """What an upsert would overwrite: per node and `property` that differs, its `old_value` and `new_value` as text.
+
+    Both sides are in `NODE_SCHEMA`. Only the properties of nodes that differ at all are unpacked.
+    """
+    before = stored.selectExpr("label", "id", "properties AS old")
+    after = delivered.selectExpr("label", "id", "properties AS new")
+    return (
+        before.join(after, ["label", "id"])
+        .where("old <> new")
+        .withColumns({side: F.from_json(side, "map<string, string>") for side in ("old", "new")})
+        .selectExpr("*", "explode(array_union(map_keys(old), map_keys(new))) AS property")
+        .selectExpr("label", "id", "property", "old[property] AS old_value", "new[property] AS new_value")
+        .where(f"property <> '{LOAD_DATE}' AND old_value IS DISTINCT FROM new_value")
+    )

@@ -2,10 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeloom.model.insurance import INSURANCE
 from lakeloom.operators import access
 from lakeloom.sources.extracts import Extracts
+from lakeloom.sources.lakehouse import BRONZE, SILVER
 
 
 def select_grantees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who may read each table, numbered in order."""
     return access.sorted_readers(Extracts(spark, data_dir).grants)
+
+
+def obsolete_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The privileges to revoke, as they are held on tables that the load no longer writes."""
+    loaded = [f"{layer}.{table}" for layer in (BRONZE, SILVER) for table in INSURANCE.table_names]
+    return access.grants_on_other_tables(Extracts(spark, data_dir).grants, loaded)

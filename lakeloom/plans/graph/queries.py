@@ -61,6 +61,12 @@ def node_upsert(spark: SparkSession, data_dir: str, first_load_until: date = FIR
     return store.read()
 
 
+def node_property_changes(spark: SparkSession, data_dir: str, first_load_until: date = FIRST_LOAD_UNTIL) -> DataFrame:
+    """The properties that a second delivery would change or erase. The graph itself keeps no such history."""
+    deliveries = Extracts(spark, data_dir).split(first_load_until)
+    return nodes.property_changes(*(nodes.graph_nodes(CORE, delivery.tables(CORE)) for delivery in deliveries))
+
+
 def edge_merge(spark: SparkSession, data_dir: str, first_load_until: date = FIRST_LOAD_UNTIL) -> DataFrame:
     """The stored edges after two runs: `confirmed` by the second, `added` by it, or `stale` as it no longer has them."""
     store = GraphStore.scratch(spark)

@@ -7,15 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeloom.frames import small_table
 from lakeloom.jobs.bronze import load_bronze, run_bronze
 from lakeloom.jobs.silver import copy_to_silver
-from lakeloom.model.insurance import COVERAGE, CSV_ENTITIES, INSURANCE, PARTY, PROPERTY, SERVICE_REQUEST, SERVICE_WORK
-from lakeloom.model.rules import APPROVED_ADDITIONS
+from lakeloom.model.insurance import COVERAGE, CSV_ENTITIES, INSURANCE, PROPERTY, SERVICE_REQUEST, SERVICE_WORK
 from lakeloom.operators import profiles
-from lakeloom.operators.column_types import infer_types, with_declared_types, with_leading_columns
+from lakeloom.operators.column_types import infer_types, inference_losses
 from lakeloom.plans import FIRST_LOAD_UNTIL
-from lakeloom.session import scratch_folder
-from lakeloom.sources import csv_folders, landing
+from lakeloom.sources import landing
 from lakeloom.sources.extracts import Extracts
-from lakeloom.sources.feeds import CsvFeed, LandedFeed, table_feeds
+from lakeloom.sources.feeds import LandedFeed, table_feeds
 from lakeloom.sources.lakehouse import BRONZE, SILVER, Lakehouse
 from lakeloom.sources.logs import AuditLog
 
@@ -31,29 +29,10 @@ def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.malformed_lines(Extracts(spark, data_dir).lines).drop("header_text", "load_dt")
 
 
-def csv_folder_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coverage files, whose columns differ in order and number, loaded from a folder into one typed table."""
-    lines = landing.of_sources(Extracts(spark, data_dir).lines, COVERAGE.name)
-    raw = scratch_folder(spark, "raw")
-    csv_folders.write_as_delivered(lines, raw)
-    if lines.isEmpty():
-        text = lines.select("file_name")
-    else:
-        folder = csv_folders.delivered_folder(raw, COVERAGE.name)
-        text = csv_folders.read_text(spark, folder, multi_line=False, partitions=["file_name"])
-    columns = ["file_name", *COVERAGE.columns, *APPROVED_ADDITIONS]
-    rows = with_declared_types(with_leading_columns(text, columns).select(columns), COVERAGE.types)
-    return Lakehouse.scratch(spark).replace(BRONZE, COVERAGE.name, rows)
-
-
-def party_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer extract after a trip through CSV, bronze and silver, which only turns empty text into null."""
-    folder = scratch_folder(spark, "raw")
-    csv_folders.write_table(Extracts(spark, data_dir).table(PARTY), folder)
-    lake = Lakehouse.scratch(spark)
-    run_bronze(lake, [CsvFeed(PARTY.name, folder, PARTY.types)])
-    copy_to_silver(lake, [PARTY.name])
-    return lake.read(SILVER, PARTY.name)
+def csv_inference_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns whose values would lose leading zeros or digits to an inferred type, and so need a declared one."""
+    cells = landing.as_cells(Extracts(spark, data_dir).records, keep=["source_name"])
+    return inference_losses(cells, ["source_name", "column_name"])
 
 
 def silver_copy_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeloom.model.call_center import CALL_CENTER
 from lakeloom.model.insurance import AGENT_EVENT, CALL, CORE, HAS_TERMINATION, INSURANCE, TERMINATION, UNCONFIRMED_KEYS
 from lakeloom.model.specs import LOAD_DATE, GraphModel
 from lakeloom.operators import calls, integrity, profiles
@@ -59,3 +60,8 @@ def contact_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Extracts(spark, data_dir)
     children = {entity: data.table(entity) for entity in (TERMINATION, AGENT_EVENT)}
     return calls.contact_conflicts(data.table(CALL), children)
+
+
+def misspelled_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The call-centre foreign keys that give no edge only because of how their number is written."""
+    return integrity.misspelled_references(Extracts(spark, data_dir).keys(CALL_CENTER))

@@ -14,6 +14,7 @@ from lakeloom.model.insurance import (
     CLAIM,
     CORE,
     CSV_ENTITIES,
+    EVENT_TIMES,
     FOREIGN_KEYS,
     GENERATES_CLAIM,
     HAS_AGENT_EVENT,
@@ -134,6 +135,11 @@ def dq_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.hold_for_parents(Lakehouse.scratch(spark), tables, model.relationships)
 
 
+def dq_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their event each table's rows land, to choose how long children wait for their parents."""
+    return profiles.delivery_lags(EVENT_TIMES, Extracts(spark, data_dir).tables(CORE))
+
+
 def dq_cascade_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row that would go if orphans were rejected, including the rows that this turns into orphans."""
     return orphans.cascade_rejects(Extracts(spark, data_dir).keys(CORE))

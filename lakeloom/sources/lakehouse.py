@@ -48,6 +48,18 @@ class Lakehouse:
         for layer in LAYERS:
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{layer} LOCATION {literal(f'{self.root}/{layer}')}")
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, prefix: str = "", file_format: str = "parquet") -> Lakehouse:
+        """The lakehouse with all its stored tables registered, even if the catalog lasts only as long as a session."""
+        lake = cls(spark, root, prefix, file_format)
+        for layer in LAYERS:
+            for path in files.find(spark, f"{lake.root}/{layer}", "*"):
+                table = path.rpartition("/")[2]
+                folders = lake._commits(layer, table).folders()
+                if folders and not lake.exists(layer, table):
+                    spark.catalog.createTable(lake.name(layer, table), folders[max(folders)], file_format)
+        return lake
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
         """An empty lakehouse of its own in the scratch folder, for trial runs."""
@@ -82,8 +94,15 @@ class Lakehouse:
         return StagedTable(layer, table, folder, rows.schema, written.get["rows"])
 
     def publish(self, staged: StagedTable) -> None:
-        self._commits(staged.layer, staged.table).commit(staged.folder)
-        self._point(staged.layer, staged.table, staged.folder, staged.schema)
+        """Point the catalog at the staged rows. Only a change of schema makes the table disappear for a moment."""
+        layer, table = staged.layer, staged.table
+        self._commits(layer, table).commit(staged.folder)
+        if self.exists(layer, table):
+            if self.read(layer, table).schema.simpleString() == staged.schema.simpleString():
+                self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION {literal(staged.folder)}")
+                return
+            self.drop(layer, table)
+        self.spark.catalog.createTable(self.name(layer, table), staged.folder, self.file_format, staged.schema)
 
     def replace(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
         """Create the table or replace its rows and schema. Returns the stored table."""
@@ -97,26 +116,9 @@ class Lakehouse:
             self.publish(table)
         return {(table.layer, table.table): table.row_count for table in staged}
 
-    def attach(self, layer: str, tables: Iterable[str]) -> None:
-        """Register stored tables that the catalog does not know, as when it lives only in the session's memory."""
-        for table in tables:
-            folders = self._commits(layer, table).folders()
-            if folders and not self.exists(layer, table):
-                self._point(layer, table, folders[max(folders)], schema=None)
-
     def superseded_folders(self, layer: str, table: str) -> list[str]:
         """The earlier contents of a table. The library never deletes them; a retention job may."""
         return list(self._commits(layer, table).folders().values())[:-1]
 
     def _commits(self, layer: str, table: str) -> Commits:
         return Commits(self.spark, f"{self.root}/{layer}/{table}")
-
-    def _point(self, layer: str, table: str, folder: str, schema: StructType | None) -> None:
-        """Only a change of schema takes the table out of the catalog for a moment."""
-        name = self.name(layer, table)
-        if self.exists(layer, table):
-            if self.read(layer, table).schema.simpleString() == schema.simpleString():
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
-                return
-            self.drop(layer, table)
-        self.spark.catalog.createTable(name, folder, self.file_format, schema)

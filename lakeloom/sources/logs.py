@@ -24,7 +24,7 @@ class _Log:
     def __init__(self, lake: Lakehouse, table: str, schema: str):
         self.spark = lake.spark
         self._name = lake.name(FRAMEWORK, table)
-        root = f"{lake.root}/{FRAMEWORK}/{table}"
+        root = f"{lake.root}/logs/{table}"
         self._entries = Increments(lake.spark, root, schema)
         if not lake.exists(FRAMEWORK, table):
             self.spark.sql(
