@@ -91,10 +91,9 @@ def send_export(spark: SparkSession, root: str, connect: Callable[[], GraphConne
 
 
 def _current_export(spark: SparkSession, root: str) -> str:
-    exports = Commits(spark, root).folders()
-    if not exports:
-        raise SourceError(f"there is no export in {root}")
-    return exports[max(exports)]
+    if folder := Commits(spark, root).latest():
+        return folder
+    raise SourceError(f"there is no export in {root}")
 
 
 def _payloads(records: DataFrame, group: Sequence[str], size: int) -> DataFrame:

@@ -39,7 +39,8 @@ def entity_nodes(rows: DataFrame, entity: Entity) -> DataFrame:
         "id",
         f"try_cast({LOAD_DATE if LOAD_DATE in names else 'NULL'} AS date) AS {LOAD_DATE}",
         " + ".join(f"int({quoted(name)} IS NOT NULL)" for name in names) + " AS property_count",
-        "to_json(struct(*), map('ignoreNullFields', 'true')) AS properties",
+        # Were it nullable, a join on it would make Spark compute the JSON once more, just to test it for null.
+        "coalesce(to_json(struct(*), map('ignoreNullFields', 'true')), '{}') AS properties",
     )
 
 

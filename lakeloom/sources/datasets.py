@@ -31,6 +31,9 @@ class Commits:
         numbered = {int(folder.rpartition("commit=")[2].partition("-")[0]): folder for folder in folders}
         return {number: folder for number, folder in numbered.items() if before is None or number < before}
 
+    def latest(self) -> str | None:
+        return next(reversed(self.folders().values()), None)
+
     def new_folder(self, number: int | None = None) -> str:
         """An unused path for the write with this number (default: the next one)."""
         if number is None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeloom.errors import SourceError
 from lakeloom.frames import concurrently, row_counts
 from lakeloom.functions.text import literal, quoted
 from lakeloom.session import scratch_folder, unique_name
@@ -20,6 +21,8 @@ SILVER = "silver"
 FRAMEWORK = "framework"
 LAYERS = (BRONZE, SILVER, FRAMEWORK)
 
+_DROPPED = "_DROPPED"
+
 
 @dataclass(frozen=True)
 class StagedTable:
@@ -55,9 +58,9 @@ class Lakehouse:
         for layer in LAYERS:
             for path in files.find(spark, f"{lake.root}/{layer}", "*"):
                 table = path.rpartition("/")[2]
-                folders = lake._commits(layer, table).folders()
-                if folders and not lake.exists(layer, table):
-                    spark.catalog.createTable(lake.name(layer, table), folders[max(folders)], file_format)
+                folder = lake._commits(layer, table).latest()
+                if folder and not lake.exists(layer, table) and not files.exists(spark, f"{folder}/{_DROPPED}"):
+                    spark.catalog.createTable(lake.name(layer, table), folder, file_format)
         return lake
 
     @classmethod
@@ -72,6 +75,9 @@ class Lakehouse:
         return self.spark.catalog.tableExists(self.name(layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame:
+        """Raises `SourceError` if there is no such table, as when an earlier stage has not run."""
+        if not self.exists(layer, table):
+            raise SourceError(f"{layer}.{table} has not been loaded")
         return self.spark.table(self.name(layer, table))
 
     def tables(self, layer: str, tables: Iterable[str]) -> dict[str, DataFrame]:
@@ -82,9 +88,12 @@ class Lakehouse:
         return row_counts(self.spark, self.tables(layer, tables))
 
     def drop(self, layer: str, *tables: str) -> None:
-        """Take tables out of the catalog, if they are in it."""
+        """Take tables out of the catalog, if they are in it. Their files stay, marked so that `open` passes them by."""
         for table in tables:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
+            if self.exists(layer, table):
+                self.spark.sql(f"DROP TABLE {self.name(layer, table)}")
+                if folder := self._commits(layer, table).latest():
+                    files.touch(self.spark, f"{folder}/{_DROPPED}")
 
     def stage(self, layer: str, table: str, rows: DataFrame) -> StagedTable:
         """Write a table's next contents, counting the rows on the way."""
@@ -101,7 +110,7 @@ class Lakehouse:
             if self.read(layer, table).schema.simpleString() == staged.schema.simpleString():
                 self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION {literal(staged.folder)}")
                 return
-            self.drop(layer, table)
+            self.spark.sql(f"DROP TABLE {self.name(layer, table)}")
         self.spark.catalog.createTable(self.name(layer, table), staged.folder, self.file_format, staged.schema)
 
     def replace(self, layer: str, table: str, rows: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ class _Log:
 
     def _append(self, rows: DataFrame) -> None:
         self._entries.write(rows.to(self._entries.schema))
-        self._add_partitions(list(self._entries.commits.folders().values())[-1:])
+        self._add_partitions([self._entries.commits.latest()])
 
     def _add_partitions(self, folders: Sequence[str]) -> None:
         if partitions := " ".join(f"PARTITION (commit = '{folder.rpartition('=')[2]}')" for folder in folders):

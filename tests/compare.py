@@ -1,6 +1,7 @@
 """Comparing DataFrames with plain Python values and with DuckDB."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -45,6 +46,18 @@ def assert_matches_sql(frame, data_dir, statement):
     assert differences == {"surplus": [], "missing": []}, differences
 
 
+@contextmanager
+def running_ahead(request, check):
+    """Start `check(name)` for each selected test of a module that has a `name`, as one query leaves most cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests if "name" in test.callspec.params)
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(check, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def physical_plan(frame):
     """The plan as text. After `frame.collect()` it is the plan that adaptive execution actually ran."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -1,5 +1,5 @@
 """Fixtures shared by all tests."""
 
-from tests.fixtures import data_root, lake, sample_dir, spark, store
+from tests.fixtures import data_dir, data_root, lake, odd_dir, sample_dir, spark, store
 
-__all__ = ["data_root", "lake", "sample_dir", "spark", "store"]
+__all__ = ["data_dir", "data_root", "lake", "odd_dir", "sample_dir", "spark", "store"]

@@ -8,6 +8,7 @@ import pytest
 from lakeloom.session import CHECKPOINT_DIR, build_session
 from lakeloom.sources.graph_store import GraphStore
 from lakeloom.sources.lakehouse import Lakehouse
+from tests.builders import OddExtracts
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,17 @@ def sample_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return OddExtracts(seed=1).write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    """The sample extracts, and then the small odd ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lake(spark):
     return Lakehouse.scratch(spark)
