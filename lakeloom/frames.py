@@ -76,3 +76,8 @@ def results_in_order(spark: SparkSession, action: Callable[[Item], Result], item
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Like `results_in_order`, but waits for all results."""
     return list(results_in_order(spark, action, items))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Like `concurrently`, for a few different actions."""
+    return concurrently(spark, lambda action: action(), actions)

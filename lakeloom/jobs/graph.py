@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lakeloom.errors import CardinalityError
-from lakeloom.frames import Tables, evaluated
+from lakeloom.frames import Tables, evaluated, side_by_side
 from lakeloom.model.specs import GraphModel
 from lakeloom.operators import landed_nodes
 from lakeloom.operators.edges import EDGE_PATTERN, edge_keys, labelled_edges
@@ -70,9 +70,11 @@ def _load(keys: ModelKeys, nodes: DataFrame, store: GraphStore) -> GraphLoad:
     for verdict in verdicts:
         log.info("%s: %d child rows give no edge", verdict.rel_type, verdict.skipped)
 
-    # Nodes go first, and the edges come from the same rows, so every edge finds both its endpoints stored.
-    store.upsert_nodes(nodes)
-    edges = labelled_edges(keys.model, materialize(edge_keys(keys), "edge-keys"))
+    # Nodes are stored first, and the edges come from the same rows, so every edge finds both its endpoints.
+    _, pairs = side_by_side(
+        keys.spark, lambda: store.upsert_nodes(nodes), lambda: materialize(edge_keys(keys), "edge-keys")
+    )
+    edges = labelled_edges(keys.model, pairs)
     store.merge_edges(edges)
 
     pattern = list(EDGE_PATTERN)

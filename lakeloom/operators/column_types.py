@@ -56,7 +56,9 @@ def with_declared_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in typed_values_sql(rows, types).items()))
 
 
-def infer_types(values: DataFrame, column: Sequence[str], *figures: Column, time_type: str = WHOLE_SECONDS) -> DataFrame:
+def infer_types(
+    values: DataFrame, column: Sequence[str], *figures: Column, time_type: str = WHOLE_SECONDS
+) -> DataFrame:
     """Per `column`, the narrowest `data_type` that every text in `value` fits, their `value_count` and `figures`."""
     # Inside the aggregate, the long expression would be copied into a method too large for the JVM to compile.
     return (

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.frames import union_all
 from lakeloom.model.specs import GraphModel
 from lakeloom.operators.joins import lookup
 from lakeloom.operators.keys import KEYED, ModelKeys, by_position_sql
@@ -50,17 +49,10 @@ def graph_edges(keys: ModelKeys) -> DataFrame:
     return labelled_edges(keys.model, edge_keys(keys))
 
 
-def merge_states(stored: DataFrame, before: DataFrame, merged: DataFrame) -> DataFrame:
-    """The `state` of each edge `stored` after a merge: `added` by it, `confirmed` by it, or `stale` if not `merged`."""
-    places = {"stored": stored, "before": before, "merged": merged}
-    seen = union_all(edges.withColumn("place", F.lit(place)) for place, edges in places.items())
-    state = "CASE WHEN NOT in_before THEN 'added' WHEN in_merged THEN 'confirmed' ELSE 'stale' END AS state"
-    return (
-        seen.groupBy(*EDGE_COLUMNS)
-        .agg(*(F.expr(f"bool_or(place = '{place}') AS in_{place}") for place in places))
-        .where("in_stored")
-        .selectExpr(*EDGE_COLUMNS, state)
-    )
+def merge_states(before: DataFrame, merged: DataFrame, added: DataFrame) -> DataFrame:
+    """The `state` of each edge after a merge: `added` or `confirmed` by it, or `stale` if not among the `merged`."""
+    earlier = before.join(merged.withColumn("state", F.lit("confirmed")), list(EDGE_COLUMNS), "left")
+    return earlier.fillna("stale", ["state"]).unionByName(added.withColumn("state", F.lit("added")))
 
 
 def at_endpoint(nodes: DataFrame, end: str, *columns: str) -> DataFrame:

@@ -19,6 +19,7 @@ from lakeloom.operators.keys import KEYED, ModelKeys, by_position_sql
 # The four ways in which a one-to-one relationship can be broken.
 BREACHES = ("invalid_keys", "unmatched_children", "missing_children", "duplicate_parent_refs")
 _NO_BREACH = " + ".join(BREACHES) + " = 0"
+_CHILDLESS = "parent_key IS NOT NULL AND parent_exists AND keyed_rows = 0"
 
 
 def _per_parent_key(keys: ModelKeys, links: Sequence[ForeignKey], *more: str) -> DataFrame:
@@ -46,7 +47,7 @@ def audit_relationships(keys: ModelKeys) -> DataFrame:
         .agg(
             F.expr("sum(all_rows - keyed_rows) AS invalid_keys"),
             F.expr("sum(IF(parent_exists, 0, keyed_rows)) AS unmatched_children"),
-            F.expr("count_if(parent_key IS NOT NULL AND parent_exists AND keyed_rows = 0) AS missing_children"),
+            F.expr(f"count_if({_CHILDLESS}) AS missing_children"),
             F.expr("count_if(keyed_rows > 1) AS duplicate_parent_refs"),
             F.expr("sum(IF(parent_exists, keyed_rows, 0)) AS matched_children"),
         )
@@ -121,7 +122,7 @@ def orphan_children(keys: ModelKeys, *columns: str) -> DataFrame:
 def childless_parents(keys: ModelKeys) -> DataFrame:
     """The parent keys that no keyed child row refers to, per relationship."""
     relationships = keys.model.relationships
-    childless = _per_parent_key(keys, relationships).where("parent_key IS NOT NULL AND parent_exists AND keyed_rows = 0")
+    childless = _per_parent_key(keys, relationships).where(_CHILDLESS)
     return childless.selectExpr(
         f"{keys.rel_type_sql()} AS rel_type",
         f"{by_position_sql('link', (rel.parent.label for rel in relationships))} AS parent_label",
@@ -141,7 +142,7 @@ def duplicate_parent_refs(keys: ModelKeys) -> DataFrame:
     )
 
 
-def misspelled_references(keys: ModelKeys) -> DataFrame:
+def misspelled_foreign_keys(keys: ModelKeys) -> DataFrame:
     """The orphaned foreign-key values that are an existing key written differently, as `5012.0` is for `5012`.
 
     Spaces around a whole number, its leading zeros and a fraction of zeros are taken to be spelling.

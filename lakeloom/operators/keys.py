@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from lakeloom.errors import MissingColumnError
@@ -107,10 +106,11 @@ class ModelKeys:
 
         Each relationship has a join of its own, so the children of a small table, such as products, are not shuffled.
         """
-        return union_all(
-            lookup(self.keyed_children(link, f"{n} AS link", *columns), self.parent_keys(link.parent), "parent_key", how)
-            for n, link in enumerate(self.model.relationships)
-        )
+        joined = []
+        for number, link in enumerate(self.model.relationships):
+            children = self.keyed_children(link, f"{number} AS link", *columns)
+            joined.append(lookup(children, self.parent_keys(link.parent), "parent_key", how))
+        return union_all(joined)
 
     def label_sql(self, kind: str = "kind") -> str:
         return by_position_sql(kind, (entity.label for entity in self.model.entities))

@@ -94,7 +94,9 @@ def screen(
     values = typed_values_sql(rows, entity.types)
     marked, further = rows, []
     if deduplicate:
-        order = [values[column] for column in recency(list(entity.types)) if column in values]
+        declared = [values[column] for column in recency(list(entity.types)) if column in values]
+        # The delivered spelling breaks the last ties, so that a task that is run again keeps the same row.
+        order = list(dict.fromkeys([*declared, *map(quoted, values)]))
         marked = mark_superseded(marked, F.when(passes_all(checks), F.expr(values[entity.key])), order, "_superseded")
         further.append(Check(rules.DUPLICATE_KEY, F.col("_superseded"), rules.DEDUPLICATE))
     for number, (foreign_key, known) in enumerate(parent_keys.items()):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.errors import CardinalityError
-from lakeloom.frames import small_table
+from lakeloom.frames import side_by_side, small_table
 from lakeloom.jobs.export import export_graph, read_export
 from lakeloom.jobs.graph import run_graph, run_landed_graph
 from lakeloom.model.call_center import CALL_CENTER, HANDLED
@@ -68,13 +68,15 @@ def node_property_changes(spark: SparkSession, data_dir: str, first_load_until:
 
 
 def edge_merge(spark: SparkSession, data_dir: str, first_load_until: date = FIRST_LOAD_UNTIL) -> DataFrame:
-    """The stored edges after two runs: `confirmed` by the second, `added` by it, or `stale` as it no longer has them."""
+    """The stored edges after two runs: `confirmed` or `added` by the second, or `stale` as it no longer has them."""
+    first, second = (
+        edges.graph_edges(data.keys(CORE).of_latest_rows())
+        for data in (Extracts(spark, data_dir, until=first_load_until), Extracts(spark, data_dir))
+    )
     store = GraphStore.scratch(spark)
-    store.merge_edges(edges.graph_edges(Extracts(spark, data_dir, until=first_load_until).keys(CORE).of_latest_rows()))
-    before = store.edges()
-    supported = materialize(edges.graph_edges(Extracts(spark, data_dir).keys(CORE).of_latest_rows()), "edges")
-    store.merge_edges(supported)
-    return edges.merge_states(store.edges(), before, supported).select("rel_type", "src_id", "dst_id", "state")
+    before, supported = side_by_side(spark, lambda: store.merge_edges(first), lambda: materialize(second, "edges"))
+    added = store.merge_edges(supported)
+    return edges.merge_states(before, supported, added).select("rel_type", "src_id", "dst_id", "state")
 
 
 def edge_endpoint_match(spark: SparkSession, data_dir: str, first_load_until: date = FIRST_LOAD_UNTIL) -> DataFrame:
@@ -103,15 +105,19 @@ def call_center_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the older call-centre extracts as a graph, and count the records submitted and what is stored."""
     load = run_landed_graph(CALL_CENTER, Extracts(spark, data_dir).lines, GraphStore.scratch(spark))
     per_label = load.nodes.selectExpr("'node' AS kind", "label AS name", "submitted", "stored")
-    return per_label.union(load.edges.selectExpr("'edge'", "src_label || ':' || rel_type", "matched_children", "stored"))
+    per_relationship = load.edges.selectExpr("'edge'", "src_label || ':' || rel_type", "matched_children", "stored")
+    return per_label.union(per_relationship)
 
 
 def graph_export_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the core graph as payloads for a graph database, and read back which payload holds each record."""
     keys = Extracts(spark, data_dir).keys(CORE)
     store = GraphStore.scratch(spark)
-    store.upsert_nodes(nodes.graph_nodes(CORE, keys.tables))
-    store.merge_edges(edges.graph_edges(keys))
+    side_by_side(
+        spark,
+        lambda: store.upsert_nodes(nodes.graph_nodes(CORE, keys.tables)),
+        lambda: store.merge_edges(edges.graph_edges(keys)),
+    )
     folder = scratch_folder(spark, "export")
     export_graph(store, folder)
     return read_export(spark, folder)

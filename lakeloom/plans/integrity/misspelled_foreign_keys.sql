@@ -4,7 +4,9 @@ orphans AS (
     FROM call_center_records
     JOIN csv_cells USING (line_id)
     JOIN (VALUES
-        ('cc_calls', 'AgntSkllTrgtID', 'Agent'), ('cc_calls', 'CTID', 'CallType'), ('cc_routes', 'CallTypeID', 'CallType')
+        ('cc_calls', 'AgntSkllTrgtID', 'Agent'),
+        ('cc_calls', 'CTID', 'CallType'),
+        ('cc_routes', 'CallTypeID', 'CallType')
     ) AS link(source_name, child_column, parent_label) USING (source_name)
     WHERE column_name = lower(child_column)
         AND NOT EXISTS (SELECT 1 FROM parents WHERE parents.parent_label = link.parent_label AND parent_id = value)

@@ -62,6 +62,6 @@ def contact_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.contact_conflicts(data.table(CALL), children)
 
 
-def misspelled_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def misspelled_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call-centre foreign keys that give no edge only because of how their number is written."""
-    return integrity.misspelled_references(Extracts(spark, data_dir).keys(CALL_CENTER))
+    return integrity.misspelled_foreign_keys(Extracts(spark, data_dir).keys(CALL_CENTER))

@@ -32,6 +32,10 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def unique_name() -> str:
     return uuid.uuid4().hex[:12]
 
@@ -40,7 +44,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path below `spark.checkpoint.dir`, which every executor can reach and which outlives any of them."""
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise TargetError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakeloom-"))
         shared = spark.sparkContext.getCheckpointDir()

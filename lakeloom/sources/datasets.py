@@ -73,6 +73,9 @@ class Increments:
         """The rows of one write."""
         return self._scan([self.commits.folders()[number]]).drop("commit")
 
+    def last_written(self, before: int | None = None) -> DataFrame:
+        return self._scan(list(self.commits.folders(before).values())[-1:]).drop("commit")
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField("commit", StringType())])
         if not folders:
@@ -85,7 +88,7 @@ class Snapshots(Increments):
     """A dataset in which every write replaces all rows."""
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._scan(list(self.commits.folders(before).values())[-1:]).drop("commit")
+        return self.last_written(before)
 
 
 class Upserts(Increments):

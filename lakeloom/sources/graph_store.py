@@ -41,12 +41,13 @@ class GraphStore:
         """Insert new ids, replace all properties of known ids and keep the rest. `nodes` has one row per node."""
         self._nodes.write(upsert(self.nodes(), nodes, ["label", "id"]))
 
-    def merge_edges(self, edges: DataFrame) -> None:
-        """Add those of the distinct `edges` that are not stored yet.
+    def merge_edges(self, edges: DataFrame) -> DataFrame:
+        """Add those of the distinct `edges` that are not stored yet, and return them from the store.
 
         The caller vouches for their endpoints; otherwise use `submit_edges`.
         """
         self._edges.write(edges.join(self.edges(), list(EDGE_COLUMNS), "left_anti"))
+        return self._edges.last_written()
 
     def submit_edges(self, edges: DataFrame) -> DataFrame:
         """Merge those of the distinct `edges` whose endpoints are both stored. Returns all with their `status`."""

@@ -121,8 +121,7 @@ class Lakehouse:
     def replace_all(self, contents: Mapping[tuple[str, str], DataFrame]) -> dict[tuple[str, str], int]:
         """Replace several `(layer, table)`s and return their row counts. None changes unless all could be written."""
         staged = concurrently(self.spark, lambda target: self.stage(*target, contents[target]), contents)
-        for table in staged:
-            self.publish(table)
+        concurrently(self.spark, self.publish, staged)
         return {(table.layer, table.table): table.row_count for table in staged}
 
     def superseded_folders(self, layer: str, table: str) -> list[str]:

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lakeloom.frames import union_all
 from lakeloom.model.specs import LOAD_DATE, Entity, GraphModel
-from lakeloom.operators.edges import labelled_edges
+from lakeloom.operators.edges import EDGE_SCHEMA, labelled_edges
 from lakeloom.operators.joins import lookup
-from lakeloom.operators.keys import ModelKeys
+from lakeloom.operators.keys import KEYED, ModelKeys
 from lakeloom.operators.latest import recency
 from lakeloom.sources.datasets import Increments, Snapshots, Upserts
-from lakeloom.sources.graph_store import GraphStore
-from lakeloom.streaming.job import StreamJob, store_stateful_batch
+from lakeloom.streaming.job import StreamJob, for_new_rows, store_stateful_batch
 
 
 class NodeUpsert(StreamJob):
@@ -46,34 +44,40 @@ class NodeUpsert(StreamJob):
 class EdgeMerge(StreamJob):
     """Stores an edge as soon as both the child row and its parent have arrived, in either order.
 
-    Takes one stream per entity, in the order of the model, with integer keys. A stream-to-stream join would keep
-    every child for ever, and all children of a hot parent in one task. Here only unmatched children are kept.
+    Takes one stream per entity, in the order of the model, with integer keys. A stream-to-stream join would hold
+    all children of a hot parent in one task. Here a batch joins only its new children and those still waiting.
     """
 
+    PARENT = ["link", "parent_key"]
+
     def __init__(self, spark: SparkSession, root: str, model: GraphModel):
         super().__init__(spark, root)
         self.model = model
-        self.store = GraphStore(spark, f"{root}/graph")
-        self._parents = Increments(spark, f"{root}/parents", "link int, parent_key bigint")
-        children = "link int, parent_key bigint, child_key bigint, matched boolean"
-        self._children = Snapshots(spark, f"{root}/children", children)
+        keys = "link int, parent_key bigint, child_key bigint"
+        self._arrived = Increments(spark, f"{root}/arrived", keys)
+        self._children = Snapshots(spark, f"{root}/children", f"{keys}, matched boolean")
+        self._edges = Increments(spark, f"{root}/edges", EDGE_SCHEMA, partition_by=["rel_type"])
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         keys = ModelKeys(self.model, dict(zip(self.model.table_names, streams, strict=True)))
-        arrivals = keys.roles(self.model.relationships).where("parent_key IS NOT NULL")
-        return arrivals.writeStream.foreachBatch(self._merge)
+        arrivals = keys.roles(self.model.relationships).where(f"(is_parent AND parent_key IS NOT NULL) OR ({KEYED})")
+        return for_new_rows(arrivals.drop("is_parent"), self._arrived, self._merge)
 
     def result(self) -> DataFrame:
-        return self.store.edges()
+        return self._edges.read()
 
     def waiting(self, before: int | None = None) -> DataFrame:
         """`link`, `parent_key` and `child_key` of the children whose parent has not arrived."""
         return self._children.read(before).where("matched IS NULL").drop("matched")
 
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._parents.write(batch.where("is_parent").select("link", "parent_key").distinct(), batch_id)
-        parents = self._parents.read().distinct().withColumn("matched", F.lit(True))
-        arrived = batch.where("child_key IS NOT NULL").drop("is_parent")
-        children = union_all([self.waiting(before=batch_id), arrived]).distinct()
-        self._children.write(lookup(children, parents, ["link", "parent_key"], "left"), batch_id)
-        self.store.merge_edges(labelled_edges(self.model, self._children.read().where("matched")))
+    def _merge(self, new: DataFrame, batch_id: int) -> None:
+        children = self.waiting(before=batch_id).unionByName(new.where("child_key IS NOT NULL"))
+        # Narrowing the parents to those asked for keeps a small batch from shuffling all of them.
+        parents = (
+            self._arrived.read()
+            .where("child_key IS NULL")
+            .join(children.select(self.PARENT).distinct(), self.PARENT, "left_semi")
+            .selectExpr(*self.PARENT, "true AS matched")
+        )
+        self._children.write(lookup(children, parents, self.PARENT, "left"), batch_id)
+        self._edges.write(labelled_edges(self.model, self._children.written_by(batch_id).where("matched")), batch_id)

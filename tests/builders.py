@@ -86,7 +86,7 @@ class OddExtracts:
         tables = {entity: self._rows(entity) for entity in CORE.entities}
         # One termination per call, so that the graph load gets past its gate.
         calls = sorted({row[0] for row in tables[CALL]} - {None})
-        tables[TERMINATION] = [[call % 7, call, *row[2:]] for call, row in zip(calls, tables[TERMINATION], strict=False)]
+        tables[TERMINATION] = [[call % 7, call, *tables[TERMINATION][n][2:]] for n, call in enumerate(calls)]
         for entity, rows in tables.items():
             _write_parquet(folder, entity.name, rows, f"{entity.schema}, load_dt date")
         _write_parquet(folder, "landing_lines", self._lines(), LINES_SCHEMA)

@@ -39,7 +39,8 @@ def test_splitting_undoes_quoting(spark, records):
 
 def test_a_very_long_quoted_field_stays_whole(spark):
     fields = ["1", 'x", ' * 200_000, ""]
-    assert small_table(spark, [(csv_line(fields),)], "line string").select(split_fields(F.col("line"))).first()[0] == fields
+    lines = small_table(spark, [(csv_line(fields),)], "line string")
+    assert lines.select(split_fields(F.col("line"))).first()[0] == fields
 
 
 @pytest.mark.parametrize(
@@ -118,8 +119,8 @@ def test_a_missing_or_empty_folder_is_a_failed_source(spark, tmp_path):
 
 
 def test_a_conformed_feed_has_its_schema_even_without_files(spark, tmp_path):
-    rows = ConformedFeed(COVERAGE, str(tmp_path), ["source_system_cd"]).read(spark)
-    assert rows.dtypes == [(field.name, field.data_type) for field in COVERAGE.fields] + [("source_system_cd", "string")]
+    rows = ConformedFeed(COVERAGE, str(tmp_path), ["origin"]).read(spark)
+    assert rows.dtypes == [(field.name, field.data_type) for field in COVERAGE.fields] + [("origin", "string")]
     assert rows.isEmpty()
 
 

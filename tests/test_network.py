@@ -80,7 +80,7 @@ def test_agent_communities_are_about_as_modular_as_the_teams(spark, data_dir):
 
 def test_large_meetings_count_in_full_and_row_order_changes_nothing(spark):
     circles = [range(0, 20), range(20, 40), range(40, 43)]
-    attendance = [(10 * number + n, person) for number, circle in enumerate(circles) for n in range(3) for person in circle]
+    attendance = [(meeting, person) for meeting, circle in enumerate(circles * 3) for person in circle]
     attendance += [(99, 0), (99, 20)]
     people, schema = spark.range(44).toDF("node"), "meeting bigint, node bigint"
 

@@ -54,7 +54,10 @@ def test_layers_still_reconcile_when_a_plain_copy_follows_a_promotion_with_rules
 
 def test_any_expression_can_be_a_check_and_the_first_failure_decides(spark):
     odd, large = rules.Rule("ODD", "Record", rules.HIGH), rules.Rule("LARGE", "Record", rules.HIGH)
-    checks = [quality.Check(large, F.expr("id > 2"), rules.REJECT), quality.Check(odd, F.expr("id % 2 = 1"), rules.FLAG)]
+    checks = [
+        quality.Check(large, F.expr("id > 2"), rules.REJECT),
+        quality.Check(odd, F.expr("id % 2 = 1"), rules.FLAG),
+    ]
     assert rows_of(quality.judge(spark.range(1, 4), checks)) == bag(
         [(1, ["ODD"], "flag"), (2, [], "accept"), (3, ["LARGE", "ODD"], "reject")]
     )

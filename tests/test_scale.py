@@ -72,10 +72,12 @@ def test_the_version_in_force_is_found_among_many_that_overlap(spark):
     for key in "ab":
         for number in range(1, 380):
             moment = hour(24 * (number - 1))
-            covering = [(start, n) for k, n, start, end in versions if k == key and start <= moment < (end or hour(10**6))]
+            begun = [version[1:] for version in versions if version[0] == key and version[2] <= moment]
+            covering = [(start, n) for n, start, end in begun if end is None or moment < end]
             expected += [(key, day(number), max(covering))] if covering else []
 
-    table = small_table(spark, versions, "key string, number int, effective_dtm timestamp_ntz, expiry_dtm timestamp_ntz")
+    schema = "key string, number int, effective_dtm timestamp_ntz, expiry_dtm timestamp_ntz"
+    table = small_table(spark, versions, schema)
     days = small_table(spark, [(key, day(number)) for key in "abc" for number in range(1, 380)], "key string, day date")
     assert rows_of(versions_in_force(table, days, "key", ["number"])) == bag(expected)
 
