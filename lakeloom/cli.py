@@ -25,6 +25,8 @@ from lakeloom.session import build_session
 from lakeloom.sources import feeds
 from lakeloom.sources.graph_store import GraphStore
 from lakeloom.sources.lakehouse import BRONZE, SILVER, Lakehouse
+from lakeloom.sources.landing import LINES_SCHEMA
+from lakeloom.streaming.ingest import BronzeIngest
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +68,12 @@ def load(spark: SparkSession, options: Namespace) -> None:
     _show(report.bronze, report.silver, report.graph.nodes, report.graph.edges)
 
 
+def ingest(spark: SparkSession, options: Namespace) -> None:
+    """Append the lines that have landed since the last run to the streamed bronze data."""
+    lines = spark.readStream.schema(LINES_SCHEMA).parquet(options.lines)
+    BronzeIngest(spark, options.to).start(lines).awaitTermination()
+
+
 def counts(spark: SparkSession, options: Namespace) -> None:
     """Count the rows of a layer's tables, changing none of them."""
     _show(_lake(spark, options).row_counts(options.layer, MODELS[options.model].table_names))
@@ -107,7 +115,8 @@ OPTIONS = {
     "--enforce-rules": {"action": "store_true", "help": "promote only the rows that pass the quality rules"},
     "--graph": {"required": True, "help": "root folder of the graph"},
     "--layer": {"choices": (BRONZE, SILVER), "default": SILVER},
-    "--to": {"required": True, "help": "root folder of the export"},
+    "--lines": {"required": True, "help": "folder in which Parquet files of CSV lines land"},
+    "--to": {"required": True, "help": "root folder to write below"},
     "--batch-size": {"type": int, "default": BATCH_SIZE, "help": "the most records in one payload"},
     "--grants": {"required": True, "help": "Parquet table of principal, action_type and table_name"},
     "--users": {"required": True, "nargs": "+"},
@@ -124,6 +133,7 @@ COMMANDS: dict[Command, Sequence[str]] = {
     audit: _LAYERS,
     graph: (*_LAYERS, "--graph"),
     load: (*_LAYERS, *_SOURCES, "--enforce-rules", "--graph"),
+    ingest: ("--lines", "--to"),
     counts: (*_LAYERS, "--layer"),
     reconcile: _LAYERS,
     export: ("--graph", "--to", "--batch-size"),

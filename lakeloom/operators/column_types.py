@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from lakeloom.errors import MissingColumnError
 from lakeloom.functions.csv_text import fitting_types_sql, narrowest_type_sql, parse_sql
 from lakeloom.functions.text import quoted
-from lakeloom.model.specs import TIMESTAMP, WHOLE_SECONDS, Entity
+from lakeloom.model.specs import TIMESTAMP, WHOLE_SECONDS, Entity, spark_type
 
 # The significant decimal digits that a double is sure to keep.
 DOUBLE_DIGITS = 15
 
+# The declared types that inference widens: a single `12.0` makes doubles of a whole key column.
+_WIDENED_FROM = {"double": ("int", "bigint", "decimal"), TIMESTAMP: ("date",)}
+
 
 def find_column(rows: DataFrame, name: str) -> str:
     """The table's own spelling of a column name, which is matched without regard to case."""
@@ -43,16 +46,15 @@ def typed_values_sql(rows: DataFrame, types: Mapping[str, str]) -> dict[str, str
 
 
 def _typed_sql(value: str, actual: str, declared: str) -> str:
-    if actual == "string":
-        return parse_sql(value, declared)
-    if actual == "double" and declared in ("int", "bigint"):
-        # One `12.0` is enough for a whole key column to be inferred as double, and then to match no integer key.
-        return f"IF({value} % 1 = 0, try_cast({value} AS {declared}), NULL)"
-    return value
+    if declared == "string" or actual == spark_type(declared):
+        return value
+    if declared.startswith(_WIDENED_FROM.get(actual, ())):
+        return f"IF(try_cast({value} AS {declared}) = {value}, try_cast({value} AS {declared}), NULL)"
+    return parse_sql(f"CAST({value} AS string)", declared)
 
 
 def with_declared_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Read the text columns named in `types` as those types. Values that do not fit become null."""
+    """Give the columns named in `types` those types, unless that is text. Values that do not fit become null."""
     return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in typed_values_sql(rows, types).items()))
 
 

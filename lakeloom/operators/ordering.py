@@ -18,6 +18,11 @@ def _in_blocks(rows: DataFrame, sort_key: Sequence[str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*sort_key).withColumn("_block", F.spark_partition_id()), "blocks")
 
 
+def _by_block(rows: DataFrame) -> DataFrame:
+    """Give each block a task of its own. Hashing could send several blocks of a large group to the same one."""
+    return rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_block")
+
+
 def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add the struct `previous` with `columns` of the group's preceding row; null on its first row.
 
@@ -31,7 +36,7 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], c
     lent = last_rows.select("last.*", F.lead("_block").over(Window.orderBy("_block")).alias("_block"))
     in_block = Window.partitionBy(*group, "_block").orderBy(*order)
     return (
-        blocks.unionByName(lent.withColumn("_lent", F.lit(True)), allowMissingColumns=True)
+        _by_block(blocks.unionByName(lent.withColumn("_lent", F.lit(True)), allowMissingColumns=True))
         .withColumn("previous", F.lag(F.struct(*columns)).over(in_block))
         .where(F.col("_lent").isNull())
         .drop("_block", "_lent")
@@ -51,7 +56,7 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str], n
     )
     in_block = Window.partitionBy("_group", "_block").orderBy(*order)
     return (
-        blocks.join(F.broadcast(offsets), ["_group", "_block"], "left")
+        _by_block(blocks.join(F.broadcast(offsets), ["_group", "_block"], "left"))
         .withColumn(name, F.coalesce("_offset", F.lit(0)) + F.row_number().over(in_block))
         .select(*rows.columns, name)
     )

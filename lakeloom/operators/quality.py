@@ -39,7 +39,7 @@ def mandatory(columns: Sequence[str], disposition: str) -> Check:
 def value_problems_sql(rows: DataFrame, entity: Entity) -> dict[tuple[str, str], str]:
     """Per declared column and problem that it can have (`type` or `length`), SQL that tells whether a row has it.
 
-    Only values that are still text can have the wrong type.
+    A column that already has its declared type cannot have a type problem.
     """
     values = typed_values_sql(rows, entity.types)
     problems = {}

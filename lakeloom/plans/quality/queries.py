@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeloom.frames import union_all
 from lakeloom.jobs import validation
 from lakeloom.jobs.bronze import run_bronze
-from lakeloom.jobs.routing import read_routed, routed_tables
+from lakeloom.jobs.routing import read_routed
 from lakeloom.jobs.silver import promote_with_rules
 from lakeloom.model import rules
 from lakeloom.model.insurance import (
@@ -26,7 +26,6 @@ from lakeloom.model.insurance import (
 )
 from lakeloom.model.specs import LOAD_DATE, GraphModel
 from lakeloom.operators import canonical, history, integrity, orphans, profiles, quality
-from lakeloom.session import materialize
 from lakeloom.sources.extracts import Extracts
 from lakeloom.sources.feeds import table_feeds
 from lakeloom.sources.lakehouse import Lakehouse
@@ -109,13 +108,9 @@ def dq_canonical_intents(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim row with the rules it fails and where it went, read back from the three targets."""
     claims, policies = Extracts(spark, data_dir).each(CLAIM, POLICY)
-    checks = [
-        quality.mandatory(["claim_sk", "policy_sk", "claimed_amt"], rules.REJECT),
-        quality.values_fit(claims, CLAIM, rules.QUARANTINE),
-    ]
-    judged = quality.screen(claims, CLAIM, checks, {GENERATES_CLAIM: policies.select(POLICY.key)})
     lake = Lakehouse.scratch(spark)
-    lake.replace_all(routed_tables(CLAIM, materialize(judged, "judged")))
+    known_policies = {GENERATES_CLAIM: policies.select(POLICY.key)}
+    validation.route_rows(lake, CLAIM, claims, ["policy_sk", "claimed_amt"], known_policies)
     return read_routed(lake, CLAIM, "claim_sk", "policy_sk", "claimed_amt", LOAD_DATE, "failed_rules", "disposition")
 
 

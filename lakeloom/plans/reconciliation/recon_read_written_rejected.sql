@@ -4,9 +4,10 @@ WITH judged AS (
     FROM csv_values JOIN entities ON table_name = source_name
     GROUP BY line_id
 )
-SELECT source_name, file_name, count(*) AS rows_read,
+SELECT source_name, file_name, count(*) FILTER (NOT blank) AS rows_read,
     count(*) FILTER (NOT bad_value AND len(fields) = len(names)) AS rows_written,
-    count(*) FILTER (bad_value OR len(fields) <> len(names)) AS rows_rejected,
+    count(*) FILTER (NOT blank AND (bad_value OR len(fields) <> len(names))) AS rows_rejected,
     rows_read = rows_written + rows_rejected AS balanced
-FROM csv_lines JOIN judged USING (line_id)
+FROM csv_lines LEFT JOIN judged USING (line_id)
+WHERE source_name IN (SELECT table_name FROM entities WHERE NOT core)
 GROUP BY source_name, file_name

@@ -12,6 +12,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows of keys compress so well that a partition is a straggler long before it reaches the default size.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # Hash instead of sorting in a join whose every partition has been measured to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Enough open files for all labels or edge types, so that partitioned writes need no sort.

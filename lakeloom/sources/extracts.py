@@ -72,9 +72,13 @@ class Extracts:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
     def _delivered(self, name: str, schema: str) -> DataFrame:
-        rows = self._read(name, schema)
-        if self.after:
-            rows = rows.where(F.col(LOAD_DATE) > self.after)
-        if self.until:
-            rows = rows.where(F.col(LOAD_DATE) <= self.until)
-        return rows
+        return landed_between(self._read(name, schema), self.after, self.until)
+
+
+def landed_between(rows: DataFrame, after: date | None, until: date | None) -> DataFrame:
+    """The rows with a load date later than `after` and not later than `until`. Either bound may be open."""
+    if after:
+        rows = rows.where(F.col(LOAD_DATE) > after)
+    if until:
+        rows = rows.where(F.col(LOAD_DATE) <= until)
+    return rows

@@ -1,10 +1,13 @@
 """Backfill: feed the history in a table to a streaming job, one period at a time."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.frames import concurrently, union_all
 from lakeloom.model.specs import LOAD_DATE
+from lakeloom.sources.extracts import landed_between
 from lakeloom.streaming.job import StreamJob
 
 
@@ -17,11 +20,10 @@ def replay(job: StreamJob, *tables: DataFrame, periods: int = 3) -> DataFrame:
     load_days = union_all(table.select(LOAD_DATE) for table in tables)
     shares = [period / periods for period in range(1, periods + 1)]
     last_days = load_days.agg(F.percentile_approx(LOAD_DATE, shares)).first()[0] or []
-    period_of_row = sum(((F.col(LOAD_DATE) > day).cast("int") for day in last_days[:-1]), F.lit(0))
 
     inboxes = {f"{job.root}/inbox/{number}": table for number, table in enumerate(tables)}
-    for period in range(periods):
-        deliveries = [(table.where(period_of_row == period), inbox) for inbox, table in inboxes.items()]
+    for after, until in pairwise([None, *last_days[:-1], None]):
+        deliveries = [(landed_between(table, after, until), inbox) for inbox, table in inboxes.items()]
         concurrently(job.spark, _deliver, deliveries)
         streams = [job.spark.readStream.schema(table.schema).parquet(inbox) for inbox, table in inboxes.items()]
         job.start(*streams).awaitTermination()

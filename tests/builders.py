@@ -126,7 +126,8 @@ class OddExtracts:
         for source, header in CALL_CENTER_HEADERS.items():
             names = header.split(",")
             sources[source] = names, [[self.random.choice(texts) for _ in names] for _ in range(12)]
-        return [
+        blank_file = (0, "coverage", "blank.csv", 2, "coverage_sk", " ", day(31))
+        return [blank_file] + [
             line
             for source, (names, rows) in sources.items()
             for number in range(4)

@@ -9,7 +9,7 @@ from lakeloom.model.specs import GraphModel
 from lakeloom.session import unique_name
 from lakeloom.sources.extracts import GRANTS_SCHEMA
 from lakeloom.sources.graph_store import GraphStore
-from tests.builders import write_files
+from tests.builders import landed_lines, write_files
 from tests.compare import bag, rows_of
 
 SOUND_FILES = {
@@ -26,7 +26,7 @@ def run(spark, tmp_path, monkeypatch):
     write_files(tmp_path / "raw", SOUND_FILES)
 
     def run_command(command, *more):
-        values = {f"--{name}": tmp_path / name for name in ("lake", "raw", "graph", "to", "grants")}
+        values = {f"--{name}": tmp_path / name for name in ("lake", "raw", "graph", "to", "grants", "lines")}
         values["--prefix"] = f"run_{unique_name()}_"
         known = [f"{name}={value}" for name, value in values.items() if name in cli.COMMANDS[getattr(cli, command)]]
         return cli.main([command, *known, *more])
@@ -86,6 +86,13 @@ def test_a_stage_whose_input_was_never_loaded_says_so(run, caplog):
     assert "route_call_details has not been loaded" in caplog.text
 
 
+def test_ingest_takes_each_landed_file_once(spark, run, tmp_path):
+    for name in ("first", "second"):
+        landed_lines(spark, {("coverage", name): ["a", "1"]}).write.mode("append").parquet(str(tmp_path / "lines"))
+        assert run("ingest") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "to" / "bronze")), "file_name") == bag([("first",), ("second",)])
+
+
 def test_grant_reports_what_a_user_lacks(spark, run, tmp_path, capsys):
     small_table(spark, [("ann", "SELECT", "silver.agents")], GRANTS_SCHEMA).write.parquet(str(tmp_path / "grants"))
     assert run("grant", "--users", "ann") == 0

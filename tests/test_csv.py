@@ -82,6 +82,13 @@ def test_a_key_inferred_as_double_gets_its_declared_type_back(spark):
     assert [row[0] for row in with_declared_types(keys, PARTY.types).collect()] == [12, 10_000_000, None, None]
 
 
+def test_other_inferred_types_give_way_to_the_declared_ones(spark):
+    inferred = "coverage_sk int, deductible_amt double, effective_dt int"
+    typed = with_declared_types(small_table(spark, [(1, 10.1, 2024), (2, 1.005, None)], inferred), COVERAGE.types)
+    assert [data_type for _, data_type in typed.dtypes] == ["bigint", "decimal(18,2)", "date"]
+    assert rows_of(typed) == bag([(1, Decimal("10.10"), None), (2, None, None)])
+
+
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_files_are_matched_by_column_name(spark, tmp_path, multi_line):
     files = {
