@@ -18,6 +18,7 @@ from lakeloom.jobs.reconciliation import reconcile_layers
 from lakeloom.jobs.silver import run_silver
 from lakeloom.model.call_center import CALL_CENTER
 from lakeloom.model.insurance import INSURANCE
+from lakeloom.operators.browse import first_paths
 from lakeloom.operators.integrity import audit_relationships
 from lakeloom.operators.keys import ModelKeys
 from lakeloom.plans.catalog import QUERIES
@@ -84,6 +85,14 @@ def reconcile(spark: SparkSession, options: Namespace) -> None:
     _show(reconcile_layers(_lake(spark, options), MODELS[options.model].entities))
 
 
+def browse(spark: SparkSession, options: Namespace) -> None:
+    """Show the first edges of the graph with the properties of their nodes."""
+    store = GraphStore(spark, options.graph)
+    edges = store.edges()
+    matching = edges.where(edges.rel_type == options.type) if options.type else edges
+    _show(first_paths(store.nodes(), matching, ROWS_SHOWN))
+
+
 def export(spark: SparkSession, options: Namespace) -> None:
     """Write the graph as load payloads for a graph database."""
     print(export_graph(GraphStore(spark, options.graph), options.to, options.batch_size))
@@ -114,6 +123,7 @@ OPTIONS = {
     "--keep-going": {"action": "store_true", "help": "try every source, and fail only at the end"},
     "--enforce-rules": {"action": "store_true", "help": "promote only the rows that pass the quality rules"},
     "--graph": {"required": True, "help": "root folder of the graph"},
+    "--type": {"help": "only edges of this type, such as OWNS"},
     "--layer": {"choices": (BRONZE, SILVER), "default": SILVER},
     "--lines": {"required": True, "help": "folder in which Parquet files of CSV lines land"},
     "--to": {"required": True, "help": "root folder to write below"},
@@ -136,6 +146,7 @@ COMMANDS: dict[Command, Sequence[str]] = {
     ingest: ("--lines", "--to"),
     counts: (*_LAYERS, "--layer"),
     reconcile: _LAYERS,
+    browse: ("--graph", "--type"),
     export: ("--graph", "--to", "--batch-size"),
     grant: ("--lake", "--prefix", "--grants", "--users"),
     query: ("name", "--data", "--output"),

@@ -45,6 +45,17 @@ def endpoints(page: DataFrame) -> DataFrame:
     return page.selectExpr("stack(2, src_label, src_id, dst_label, dst_id) AS (label, id)")
 
 
+def on_page(nodes: DataFrame, page: DataFrame) -> DataFrame:
+    """The rows of `nodes` that are an end of an edge on the page."""
+    return nodes.join(F.broadcast(endpoints(page)), ["label", "id"], "left_semi")
+
+
+def first_paths(nodes: DataFrame, edges: DataFrame, size: int) -> DataFrame:
+    """The first edges of a stored graph with the properties of both their nodes."""
+    page = first_edges(edges, size)
+    return as_paths(page, on_page(nodes, page), "properties")
+
+
 def as_paths(page: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
     """A page of edges with `columns` of both nodes, as `src_<column>` and `dst_<column>`.
 

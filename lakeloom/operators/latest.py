@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from lakeloom.functions.text import quoted
 from lakeloom.model.specs import LOAD_DATE
 
+HEATS_PER_PARTITION = 16
+
 
 def recency(columns: Sequence[str]) -> list[str]:
     """The columns in the order in which they decide which row is the latest."""
@@ -40,12 +42,13 @@ def latest_rows(rows: DataFrame, key: str, columns: Sequence[str] | None = None)
 def mark_superseded(rows: DataFrame, key: Column, order: Sequence[str], mark: str) -> DataFrame:
     """Add the Boolean column `mark`, false for one row per key: the greatest by the SQL in `order`.
 
-    Rows whose `key` is null compete with nothing and are never superseded. Rows first compete within their input
-    partition, and only those winners meet, so no window holds more than one partition's rows of a hot key. That
-    also spreads identical copies, which no salt taken from the values could.
+    Rows whose `key` is null compete with nothing and are never superseded. Rows first compete in heats, and only
+    the winners meet, so no window holds more than a part of one input partition's rows of a hot key. The values
+    spread its rows over the heats of a partition, and the partitions spread identical copies.
     """
     latest_first = Window.partitionBy("_key", "_heat").orderBy(*(F.expr(value).desc_nulls_last() for value in order))
     beaten = F.col("_key").isNotNull() & (F.row_number().over(latest_first) > 1)
-    heats = rows.withColumns({"_key": key, "_heat": F.spark_partition_id()}).withColumn(mark, beaten)
+    heat = F.expr(f"spark_partition_id() * {HEATS_PER_PARTITION} + pmod(hash(*), {HEATS_PER_PARTITION})")
+    heats = rows.withColumns({"_key": key, "_heat": heat}).withColumn(mark, beaten)
     final = heats.withColumn("_heat", F.when(F.col(mark) | F.col("_key").isNull(), F.col("_heat")))
     return final.withColumn(mark, F.col(mark) | beaten).drop("_key", "_heat")

@@ -29,12 +29,13 @@ def follow(keys: ModelKeys, path: Sequence[Relationship]) -> DataFrame:
 def descendants(keys: ModelKeys, root: Entity) -> DataFrame:
     """`root_id`, `label`, `id` and the fewest `hops` for every node below a node of the `root` entity.
 
-    The model is walked from parents to children, so each relationship is joined once, whatever the depth.
+    The model is walked from parents to children, so each relationship is joined once, whatever the depth. Copies of
+    a child collapse before the join, where each would meet every root above its parent.
     """
     reached = {root: keys.parent_keys(root).selectExpr("parent_key AS root_key", "parent_key", "0 AS hops")}
     for entity in keys.model.parents_first():
         ways_in = [
-            lookup(keys.keyed_children(relationship), reached[relationship.parent], "parent_key")
+            lookup(keys.keyed_children(relationship).distinct(), reached[relationship.parent], "parent_key")
             for relationship in keys.model.parents_of(entity)
             if relationship.parent in reached
         ]

@@ -141,9 +141,8 @@ def match_typed_edge(spark: SparkSession, data_dir: str, page_size: int = 50) ->
     """The first matches of the pattern Agent HANDLED Call, with a property of each node."""
     data, pattern = Extracts(spark, data_dir), GraphModel.of(HANDLED)
     page = browse.first_edges(edges.graph_edges(data.keys(pattern)), page_size)
-    records = landed_nodes.node_records(data.records, pattern)
-    on_page = records.join(F.broadcast(browse.endpoints(page)), ["label", "id"], "left_semi")
-    return browse.as_paths(page, landed_nodes.nodes_with_property_maps(on_page), "properties").selectExpr(
+    records = browse.on_page(landed_nodes.node_records(data.records, pattern), page)
+    return browse.as_paths(page, landed_nodes.nodes_with_property_maps(records), "properties").selectExpr(
         "src_id AS agent_id",
         "src_properties['agent_name'] AS agent_name",
         "rel_type",

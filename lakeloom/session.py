@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,9 +10,16 @@ from lakeloom.errors import TargetError
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that can only be given when Spark starts.
+STARTUP_SETTINGS = {
+    # A load has a few hundred generated classes, which the default cache would compile again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# Settings that suit these jobs. No result depends on them, and the cluster's own values take precedence.
+DEFAULT_SETTINGS = {
     # Rows of keys compress so well that a partition is a straggler long before it reaches the default size.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
@@ -19,11 +27,7 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Enough open files for all labels or edge types, so that partitioned writes need no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # A load has a few hundred generated classes, which the default cache would compile again and again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
@@ -31,8 +35,18 @@ def build_session(
     app_name: str = "lakeloom", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Master, memory and catalog normally come from `spark-submit`."""
-    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, DEFAULT_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the session has no value for, and return their names."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def is_local(spark: SparkSession) -> bool:

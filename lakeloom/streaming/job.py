@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lakeloom.session import is_local
+from lakeloom.session import is_local, set_defaults
 from lakeloom.sources.datasets import Increments
 
 # Without a watermark state grows with the data, so it is kept on disk and only its changes are checkpointed.
@@ -42,14 +42,12 @@ class StreamJob(ABC):
         if is_local(self.spark):
             # Partitions with state are never coalesced, and each opens a database of its own.
             defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
         # A query copies the settings when it starts, so the session can have its own back straight away.
-        for key, value in unset.items():
-            self.spark.conf.set(key, value)
+        borrowed = set_defaults(self.spark, defaults)
         try:
             return writer.trigger(**(trigger or {"availableNow": True})).start()
         finally:
-            for key in unset:
+            for key in borrowed:
                 self.spark.conf.unset(key)
 
 

@@ -46,6 +46,8 @@ def test_the_stages_can_run_one_by_one(run, graph, tmp_path, capsys):
     capsys.readouterr()
     assert run("counts") == 0
     assert "|route_call_details|3 " in capsys.readouterr().out
+    assert run("browse", "--type", "HAS_TERMINATION") == 0
+    assert '"channel_cd":"CHAT"' in capsys.readouterr().out
 
 
 def test_a_failed_gate_leaves_the_graph_empty_until_the_rules_are_enforced(run, graph, tmp_path, caplog):
