@@ -92,16 +92,36 @@ class Snapshots(Increments):
 
 
 class Upserts(Increments):
-    """A dataset in which a write replaces the rows of the keys it holds. A write costs only as much as it changes."""
+    """A dataset in which a write replaces the rows of the keys it holds.
+
+    Most writes cost only as much as they change. Every `FULL_EVERY`-th also carries all other current rows over, so
+    that readers never have to go further back.
+    """
+
+    FULL_EVERY = 20
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str, key: Sequence[str]):
         super().__init__(spark, root, schema)
         self.key = key
 
+    def write(self, rows: DataFrame, number: int | None = None) -> bool:
+        written = len(self.commits.folders())
+        if written and written % self.FULL_EVERY == 0:
+            rows = self._newest(rows.unionByName(self._since_last_full(), allowMissingColumns=True))
+        return super().write(rows, number)
+
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; with `keys`, only those of the keys that occur in it."""
-        rows = self._scan(list(self.commits.folders(before).values()))
+        rows = self._since_last_full(before)
         if keys is not None:
             rows = rows.join(keys.select(*self.key).distinct(), list(self.key), "left_semi")
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
+        return self._newest(rows)
+
+    def _since_last_full(self, before: int | None = None) -> DataFrame:
+        folders = list(self.commits.folders(before).values())
+        return self._scan(folders[(len(folders) - 1) // self.FULL_EVERY * self.FULL_EVERY :])
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Each key's rows from its last `commit`. Rows without one are yet to be written, and so are the newest."""
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc_nulls_first("commit")))
         return rows.withColumn("commit", age).where(F.col("commit") == 1).select(*self.schema.names)

@@ -49,7 +49,9 @@ class Lakehouse:
         self.prefix = prefix
         self.file_format = file_format
         for layer in LAYERS:
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{layer} LOCATION {literal(f'{self.root}/{layer}')}")
+            # Dropping a managed table deletes its folder, so those that others create must not share ours.
+            managed = f"{self.root}/managed/{layer}"
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{layer} LOCATION {literal(managed)}")
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, prefix: str = "", file_format: str = "parquet") -> Lakehouse:
@@ -105,9 +107,11 @@ class Lakehouse:
     def publish(self, staged: StagedTable) -> None:
         """Point the catalog at the staged rows. Only a change of schema makes the table disappear for a moment."""
         layer, table = staged.layer, staged.table
-        self._commits(layer, table).commit(staged.folder)
+        commits = self._commits(layer, table)
+        is_ours = commits.latest() is not None
+        commits.commit(staged.folder)
         if self.exists(layer, table):
-            if self.read(layer, table).schema.simpleString() == staged.schema.simpleString():
+            if is_ours and self.read(layer, table).schema.simpleString() == staged.schema.simpleString():
                 self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION {literal(staged.folder)}")
                 return
             self.spark.sql(f"DROP TABLE {self.name(layer, table)}")

@@ -124,7 +124,10 @@ class TerminationCheck(StreamJob):
         return union_all([pairs.withColumn("status", F.lit("paired")), *unpaired])
 
     def _add_pairs(self, new: DataFrame, batch_id: int) -> None:
-        earlier = self._arrived.read(before=batch_id)
+        moment = F.coalesce("call_start_dtm", "termination_dtm")
+        # As text, since a Python datetime would come back as a time in the session's zone.
+        oldest_new = F.lit(new.agg(F.min(moment).cast("string")).first()[0]).cast("timestamp_ntz")
+        earlier = self._arrived.read(before=batch_id).where(moment >= oldest_new - self.within)
         self._pairs.write(self._pair(new, earlier.union(new)).union(self._pair(earlier, new)), batch_id)
 
     def _pair(self, calls: DataFrame, terminations: DataFrame) -> DataFrame:

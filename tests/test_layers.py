@@ -69,6 +69,11 @@ def test_a_table_can_be_replaced_by_rows_read_from_it(spark, lake):
     assert [spark.read.parquet(folder).count() for folder in lake.superseded_folders(SILVER, "a")] == [4]
 
 
+def test_a_table_that_another_tool_made_can_be_replaced(spark, lake):
+    spark.range(4).write.saveAsTable(lake.name(SILVER, "a"), format="json")
+    assert rows_of(lake.replace(SILVER, "a", spark.range(1))) == bag([(0,)])
+
+
 def test_tables_replaced_together_all_stay_if_one_fails(spark, lake):
     lake.replace(SILVER, "a", spark.range(1))
     failing = spark.range(1).selectExpr("IF(id = 0, raise_error('unreadable'), id) AS id")
@@ -107,6 +112,15 @@ def test_datasets_ignore_repeated_and_unfinished_writes(spark, tmp_path, kind, o
     assert rows_of(dataset.read(before=1)) == bag([(1, "old"), (2, "old")])
 
 
+def test_upserts_are_read_only_from_their_last_full_write(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Upserts, "FULL_EVERY", 3)
+    dataset = Upserts(spark, str(tmp_path), "key int, value int", key=["key"])
+    for number in range(5):
+        dataset.write(small_table(spark, [(number, number), (9, number)], dataset.schema).coalesce(1))
+        assert rows_of(dataset.read()) == bag([*((n, n) for n in range(number + 1)), (9, number)])
+    assert len({Path(file).parent for file in dataset.read().inputFiles()}) == 2
+
+
 def test_each_missing_grant_is_added_once(spark, lake):
     # The users are made up.
     held = [("ann", "SELECT", "t"), ("ann", "SELECT", "t"), ("Ann", "ALL PRIVILEGES", "t")]
