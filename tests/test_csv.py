@@ -92,7 +92,7 @@ def test_other_inferred_types_give_way_to_the_declared_ones(spark):
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_files_are_matched_by_column_name(spark, tmp_path, multi_line):
     files = {
-        "first.csv": "a,b\n1,2\n\n  \n3\n4,5,6\n,\n",
+        "first.csv": "a,b\n1,2\n\n  \n3\n4,5,6\n,\n\t\n",
         "later [2] 100%.csv": "\ufeffB,A,C\r\n7,8,9\r\n",
         "nested/repeated names.csv": "a,,A,b\n10,11,12,13\n",
         "only a header.csv": "a,b\n",
@@ -105,6 +105,7 @@ def test_files_are_matched_by_column_name(spark, tmp_path, multi_line):
             ("3", None, None),
             ("4", "5", None),
             (None, None, None),
+            ("\t", None, None),
             ("8", "7", "9"),
             ("10", "13", None),
             ("15", None, "14"),
@@ -112,6 +113,14 @@ def test_files_are_matched_by_column_name(spark, tmp_path, multi_line):
     )
 
 
+def test_files_that_are_split_over_many_tasks_keep_their_own_header(spark, tmp_path):
+    body = "".join(f"{n},x\n" for n in range(300))
+    folder = write_files(tmp_path, {"1.csv": f"a,b\n{body}", "2.csv": f"b,a\n{body}"})
+    with compare.settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        found = rows_of(csv_folders.read_text(spark, folder, multi_line=False))
+    assert found == bag(row for n in range(300) for row in ((str(n), "x"), ("x", str(n))))
+
+
 def test_a_feed_infers_types_over_all_its_files(spark, tmp_path):
     folder = write_files(tmp_path, {"1.csv": "Id,Fee ($),a.b\n1,2,x\n", "2.csv": "fee ($),id\n2.5,3000000000\n"})
     rows = CsvFeed("fees", folder).read(spark)
