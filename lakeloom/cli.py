@@ -118,7 +118,10 @@ OPTIONS = {
     "--prefix": {"default": "", "help": "put before the layers' schema names, such as 'main.claims_'"},
     "--model": {"choices": MODELS, "default": "insurance", "help": "the entities and relationships to load"},
     "--raw": {"required": True, "help": "folder that holds one CSV folder per table"},
-    "--types": {"choices": (feeds.INFERRED, feeds.DECLARED, feeds.TEXT), "help": "the types of the bronze columns"},
+    "--types": {
+        "choices": (feeds.INFERRED, feeds.DECLARED, feeds.TEXT),
+        "help": "bronze column types; by default inferred for `bronze`, declared for `load`, and text with rules",
+    },
     "--single-line": {"action": "store_true", "help": "no value has a line break, so large files can be split"},
     "--keep-going": {"action": "store_true", "help": "try every source, and fail only at the end"},
     "--enforce-rules": {"action": "store_true", "help": "promote only the rows that pass the quality rules"},

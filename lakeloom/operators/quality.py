@@ -110,7 +110,8 @@ def classify_duplicates(superseded: DataFrame, survivors: DataFrame, key: str, c
 
     A row that equals the survivor in `columns` is deduplicated; one that conflicts with it is quarantined.
     """
-    compared = lookup(superseded, survivors.select(quoted(key), F.struct("*").alias("survivor")), key)
+    per_key = survivors.where(f"{quoted(key)} IS NOT NULL").select(quoted(key), F.struct("*").alias("survivor"))
+    compared = lookup(superseded, per_key, key)
     is_copy = F.expr(" AND ".join(f"{quoted(column)} <=> survivor.{quoted(column)}" for column in columns))
     return compared.withColumn("disposition", F.when(is_copy, rules.DEDUPLICATE).otherwise(rules.QUARANTINE))
 

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,16 +38,30 @@ def build_session(
     """Get or create a session. Master, memory and catalog normally come from `spark-submit`."""
     builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    set_defaults(spark, DEFAULT_SETTINGS)
+    for key, value in unset_among(spark, DEFAULT_SETTINGS).items():
+        spark.conf.set(key, value)
     return spark
 
 
-def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    """Apply those of the settings that the session has no value for, and return their names."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    return unset
+def unset_among(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings that the session has no value of its own for."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def is_local(spark: SparkSession) -> bool:

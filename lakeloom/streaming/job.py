@@ -2,12 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lakeloom.session import is_local, set_defaults
+from lakeloom.session import is_local, temporary_settings, unset_among
 from lakeloom.sources.datasets import Increments
 
 # Without a watermark state grows with the data, so it is kept on disk and only its changes are checkpointed.
@@ -18,6 +19,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -38,17 +41,17 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume. `trigger` is as for `DataStreamWriter.trigger`; by default the job stops once caught up."""
         writer = self.writer(*streams).option("checkpointLocation", f"{self.root}/progress")
-        defaults = dict(_STATE_DEFAULTS)
-        if is_local(self.spark):
-            # Partitions with state are never coalesced, and each opens a database of its own.
-            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         # A query copies the settings when it starts, so the session can have its own back straight away.
-        borrowed = set_defaults(self.spark, defaults)
-        try:
+        with _STARTING, temporary_settings(self.spark, _state_settings(self.spark)):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
-        finally:
-            for key in borrowed:
-                self.spark.conf.unset(key)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    settings = unset_among(spark, _STATE_DEFAULTS)
+    if is_local(spark):
+        # Partitions with state are never coalesced and each opens a database, so one per core is enough.
+        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
+    return settings
 
 
 def store_stateful_batch(target: Increments, batch: DataFrame, batch_id: int) -> None:

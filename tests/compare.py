@@ -61,19 +61,3 @@ def running_ahead(request, check):
 def physical_plan(frame):
     """The plan as text. After `frame.collect()` it is the plan that adaptive execution actually ran."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
-@contextmanager
-def settings(spark, overrides):
-    """Change session settings for the length of a test."""
-    before = {key: spark.conf.get(key, None) for key in overrides}
-    for key, value in overrides.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

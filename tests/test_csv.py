@@ -17,9 +17,9 @@ from lakeloom.functions.csv_text import parse_sql, split_fields
 from lakeloom.model.insurance import COVERAGE, PARTY
 from lakeloom.model.specs import TIMESTAMP, WHOLE_SECONDS
 from lakeloom.operators.column_types import infer_types, with_declared_types
+from lakeloom.session import temporary_settings
 from lakeloom.sources import csv_folders, landing
 from lakeloom.sources.feeds import ConformedFeed, CsvFeed
-from tests import compare
 from tests.builders import entity_table, landed_lines, write_files
 from tests.compare import bag, rows_of
 
@@ -116,7 +116,7 @@ def test_files_are_matched_by_column_name(spark, tmp_path, multi_line):
 def test_files_that_are_split_over_many_tasks_keep_their_own_header(spark, tmp_path):
     body = "".join(f"{n},x\n" for n in range(300))
     folder = write_files(tmp_path, {"1.csv": f"a,b\n{body}", "2.csv": f"b,a\n{body}"})
-    with compare.settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
         found = rows_of(csv_folders.read_text(spark, folder, multi_line=False))
     assert found == bag(row for n in range(300) for row in ((str(n), "x"), ("x", str(n))))
 
@@ -145,7 +145,7 @@ def test_values_survive_a_trip_through_csv_in_any_time_zone(spark, tmp_path):
     in_summer_time_gap = datetime(2024, 3, 10, 2, 30, 0, 1)
     rows = [(name, in_summer_time_gap, date(1500, 1, 1)) for name in names * 2]
     parties = entity_table(spark, PARTY, "party_name effective_dtm date_of_birth", rows)
-    with compare.settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         csv_folders.write_table(parties, str(tmp_path / "party"))
         assert rows_of(CsvFeed("party", str(tmp_path / "party"), PARTY.types).read(spark)) == rows_of(parties)
 

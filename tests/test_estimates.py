@@ -8,7 +8,8 @@ from lakeloom.model.insurance import CORE
 from lakeloom.operators.sketches import KeyFilter
 from lakeloom.plans.estimates import queries
 from lakeloom.plans.expected import with_views
-from tests.compare import bag, physical_plan, rows_of, settings, sql_rows
+from lakeloom.session import temporary_settings
+from tests.compare import bag, physical_plan, rows_of, sql_rows
 
 
 def test_key_counts_are_within_five_percent(spark, data_dir):
@@ -47,7 +48,7 @@ def test_a_filter_too_large_to_broadcast_finds_the_same_keys(spark, monkeypatch)
     known, probes = KeyFilter.build(spark.range(3000), "id"), spark.range(2000, 5000)
     broadcast = rows_of(known.unknown_keys(probes, "id", F.count("*")))
     monkeypatch.setattr(KeyFilter, "BROADCAST_WORDS", 10)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         shuffled = known.unknown_keys(probes, "id", F.count("*"))
         assert rows_of(shuffled) == broadcast
     assert "Broadcast" not in physical_plan(shuffled)

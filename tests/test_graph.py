@@ -23,8 +23,9 @@ from lakeloom.operators.nodes import graph_nodes, node_properties
 from lakeloom.plans import FIRST_LOAD_UNTIL
 from lakeloom.plans.expected import with_views
 from lakeloom.plans.graph import queries
+from lakeloom.session import temporary_settings
 from tests.builders import day, entity_table, landed_lines
-from tests.compare import bag, rows_of, settings, sql_rows
+from tests.compare import bag, rows_of, sql_rows
 
 OWNERSHIP = GraphModel.of(OWNS)
 ENDINGS = GraphModel.of(HAS_TERMINATION)
@@ -55,7 +56,7 @@ def test_values_are_converted_by_their_type_at_any_depth(spark):
     schema = "key bigint, times array<timestamp_ntz>, amounts array<array<decimal(18,2)>>, day date, text string"
     times = [datetime(2024, 3, 10, 2, 30), datetime(2024, 1, 1, 0, 0, 0, 500000), None]
     rows = [(10**12, times, [[Decimal("1.10"), None], None], day(1), " "), (None, None, None, None, "keyless")]
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         converted = rows_of(node_properties(small_table(spark, rows, schema), "key"))
     texts = ["2024-03-10T02:30:00", "2024-01-01T00:00:00.500000", None]
     assert converted == bag([("1000000000000", 10**12, texts, [[1.1, None], None], "2024-01-01", " ")])

@@ -15,9 +15,9 @@ from lakeloom.operators.joins import lookup
 from lakeloom.operators.latest import mark_superseded
 from lakeloom.operators.ordering import with_position, with_previous
 from lakeloom.plans.integrity.queries import childless_parents
-from lakeloom.session import CHECKPOINT_DIR, materialize, scratch_folder
+from lakeloom.session import CHECKPOINT_DIR, materialize, scratch_folder, temporary_settings
 from tests.builders import day, hour
-from tests.compare import bag, physical_plan, rows_of, settings
+from tests.compare import bag, physical_plan, rows_of
 
 # Thresholds shrunk so that a few megabytes are planned the way terabytes would be.
 AS_IF_LARGE = {
@@ -32,7 +32,7 @@ AS_IF_LARGE = {
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third have the key 0, and some no key."""
-    with settings(spark, AS_IF_LARGE):
+    with temporary_settings(spark, AS_IF_LARGE):
         yield spark.range(0, 60_000, 1, 16).selectExpr("id", "IF(id % 3 = 0, 0, nullif(id % 5000, 1)) AS key")
 
 
