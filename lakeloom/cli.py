@@ -14,7 +14,7 @@ from lakeloom.jobs.export import BATCH_SIZE, export_graph
 from lakeloom.jobs.full_load import run_full_load
 from lakeloom.jobs.grants import grant_read_access
 from lakeloom.jobs.graph import run_graph
-from lakeloom.jobs.reconciliation import reconcile_layers
+from lakeloom.jobs.reconciliation import reconcile_graph, reconcile_layers
 from lakeloom.jobs.silver import run_silver
 from lakeloom.model.call_center import CALL_CENTER
 from lakeloom.model.insurance import INSURANCE
@@ -49,8 +49,7 @@ def silver(spark: SparkSession, options: Namespace) -> None:
 
 def audit(spark: SparkSession, options: Namespace) -> None:
     """Audit the relationships between the silver tables, without loading the graph."""
-    model = MODELS[options.model]
-    _show(audit_relationships(ModelKeys.declared(model, _lake(spark, options).tables(SILVER, model.table_names))))
+    _show(audit_relationships(_silver_keys(spark, options)))
 
 
 def graph(spark: SparkSession, options: Namespace) -> None:
@@ -85,6 +84,11 @@ def reconcile(spark: SparkSession, options: Namespace) -> None:
     _show(reconcile_layers(_lake(spark, options), MODELS[options.model].entities))
 
 
+def verify(spark: SparkSession, options: Namespace) -> None:
+    """Fail unless the graph has every node and edge of silver, and count those that silver no longer supports."""
+    _show(reconcile_graph(_silver_keys(spark, options), GraphStore(spark, options.graph)))
+
+
 def browse(spark: SparkSession, options: Namespace) -> None:
     """Show the first edges of the graph with the properties of their nodes."""
     store = GraphStore(spark, options.graph)
@@ -149,6 +153,7 @@ COMMANDS: dict[Command, Sequence[str]] = {
     ingest: ("--lines", "--to"),
     counts: (*_LAYERS, "--layer"),
     reconcile: _LAYERS,
+    verify: (*_LAYERS, "--graph"),
     browse: ("--graph", "--type"),
     export: ("--graph", "--to", "--batch-size"),
     grant: ("--lake", "--prefix", "--grants", "--users"),
@@ -185,6 +190,11 @@ def _lake(spark: SparkSession, options: Namespace) -> Lakehouse:
     return Lakehouse.open(spark, options.lake, options.prefix)
 
 
+def _silver_keys(spark: SparkSession, options: Namespace) -> ModelKeys:
+    model = MODELS[options.model]
+    return ModelKeys.declared(model, _lake(spark, options).tables(SILVER, model.table_names))
+
+
 def _feeds(options: Namespace, default_types: str) -> list[feeds.CsvFeed]:
     return feeds.csv_feeds(MODELS[options.model], options.raw, options.types or default_types, not options.single_line)
 

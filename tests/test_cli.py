@@ -67,7 +67,7 @@ def test_a_load_that_is_killed_between_nodes_and_edges_can_be_restarted(run, gra
         patch.setattr(GraphStore, "merge_edges", kill)
         run("load")
     assert (graph.nodes().count(), graph.edges().count()) == (4, 0)
-    assert run("load") == 0
+    assert [run("verify"), run("load"), run("verify")] == [1, 0, 0]
     assert (graph.nodes().count(), rows_of(graph.edges(), "src_id", "dst_id")) == (4, EDGES)
 
 
