@@ -44,6 +44,11 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def uniform_draw(*columns: str) -> Column:
+    """A number from 0 up to 1 that depends only on the columns, so that a retried task draws the same."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
+
+
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 

@@ -1,14 +1,64 @@
 """Each operator applied to its whole table, as a function of (spark, data_dir)."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.frames import small_table
 from lakeloom.llm.decontamination import find_contamination
+from lakeloom.llm.language_id import fit_language_centroids, identify_languages
+from lakeloom.llm.lm_scoring import score_documents, train_ngram_model
 from lakeloom.llm.packing import pack_into_batches
+from lakeloom.llm.quality_classifier import fit_quality_model, score_quality
 from lakeloom.llm.quality_rules import REPORTED_COUNTS, apply_quality_rules
 from lakeloom.llm.repeated_passages import remove_repeated_passages
 from lakeloom.llm.simhash import near_duplicate_groups
 from lakeloom.llm.tables import read_table
+from lakeloom.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
+from lakeloom.llm.warc_captures import assemble_captures, captured_pages
+from lakeloom.llm.warc_reader import read_records
+from lakeloom.llm.warc_writer import write_archives
+from lakeloom.session import scratch_folder
+
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
+GOOD_QUALITY_SCORE = 0.3
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is in the fold that is kept from training. One without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's nearest language, learned from three quarters of them, and whether it is too distant to trust."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(4, 2)
+    identified = identify_languages(docs, fit_language_centroids(docs.where(~held_out)))
+    return identified.select("doc_id", held_out, F.expr("nearest AS lang_pred"), F.expr("cosine AS score"), "rejected")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from four fifths of those that `labels` marks as good."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(5, 0)
+    trusted = read_table(spark, data_dir, "labels").where(~held_out).where("quality = 1")
+    predicted = (F.col("score") >= GOOD_QUALITY_SCORE).cast("int").alias("predicted")
+    return score_quality(docs, fit_quality_model(docs, trusted)).select("doc_id", held_out, "score", predicted)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether `URL_RULES` allow or block each page."""
+    judged = judge_urls(read_table(spark, data_dir, "pages"), small_table(spark, URL_RULES, RULE_SCHEMA))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of six sevenths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(7, 2)
+    scores = score_documents(docs, train_ngram_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out, *scores.columns[1:])
 
 
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +66,14 @@ def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_into_batches(read_table(spark, data_dir, "documents"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages in the shared folder, and describe each capture as it is read back."""
+    folder = scratch_folder(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    pages = captured_pages(assemble_captures(read_records(spark, folder).drop("payload")))
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the least id among its near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
