@@ -7,20 +7,22 @@ that many parts. Within a bucket they are compared bit-sliced. No link is missed
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.frames import small_table, union_all
 from lakeloom.llm.arrays import portions
 from lakeloom.llm.bit_slices import bits_of, close_pairs
-from lakeloom.llm.documents import KEY, ascii_lower, keyed, stored, with_results, words_of
+from lakeloom.llm.documents import KEY, keyed, or_empty, stored, with_results
 from lakeloom.operators.components import connected_components
 from lakeloom.operators.joins import lookup
 
+SHINGLE_SEED = 42
 BUCKET = ["mask", "masked"]
 HASHES_AT_ONCE = 1 << 15
 MEMBERS_AT_ONCE = 1 << 12
@@ -54,10 +56,8 @@ def drop_near_duplicates(
 
 def _groups(rows: DataFrame, shingle_words: int, radius: int, bucket_size: int) -> DataFrame:
     """Per `KEY`, the `fingerprint` and the `first` document of its group. Copies are searched for only once."""
-    words = rows.select(*KEY, "row.doc_id", words_of(ascii_lower("row.text")).alias("words"))
-    hashes = words.select(*KEY, "doc_id", _shingle_hashes(F.col("words"), shingle_words).alias("hashes"))
-    schema = "doc bigint, variant int, doc_id bigint, fingerprint bigint"
-    signed = hashes.withColumn("doc_id", F.col("doc_id").cast("bigint")).mapInArrow(_fingerprint_rows, schema)
+    fingerprint = F.arrow_udf(lambda texts: _fingerprints(texts, shingle_words), "bigint")
+    signed = rows.select(*KEY, "row.doc_id", fingerprint(or_empty("row.text").cast("binary")).alias("fingerprint"))
     signed = stored(signed.distinct(), "fingerprints")
 
     distinct = stored(signed.select("fingerprint").distinct(), "distinct-fingerprints")
@@ -68,16 +68,15 @@ def _groups(rows: DataFrame, shingle_words: int, radius: int, bucket_size: int)
     return stored(lookup(members, members.groupBy("component").agg(first), "component"), "groups")
 
 
-def _shingle_hashes(words: Column, width: int) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice(words, start, width))))
-    return F.when(F.size(words) > 0, hashes).otherwise(F.array())
+def _fingerprints(texts: pa.Array, width: int) -> pa.Array:
+    return pa.array(np.fromiter((_majority(_shingle_hashes(text.as_py(), width)) for text in texts), np.int64))
 
 
-def _fingerprint_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        fingerprints = np.fromiter((_majority(hashes.values.to_numpy()) for hashes in batch["hashes"]), np.int64)
-        yield batch.drop_columns("hashes").append_column("fingerprint", pa.array(fingerprints))
+def _shingle_hashes(text: bytes, width: int) -> np.ndarray:
+    """On bytes, Python lower-cases and splits by ASCII alone."""
+    words = text.lower().split()
+    shingles = map(b" ".join, zip(*(words[start:] for start in range(min(width, len(words))))))
+    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), np.uint64)
 
 
 def _majority(hashes: np.ndarray) -> np.int64:
