@@ -31,10 +31,10 @@ def text_profile(text: Column | str) -> Column:
     Words end at ASCII white space and lines at line feeds; only lines with a word count. `n_dup_lines` are equal to
     an earlier line. `n_repeat_words` lie in a run of three words that the text holds twice or more.
     """
-    return F.arrow_udf(_profiles, ", ".join(f"{name} bigint" for name in COUNTS))(or_empty(text))
+    return F.arrow_udf(profiles_of, ", ".join(f"{name} bigint" for name in COUNTS))(or_empty(text))
 
 
-def _profiles(texts: pa.Array) -> pa.Array:
+def profiles_of(texts: pa.Array) -> pa.Array:
     counts = np.zeros((len(COUNTS), len(texts)), np.int64)
     for portion in portions(byte_lengths(texts), BYTES_AT_ONCE):
         some = texts[portion]
