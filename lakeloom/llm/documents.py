@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from lakeloom.session import materialize, temporary_settings
 
-SPACE = r"[\x20\x09-\x0D]"
-WORD = r"[^\x20\x09-\x0D]+"
+# To Spark, white space is the six ASCII characters U+0009 to U+000D and U+0020.
+SPACE = r"\s"
+WORD = r"\S+"
 
 KEY = ["doc", "variant"]
 SPANS = "array<struct<start: int, end: int>>"
