@@ -1,13 +1,15 @@
 """The few file-system calls that Spark's readers and writers do not cover. They work on any Hadoop file system."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from lakeloom.errors import TargetError
-from lakeloom.session import unique_name
+from lakeloom.session import scratch_folder, unique_name
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -38,6 +40,26 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder that was just written another, unused path."""
+    file_system, location = _resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], location):
+        raise TargetError(f"cannot move {source} to {target}")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder, which is removed again after the block."""
+    folder = scratch_folder(spark, purpose)
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def require_writable(spark: SparkSession, folder: str) -> None:
     """Raise `TargetError` unless a file can be created in `folder`. The trial file is removed again."""
     trial = f"{folder}/_trial-{unique_name()}"
