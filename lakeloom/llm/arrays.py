@@ -42,6 +42,11 @@ def joined_bytes(values: pa.Array) -> np.ndarray:
     return np.frombuffer(data or b"", np.uint8)[first:last]
 
 
+def eight_bytes_at(data: np.ndarray) -> np.ndarray:
+    """For each place, the next eight bytes as one little-endian number, with zeros past the end."""
+    return np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+
+
 def numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Split non-null texts at ASCII white space: each word's text, its number, and the distinct words by number."""
     pieces = pc.ascii_split_whitespace(texts)

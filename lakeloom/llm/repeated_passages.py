@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from lakeloom.llm.arrays import joined_bytes, scrambled
 from lakeloom.llm.documents import KEY, SPANS, keyed, merged_spans, or_empty, stored, total_length, with_results
-from lakeloom.llm.suffix_ranks import POSITION, Sampling, long_ties, sorted_by, tied_seeds, window_hashes
+from lakeloom.llm.suffix_ranks import POSITION, Sampling, long_ties, sorted_by, tied_seeds
 from lakeloom.operators.joins import lookup
 
+BYTE_CODES = scrambled(scrambled(np.arange(1, 257, dtype=np.uint64)))
+
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     """Remove each UTF-8 byte that is covered by a string of `min_bytes` bytes which also starts somewhere else.
@@ -111,10 +113,9 @@ def _compare_margins(sampling: Sampling, batches: Iterator[pa.RecordBatch]) -> I
     for batch in batches:
         ranks = batch["rank"].to_numpy()
         in_text = (shifts >= margin - batch["before"].to_numpy()) & (shifts <= batch["after"].to_numpy())
-        hashes = window_hashes(joined_bytes(batch["margins"]).reshape(len(ranks), -1), margin).T
-        hashes = hashes + scrambled(ranks.astype(np.uint64)) + shifts.astype(np.uint64)
-        hashes = np.where(in_text, hashes.view(np.int64), np.arange(len(ranks)))
-        repeated, first_of_kind = _equal_in_rows(np.ascontiguousarray(hashes), ranks)
+        hashes = _window_hashes(joined_bytes(batch["margins"]).reshape(len(ranks), -1), ranks)
+        hashes = np.where(in_text, hashes, np.arange(len(ranks)))
+        repeated, first_of_kind = _equal_in_rows(hashes, ranks)
 
         # All windows around a seed overlap, so the repeated ones form a single span.
         seeds = np.flatnonzero(repeated.any(axis=0))
@@ -125,6 +126,15 @@ def _compare_margins(sampling: Sampling, batches: Iterator[pa.RecordBatch]) -> I
         yield _spans_around(batch, seeds, shift - margin, shift + sampling.seed, pa.array(hashes[shift, seeds]))
 
 
+def _window_hashes(margins: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Each byte has a code for its value and place. A window's hash is its rank's code plus those of its bytes."""
+    margin = margins.shape[1] // 2
+    sums = np.zeros((2 * margin + 1, len(ranks)), np.uint64)
+    for place, values in enumerate(np.ascontiguousarray(margins.T)):
+        sums[place + 1] = sums[place] + scrambled(BYTE_CODES + place).take(values)
+    return (sums[margin:] - sums[: margin + 1] + scrambled(ranks.astype(np.uint64))).view(np.int64)
+
+
 def _equal_in_rows(hashes: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which entries equal another one of their row and rank, and one entry of each distinct value."""
     order = hashes.argsort(axis=1)

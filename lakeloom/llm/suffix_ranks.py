@@ -18,20 +18,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.frames import union_all
-from lakeloom.llm.arrays import byte_lengths, joined_bytes, offsets_of, scrambled
+from lakeloom.llm.arrays import MULTIPLIERS, byte_lengths, eight_bytes_at, joined_bytes, offsets_of, scrambled
 from lakeloom.llm.documents import KEY, stored
 from lakeloom.operators.joins import lookup
 
 POSITION = [*KEY, "start"]
-BYTE_CODES = scrambled(scrambled(np.arange(1, 257, dtype=np.uint64)))
-# Windows are hashed in chunks that fit the processor's cache; a place within a chunk fits the low bits of a hash.
+# Anchors are chosen in chunks that fit the processor's cache; a place within a chunk fits the low bits of a hash.
 CHUNK = 1 << 15
-PLACE_BITS = np.uint64((1 << 24) - 1)
+PLACE_BITS = np.uint64((1 << 32) - 1)
 
 
 @dataclass(frozen=True)
 class Sampling:
-    """How windows of `window` bytes are anchored: at the start of their least `seed` bytes by hash."""
+    """A window of `window` bytes is anchored at that of its strings of `seed` bytes whose start has the least hash."""
 
     window: int
 
@@ -69,11 +68,15 @@ def long_ties(seeds: DataFrame, sampling: Sampling) -> DataFrame:
 
 
 def _rank_pairs(tied: DataFrame, offset: int) -> DataFrame:
-    """Two ranked prefixes that touch, and the distance between them, determine every byte of their union."""
+    """Two ranked prefixes that touch, and the distance between them, determine every byte of their union.
+
+    A prefix that overlaps its own equal lies in periodic text, which has an anchor in every period. Doubling would
+    crawl there, so such text is left to the comparison of bytes.
+    """
     ahead = F.lead(F.struct("start", "end", "rank"), offset).over(Window.partitionBy(*KEY).orderBy("start"))
     return (
         tied.withColumn("ahead", ahead)
-        .where("ahead.start <= end")
+        .where("ahead.start <= end AND ahead.rank <> rank")
         .selectExpr(
             *POSITION, "ahead.end AS end", "rank AS head", "ahead.start - start AS distance", "ahead.rank AS tail"
         )
@@ -110,42 +113,35 @@ def _tied_runs(key: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterato
         yield ranked.filter(at_edge | (sizes[run] > 1))
 
 
-def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of every `width` consecutive bytes along the last axis."""
-    hashes = BYTE_CODES.take(data)
-    for step in _doubling_steps(width):
-        hashes = scrambled(hashes[..., :-step]) + hashes[..., step:]
-    return hashes
-
-
-def _doubling_steps(width: int) -> list[int]:
-    """The shifts that grow a window of one item to `width` items, each at most doubling it."""
-    return [min(1 << power, width - (1 << power)) for power in range((width - 1).bit_length())]
-
-
 def _anchor_rows(sampling: Sampling, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        offsets = offsets_of(byte_lengths(batch["bytes"]))
-        if found := list(_anchors(joined_bytes(batch["bytes"]), offsets, sampling)):
-            places, fingerprints = map(np.concatenate, zip(*found))
-            owners = np.searchsorted(offsets, places, side="right") - 1
-            starts = (places - offsets[owners]).astype(np.int32)
-            columns = [*batch.select(KEY).take(owners).columns, starts, fingerprints.view(np.int64)]
-            yield pa.record_batch(columns, names=[*POSITION, "fingerprint"])
-
-
-def _anchors(data: np.ndarray, offsets: np.ndarray, sampling: Sampling) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Chunk by chunk, the place and hash of the least seed of each window that lies within one text."""
-    windows, previous = len(data) - sampling.window + 1, -1
-    for low in range(0, windows, CHUNK):
-        high = min(low + CHUNK, windows)
-        hashes = window_hashes(data[low : high + sampling.window - 1], sampling.seed)
-        least = hashes & ~PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
-        for step in _doubling_steps(sampling.margin + 1):
-            least = np.minimum(least[:-step], least[step:])
-        text_ends = np.repeat(offsets[1:], np.diff(offsets.clip(low, high)))
-        chosen = (least & PLACE_BITS).view(np.int64)[np.arange(low, high) + sampling.window <= text_ends]
-        chosen = chosen[np.diff(chosen, prepend=previous - low) > 0]
-        if len(chosen):
-            previous = low + chosen[-1]
-            yield low + chosen, hashes[chosen]
+        data, offsets = joined_bytes(batch["bytes"]), offsets_of(byte_lengths(batch["bytes"]))
+        chunks = [_anchors(data, low, sampling) for low in range(0, len(data) - sampling.window + 1, CHUNK)]
+        if not chunks:
+            continue
+        places, fingerprints, first, last = map(np.concatenate, zip(*chunks))
+        owners = np.searchsorted(offsets, places, side="right") - 1
+        # The texts were read as one. An anchor counts, and only once, if one of its windows lies within its text.
+        kept = np.flatnonzero(first.clip(min=offsets[owners]) <= last.clip(max=offsets[owners + 1] - sampling.window))
+        kept = kept[np.diff(places[kept], prepend=-1) > 0]
+        starts = (places - offsets[owners]).astype(np.int32)
+        columns = [*batch.select(KEY).take(owners[kept]).columns, starts[kept], fingerprints[kept]]
+        yield pa.record_batch(columns, names=[*POSITION, "fingerprint"])
+
+
+def _anchors(data: np.ndarray, low: int, sampling: Sampling) -> tuple[np.ndarray, ...]:
+    """For a chunk of windows from `low` on: each anchor, the hash of its seed, and its first and last window."""
+    width = min(sampling.seed, 8)
+    words = eight_bytes_at(data[low : low + CHUNK + sampling.window - 1]) & np.uint64(256**width - 1)
+    n_seeds = len(words) - sampling.seed + 1
+    least = words[:n_seeds] * MULTIPLIERS[0] & ~PLACE_BITS | np.arange(n_seeds, dtype=np.uint64)
+    covered = 1
+    while step := min(covered, sampling.margin + 1 - covered):
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    last = np.append(np.flatnonzero(least[:-1] != least[1:]), len(least) - 1)
+    places = (least[last] & PLACE_BITS).astype(np.int64)
+
+    fingerprints = np.zeros(len(places), np.uint64)
+    for part in (*range(0, sampling.seed - width, width), sampling.seed - width):
+        fingerprints = scrambled(fingerprints + words[places + part])
+    return low + places, fingerprints.view(np.int64), low + np.append(0, last[:-1] + 1), low + last
