@@ -5,7 +5,7 @@ et al., "Better external memory suffix array construction" (2008). A row per byt
 times the size of the corpus, so only suffixes at anchors are ranked. Anchors are chosen by winnowing (Schleimer et
 al., 2003): every window holds one, and equal windows hold it at the same place.
 
-A rank is the place of a suffix's first equal in the sorted order. Only suffixes that have an equal are kept.
+A rank is the place of a suffix's first equal in the sorted order. Suffixes that are seen to have no equal are dropped.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,13 +14,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.frames import union_all
 from lakeloom.llm.arrays import MULTIPLIERS, byte_lengths, eight_bytes_at, joined_bytes, offsets_of, scrambled
 from lakeloom.llm.documents import KEY, stored
-from lakeloom.operators.joins import lookup
 
 POSITION = [*KEY, "start"]
 # Anchors are chosen in chunks that fit the processor's cache; a place within a chunk fits the low bits of a hash.
@@ -46,9 +46,9 @@ class Sampling:
 
 
 def tied_seeds(texts: DataFrame, sampling: Sampling) -> DataFrame:
-    """`POSITION` and `rank` of the anchors whose seed also stands at another anchor. `texts` has `KEY` and `bytes`."""
+    """`POSITION` and `rank` of the anchors whose seed may also stand at another one. `texts` has `KEY` and `bytes`."""
     schema = "doc bigint, variant int, start int, fingerprint bigint"
-    return rerank(texts.mapInArrow(partial(_anchor_rows, sampling), schema), ["fingerprint"])
+    return rerank(texts.mapInArrow(partial(_anchor_rows, sampling), schema), ["fingerprint"]).drop("tied")
 
 
 def long_ties(seeds: DataFrame, sampling: Sampling) -> DataFrame:
@@ -61,7 +61,7 @@ def long_ties(seeds: DataFrame, sampling: Sampling) -> DataFrame:
     is_long = F.col("end") - F.col("start") >= sampling.window
     finished, offset = [tied.limit(0)], 1
     while not tied.isEmpty():
-        ranked = rerank(_rank_pairs(tied, offset), ["head", "distance", "tail"])
+        ranked = rerank(_rank_pairs(tied, offset), ["head", "distance", "tail"]).where("tied").drop("tied")
         finished.append(ranked.where(is_long))
         tied, offset = ranked.where(~is_long), 2 * offset
     return union_all(finished).drop("rank")
@@ -89,28 +89,26 @@ def sorted_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def rerank(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Replace the columns `key` by `rank`, and discard the rows whose key is unique.
+    """Replace the columns `key` by `rank`, and discard the rows whose key is seen to be unique.
 
-    Runs of equal keys are ranked where they lie. Only a run at the edge of a batch can go on in another one, and
-    those are put together by an aggregate.
+    Runs of equal keys are ranked where they lie. A run at the edge of a batch may go on in other tasks, so it gets a
+    negative rank made from its key, on which they all agree unasked. It is kept even if it is not seen to be `tied`.
     """
-    ordered = sorted_by(rows, key).withColumns({"rank": F.monotonically_increasing_id(), "at_edge": F.lit(False)})
-    runs = stored(ordered.mapInArrow(partial(_tied_runs, key), ordered.schema), "suffix-ranks")
-    pieces = runs.where("at_edge")
-    wholes = pieces.groupBy(*key).agg(F.min("rank").alias("rank"), F.count("*").alias("size")).where("size > 1")
-    rejoined = stored(lookup(pieces.drop("rank"), wholes.drop("size"), key), "edge-ranks")
-    return runs.where("NOT at_edge").unionByName(rejoined).drop(*key, "at_edge")
+    ordered = sorted_by(rows, key).withColumns({"rank": F.monotonically_increasing_id(), "tied": F.lit(False)})
+    return stored(ordered.mapInArrow(partial(_ranked_runs, key), ordered.drop(*key).schema), "suffix-ranks")
 
 
-def _tied_runs(key: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ranked_runs(key: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        changes = np.any([np.diff(batch[column].to_numpy()) != 0 for column in key], axis=0)
-        run = offsets_of(changes)
+        keys = np.array([batch[column].to_numpy() for column in key], np.int64)
+        run = offsets_of(np.diff(keys).any(axis=0))
         sizes = np.bincount(run)
-        at_edge = (run == 0) | (run == run[-1])
-        ranks = batch["rank"].to_numpy()[offsets_of(sizes)[run]]
-        ranked = pa.record_batch([*batch.columns[:-2], ranks, at_edge], names=batch.schema.names)
-        yield ranked.filter(at_edge | (sizes[run] > 1))
+        ranks = batch["rank"].to_numpy()[offsets_of(sizes)[:-1]]
+        for edge in (0, -1):
+            ranks[edge] = ~(xxhash.xxh3_64_intdigest(keys[:, edge].tobytes()) >> 1)
+        ranks, tied = ranks[run], sizes[run] > 1
+        others = batch.drop_columns(key)
+        yield pa.record_batch([*others.columns[:-2], ranks, tied], names=others.schema.names).filter(tied | (ranks < 0))
 
 
 def _anchor_rows(sampling: Sampling, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
