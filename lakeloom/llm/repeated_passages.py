@@ -96,13 +96,13 @@ def _repeated_windows(seeds: DataFrame, sampling: Sampling) -> DataFrame:
     """`POSITION` and `end` of the windows that two seeds of one rank have in common.
 
     Seeds are compared within the batches of their sorted order. A rank at the edge of a batch may go on in others,
-    so each batch also names a witness for each of its distinct windows, and witnesses are then counted.
+    so each batch also names a witness for each of its distinct windows. However frequent a window is, it then has
+    no more witnesses to be counted than there are batches.
     """
     schema = "doc bigint, variant int, rank bigint, start int, end int, witness bigint"
     found = stored(sorted_by(seeds, ["rank"]).mapInArrow(partial(_compare_margins, sampling), schema), "fringes")
-    witnesses = found.where("witness IS NOT NULL")
-    agreed = witnesses.groupBy("rank", "witness").count().where("count > 1")
-    across_batches = lookup(witnesses, agreed, ["rank", "witness"], "left_semi")
+    agreeing = F.count("*").over(Window.partitionBy("witness", "rank"))
+    across_batches = found.where("witness IS NOT NULL").withColumn("n", agreeing).where("n > 1").drop("n")
     return found.where("witness IS NULL").unionByName(across_batches).select(*POSITION, "end")
 
 
