@@ -8,7 +8,6 @@ further from its nearest centroid than that language's own texts do is rejected.
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -56,12 +55,13 @@ def fit_language_centroids(
     language, chosen by their hashes.
     """
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
-    sizes = labelled.groupBy("lang").count().take(MAX_CENTROIDS + 1)
+    figures = F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts")
+    sizes = labelled.groupBy("lang").agg(*figures).take(MAX_CENTROIDS + 1)
     if len(sizes) * centroids_per_language > MAX_CENTROIDS:
         raise ValueError(f"these languages need more than {MAX_CENTROIDS} centroids")
-    idf = np.log((1 + sum(size for _, size in sizes)) / (1 + _document_frequencies(labelled))).astype(np.float32) + 1
+    idf = np.log((1 + sum(size.rows for size in sizes)) / (1 + _document_frequencies(labelled))).astype(np.float32) + 1
 
-    rates = [(language, samples_per_language / size) for language, size in sizes]
+    rates = [(size.lang, samples_per_language / size.texts) for size in sizes]
     sample = (
         labelled.join(F.broadcast(small_table(docs.sparkSession, rates, "lang string, rate double")), "lang")
         .withColumn("draw", uniform_draw("text"))
@@ -168,7 +168,7 @@ def _spherical_k_means(vectors: list[Vector], clusters: int) -> tuple[np.ndarray
             sums[cluster, buckets] += weights
         sums = sums[np.unique(assignment)]
         centroids = (sums.T / np.linalg.norm(sums, axis=1)).copy()
-        cosines = np.array(list(map(partial(_cosines, centroids=centroids), vectors)))
+        cosines = np.array([_cosines(vector, centroids) for vector in vectors])
         nearest = cosines.max(axis=1)
         if nearest.mean() < fit + 1e-4:
             return centroids, nearest

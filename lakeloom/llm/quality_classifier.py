@@ -60,10 +60,11 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame, sample_size: int = 20
     The weights are fitted on at most `sample_size` rows of each kind, chosen by hash; the prior is estimated from all
     rows. Null, repeated and unknown ids in `trusted` do no harm. Without any positive, all texts with words score 0.5.
     """
-    profiles = docs.select("doc_id", uniform_draw("doc_id", "text").alias("draw"), text_profile("text").alias("profile"))
+    draw = uniform_draw("doc_id", "text").alias("draw")
+    profiles = docs.select("doc_id", draw, text_profile("text").alias("profile"))
     marks = distinct_keys(trusted, "doc_id").withColumn("trusted", F.lit(True))
     corpus = stored(lookup(profiles, marks, "doc_id", "left"), "profiles")
-    n_trusted, n_all = corpus.agg(F.count("trusted"), F.count("*")).first()
+    n_trusted, n_all = corpus.agg(*map(F.approx_count_distinct, (F.expr("IF(trusted, draw, NULL)"), "draw"))).first()
     if not n_trusted:
         return QualityModel()
 
@@ -86,7 +87,7 @@ def _features(profile: Column) -> list[Column]:
 
 
 def _sample(rows: DataFrame, count: int, size: int) -> np.ndarray:
-    """The features of the `size` rows with the least draws. The filter keeps each task from sending that many."""
+    """The features of the `size` rows with the least of `count` draws. The filter keeps tasks from sending more."""
     drawn = rows.where(F.col("draw") < (2 * size + 50) / count).orderBy("draw").limit(size)
     features = drawn.select(F.array(_features(F.col("profile")))).toArrow().column(0).combine_chunks()
     return features.flatten().to_numpy().reshape(len(features), -1)
