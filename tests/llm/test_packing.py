@@ -1,12 +1,15 @@
 """Optimal buckets, and batches that hold every token once."""
 
+import os
 from collections import Counter, defaultdict
 from itertools import combinations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from lakeloom.llm.packing import optimal_bounds, pack_into_batches
+from lakeloom.llm.subwords import subword_tokens
 from tests.compare import bag
 from tests.llm import plain
 from tests.llm.corpora import prose, table, with_odd_rows
@@ -47,3 +50,11 @@ def test_batches_are_full_and_give_every_text_back(spark):
     for (batch, length), taken in slots.items():
         assert sorted(taken) == list(range(len(taken)))
         assert len(taken) == 128 // length if (batch + 1, length) in slots else len(taken) <= 128 // length
+
+
+def test_subword_tokens_are_those_of_the_tokenizer_and_join_up_to_the_text(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = table(spark, enumerate([prose(0, 200), *ODD_TEXTS[1:]]))
+    tokenizer = Tokenizer.from_file(vocabulary)
+    for text, tokens in texts.select("text", subword_tokens(vocabulary)(texts.text)).collect():
+        assert ("".join(tokens), len(tokens)) == (text, len(tokenizer.encode(text, add_special_tokens=False)))
