@@ -17,7 +17,8 @@ def pack(entries: np.ndarray, addresses: np.ndarray, sender: int = 0) -> pa.Tabl
     offsets = np.append(firsts, len(entries)) * entries.itemsize
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries.take(order).view(np.uint8))]
     contents = pa.Array.from_buffers(pa.large_binary(), len(firsts), buffers).cast(pa.binary())
-    return pa.table({"address": addresses[firsts], "sender": np.full(len(firsts), sender, np.int32), "entries": contents})
+    senders = np.full(len(firsts), sender, np.int32)
+    return pa.table({"address": addresses[firsts], "sender": senders, "entries": contents})
 
 
 def unpack(parcels: pa.Table, entry_type: np.dtype) -> np.ndarray:

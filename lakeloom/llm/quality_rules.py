@@ -79,8 +79,8 @@ def _boilerplate(rows: DataFrame, limits: QualityLimits) -> DataFrame:
 
     Only hashes are shuffled, and counts are keyed by host and line together, so a large host spreads out.
     """
-    hashed = rows.select(*KEY, F.xxhash64("row.host").alias("host"), F.xxhash64("row.text").alias("content"), "row.text")
-    split = hashed.select(*KEY, "host", "content", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
+    hashed = rows.withColumns({"host": F.xxhash64("row.host"), "content": F.xxhash64("row.text")})
+    split = hashed.select(*KEY, "host", "content", F.posexplode(F.split("row.text", "\n")).alias("number", "raw"))
     lines = split.where(~F.col("raw").rlike(rf"\A{SPACE}*\z")).withColumns(
         {"line": F.xxhash64(normalised_line(F.col("raw"))), "chars": F.length("raw")}
     )

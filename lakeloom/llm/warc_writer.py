@@ -12,6 +12,7 @@ from lakeloom.operators.joins import lookup
 CRLF = "\r\n"
 RECORD_END = CRLF + CRLF
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+PAYLOAD_TYPE = "text/html; charset=utf-8"
 NO_URL = "about:blank"
 PAGE_ID_FIELD = "page-id"
 
@@ -40,7 +41,8 @@ def write_archives(
     rows = digested.withColumn("record_id", _record_id("response"))
 
     holder = F.max(F.struct("page_id", "record_id", "url")).alias("holder")
-    payloads = rows.where(F.octet_length("html") >= revisit_bytes).groupBy("digest").agg(holder, F.expr("count(*) AS n"))
+    large = rows.where(F.octet_length("html") >= revisit_bytes)
+    payloads = large.groupBy("digest").agg(holder, F.count("*").alias("n"))
     shared = stored(payloads.where("n > 1").drop("n"), "shared-payloads")
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -62,7 +64,7 @@ def _capture(date: str) -> Column:
 
     host, target = (F.regexp_extract("url", "://([^/?#]*)/?([^#]*)", group) for group in (1, 2))
     asked = _head(_joined("GET /", target, " HTTP/1.1"), {"Host": host})
-    head = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.octet_length(html)})
+    head = _head("HTTP/1.1 200 OK", {"Content-Type": PAYLOAD_TYPE, "Content-Length": F.octet_length(html)})
     fields = or_empty(_joined(f"{PAGE_ID_FIELD}: ", F.col("page_id"), CRLF))
 
     request = _record("request", concurrent | {"Content-Type": "application/http;msgtype=request"}, asked)

@@ -22,7 +22,7 @@ def test_the_definition_is_a_distribution_after_every_history():
         assert sum(model.probability((*history, token)) for token in tokens) == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("order", "min_count", "sizing"), [(1, 2, Sizing()), (4, 1, Sizing()), (3, 2, Sizing(4000, 2))])
+@pytest.mark.parametrize("order, min_count, sizing", [(1, 2, Sizing()), (4, 1, Sizing()), (3, 2, Sizing(4000, 2))])
 def test_scores_depend_on_neither_blocks_nor_waves(spark, order, min_count, sizing):
     training = with_odd_rows(TEXTS)
     rows = [*training, (100, "wholly unseen a b"), (101, prose("very long", 20_000, ("a", "b", "c")))]

@@ -23,7 +23,7 @@ def test_counts_of_any_text(texts):
 
 def test_lines_are_boilerplate_only_on_the_host_that_repeats_them(spark):
     bodies, notice = [prose(seed, 60) for seed in range(9)], prose("notice", 70)
-    footers = [f"Page {number * 7} of  OUR site" if number % 2 else f" page {number} of our site\r" for number in range(4)]
+    footers = [f"Page {n * 7} of  OUR site" if n % 2 else f" page {n} of our site\r" for n in range(4)]
     cases = [(f"{bodies[n]}\n\n{footers[n]}\n{notice}", "shop", f"{bodies[n]}\n", True) for n in range(4)]
     cases += [(f"{notice}\nhardly anything", "shop", "hardly anything", False), (notice, "shop", "", False)]
     cases += [(notice, "blog", notice, True), (f"{bodies[4]}\n{notice}", None, f"{bodies[4]}\n{notice}", True)]

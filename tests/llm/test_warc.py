@@ -53,7 +53,8 @@ def test_records_find_their_capture_across_archives_and_in_either_direction(spar
     digest = hashlib.sha1(b"body")
     declared = f"WARC-Payload-Digest: sha1:{base64.b32encode(digest.digest()).decode()}"
     names = ("WARC-Concurrent-To: <asked>", "WARC-Concurrent-To:", " <noted>", "Content-Type: application/http")
-    first = [record("warcinfo", "info"), record("response", "main", declared, *names, block=b"HTTP/1.1 200 OK\r\n\r\nbody")]
+    answer = record("response", "main", declared, *names, block=b"HTTP/1.1 200 OK\r\n\r\nbody")
+    first = [record("warcinfo", "info"), answer]
     second = [record("request", "asked"), record("request", "asked"), record("metadata", "noted")]
     second += [record("metadata", "afar", "WARC-Concurrent-To: <asked>"), record("resource", "alone")]
     second += [record(kind, kind, "WARC-Concurrent-To: <lost>") for kind in ("request", "metadata")]
