@@ -16,7 +16,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packed sequences of the `documents` table. Each stage is written to the shared folder and read by the next."""
+    """The packed sequences of the `documents` table. Each stage is written to the shared folder for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
