@@ -4,53 +4,51 @@ Two people are linked with a weight of one per meeting they share. Communities a
 of that graph, after Blondel et al., "Fast unfolding of communities in large networks" (2008): nodes move to the
 community that suits them best, and then each community becomes one node of a smaller graph.
 
-A meeting of n people stands for n squared links. Only small meetings are written out as links. A larger one stays
-a list of attendees, and its exact share of every tie is worked out from head counts.
+A meeting of n people stands for n squared links, so no link is ever written out. Whatever its size, a meeting is a
+list of who is there with how many heads, and every weight is worked out exactly from these head counts.
 """
 
-from __future__ import annotations
-
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.frames import concurrently, union_all
+from lakeloom.frames import union_all
 from lakeloom.operators.joins import lookup
 from lakeloom.session import materialize
 
-SMALL_MEETING = 8
-
-# Nodes are at rest when at most this share of them would move, and all moves together promise at most this modularity.
-RESTLESS_SHARE = 0.3
-NEGLIGIBLE_GAIN = 0.05
-MAX_STEPS = 20
-MAX_LEVELS = 10
-
 
 @dataclass(frozen=True)
-class _Level:
-    """`nodes`: node, degree. `links`: node, other, weight, in both directions. `crowds`: meeting, node, heads."""
+class _Partition:
+    """`placed`: node, degree, community, volume. `presence`: meeting, option (a community), volume, present.
+
+    `modularity` leaves out a term that is the same for all partitions of one level.
+    """
 
-    nodes: DataFrame
-    links: DataFrame
-    crowds: DataFrame | None
+    placed: DataFrame
+    presence: DataFrame
+    modularity: float
 
 
-def find_communities(people: DataFrame, attendance: DataFrame, small_meeting: int = SMALL_MEETING) -> DataFrame:
+def find_communities(people: DataFrame, attendance: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Per `node` in `people`, its `link_weight` and its `community`, named by the smallest node in it.
 
-    `attendance` has the distinct pairs of `meeting` and `node`. The same input always gives the same communities.
+    `attendance` has the distinct pairs of `meeting` and `node`. The search ends when neither moving nor merging
+    raises the modularity by more than `tolerance`. The same input always gives the same communities.
     """
-    level = _first_level(attendance, small_meeting)
-    total_weight = level.nodes.agg(F.sum("degree")).first()[0]
-    members = level.nodes.selectExpr("node AS person", "degree AS link_weight", "node")
-    for _ in range(MAX_LEVELS if total_weight else 0):
-        placed, steps = _settle(level, total_weight)
-        members = _renamed(members, placed, "node")
-        if steps == 1:
+    crowds = _shared_meetings(attendance.withColumn("heads", F.lit(1)))
+    nodes = materialize(crowds.groupBy("node").agg(F.expr("sum(size - 1) AS degree")), "degrees")
+    total_weight = nodes.agg(F.sum("degree")).first()[0]
+    members = nodes.selectExpr("node AS person", "degree AS link_weight", "node")
+    while total_weight:
+        apart = _partition(crowds, nodes.withColumn("community", F.col("node")), total_weight)
+        settled = _settle(crowds, apart, total_weight, tolerance)
+        members = _merged(members, settled)
+        if settled.modularity - apart.modularity <= tolerance:
             break
-        level = _merge(level, placed)
+        nodes = settled.placed.selectExpr("community AS node", "volume AS degree").distinct()
+        crowds = _shared_meetings(settled.presence.selectExpr("meeting", "option AS node", "present AS heads"))
     names = members.groupBy("node").agg(F.min("person").alias("community"))
     linked = lookup(members, names, "node").selectExpr("person AS node", "link_weight", "community")
     return people.join(linked, "node", "left").selectExpr(
@@ -58,90 +56,81 @@ def find_communities(people: DataFrame, attendance: DataFrame, small_meeting: in
     )
 
 
-def _first_level(attendance: DataFrame, small_meeting: int) -> _Level:
-    sizes = attendance.groupBy("meeting").agg(F.count("*").alias("size")).where("size > 1")
-    shared = materialize(lookup(attendance, sizes, "meeting"), "attendance")
-    links = (
-        shared.where(F.col("size") <= small_meeting)
-        .groupBy("meeting")
-        .agg(F.collect_list("node").alias("nodes"))
-        .select(F.explode("nodes").alias("node"), "nodes")
-        .selectExpr("node", "explode(array_remove(nodes, node)) AS other", "1 AS weight")
-    )
-    crowds = shared.where(F.col("size") > small_meeting).selectExpr("meeting", "node", "1 AS heads")
-    return _summed(shared.selectExpr("node", "size - 1 AS degree"), links, None if crowds.isEmpty() else crowds)
-
-
-def _merge(level: _Level, placed: DataFrame) -> _Level:
-    links = _renamed(_renamed(level.links, placed, "node"), placed, "other").where("node <> other")
-    crowds = None if level.crowds is None else _renamed(level.crowds, placed, "node")
-    return _summed(placed.selectExpr("community AS node", "degree"), links, crowds)
-
+def _shared_meetings(crowds: DataFrame) -> DataFrame:
+    """The rows of the meetings that link several nodes, with that number as `size`."""
+    sizes = crowds.groupBy("meeting").agg(F.count("*").alias("size")).where("size > 1")
+    return materialize(lookup(crowds, sizes, "meeting"), "crowds")
 
-def _summed(nodes: DataFrame, links: DataFrame, crowds: DataFrame | None) -> _Level:
-    """Store a level, adding up the last column of each part over its other columns."""
 
-    def add_up(rows: DataFrame | None) -> DataFrame | None:
-        if rows is None:
-            return None
-        *key, amount = rows.columns
-        return materialize(rows.groupBy(*key).agg(F.sum(amount).alias(amount)), "community-level")
+def _merged(members: DataFrame, partition: _Partition) -> DataFrame:
+    moved = lookup(members, partition.placed.select("node", "community"), "node")
+    return moved.selectExpr("person", "link_weight", "community AS node")
 
-    return _Level(*concurrently(nodes.sparkSession, add_up, (nodes, links, crowds)))
 
+def _partition(crowds: DataFrame, placed: DataFrame, total_weight: int) -> _Partition:
+    placed = materialize(placed, "moves")
+    volumes = placed.groupBy("community").agg(F.sum("degree").alias("volume"))
+    placed = materialize(lookup(placed, volumes, "community"), "communities")
+    by_meeting = lookup(crowds, placed, "node").groupBy("meeting", F.col("community").alias("option"), "volume")
+    presence = materialize(by_meeting.agg(F.sum("heads").alias("present")), "presence")
+    # Whole numbers keep the sum, and with it every decision, independent of the order of the rows.
+    found = presence.selectExpr(f"CAST(present AS decimal(19,0)) * present * {total_weight} AS term")
+    by_chance = placed.selectExpr("-CAST(degree AS decimal(19,0)) * volume AS term")
+    surplus = union_all([found, by_chance]).agg(F.sum("term")).first()[0]
+    return _Partition(placed, presence, int(surplus) / total_weight**2)
 
-def _renamed(rows: DataFrame, placed: DataFrame, column: str) -> DataFrame:
-    """Replace the nodes in `column` by their communities."""
-    communities = placed.selectExpr(f"node AS {column}", "community")
-    return lookup(rows, communities, column).withColumn(column, F.col("community")).drop("community")
 
+def _settle(crowds: DataFrame, partition: _Partition, total_weight: int, tolerance: float) -> _Partition:
+    """Move nodes for as long as that raises the modularity. A step that lowers it is undone.
 
-def _settle(level: _Level, total_weight: int) -> tuple[DataFrame, int]:
-    """Move nodes until they are at rest. Returns `node`, `degree` and `community`, and the steps that it took.
-
-    All nodes move at once, so neighbours could swap places for ever. A move into a larger community is therefore
-    always allowed, but one into a smaller only to half of the nodes in turn.
+    All nodes move at once, so neighbours could swap places for ever. At first only moves into a larger community are
+    therefore allowed. After that, two random halves of the nodes take turns, until both have had one in vain.
     """
-    placed = level.nodes.selectExpr("node", "degree", "node AS community")
-    at_rest = f"""avg(int(best.option <> community)) <= {RESTLESS_SHARE}
-        AND 2 * sum(CAST(best.gain - own.gain AS decimal(28,6))) <= {NEGLIGIBLE_GAIN} * {total_weight} AS at_rest"""
-    for step in range(1, MAX_STEPS + 1):
-        upwards = "(best.volume, best.option) > (own.volume, own.option)"
-        its_turn = f"pmod(xxhash64('{step // 2}', node), 2) = {step % 2}" if step > 1 else "false"
-        state = Observation()
-        moved = _best_communities(level, placed, total_weight).observe(state, F.expr(at_rest))
-        placed = materialize(
-            moved.selectExpr("node", "degree", f"IF({upwards} OR {its_turn}, best.option, community) AS community"),
-            "communities",
+    in_vain = 0
+    for step in count(1):
+        may_move = f"pmod(xxhash64('{step // 2}', node), 2) = {step % 2}" if step > 1 else "false"
+        if not in_vain:
+            may_move += " OR (best.volume, xxhash64(best.option)) > (volume, xxhash64(community))"
+        moves = _gains(crowds, partition, total_weight).selectExpr(
+            "node", "degree", f"IF(gain > 0 AND ({may_move}), best.option, community) AS community"
         )
-        if state.get["at_rest"]:
-            break
-    return placed, step
-
-
-def _best_communities(level: _Level, placed: DataFrame, total_weight: int) -> DataFrame:
-    """Per placed node, the `gain` in modularity and the `volume` of its `own` and its `best` option."""
-    neighbours = _renamed(level.links, placed, "other").selectExpr("node", "other AS option", "weight")
-    ties = union_all([neighbours, placed.selectExpr("node", "community AS option", "0 AS weight")])
-    if level.crowds is not None:
-        ties = union_all([ties, _crowd_ties(level.crowds, placed, ties.select("node", "option"))])
-    volumes = placed.groupBy("community").sum("degree").toDF("option", "volume")
-    options = lookup(ties.groupBy("node", "option").agg(F.expr("sum(weight) AS weight")), volumes, "option")
-    gain = f"weight - degree / {total_weight} * (volume - IF(option = community, degree, 0))"
-    choice = f"struct({gain} AS gain, option = community AS stays, option, volume)"
-    return (
-        lookup(options, placed, "node")
-        .groupBy("node", "degree", "community")
-        .agg(F.expr(f"max({choice}) AS best"), F.expr(f"max(IF(option = community, {choice}, NULL)) AS own"))
+        trial = _partition(crowds, moves, total_weight)
+        in_vain = 0 if trial.modularity - partition.modularity > tolerance else in_vain + 1
+        if trial.modularity > partition.modularity:
+            partition = trial
+        if in_vain == 2:
+            return partition
+
+
+def _gains(crowds: DataFrame, partition: _Partition, total_weight: int) -> DataFrame:
+    """Each placed node with its `best` other community, and the exact `gain` in weight from moving there."""
+    choices = materialize(_best_offers(crowds, partition, total_weight), "choices")
+    both = lookup(crowds, choices, "node").selectExpr(
+        "meeting", "node", "heads", "stack(2, 1, best.option, -1, community) AS (sign, option)"
     )
-
-
-def _crowd_ties(crowds: DataFrame, placed: DataFrame, options: DataFrame) -> DataFrame:
-    """The weight that large meetings add between a node and its options, or the largest community it meets there."""
-    attendees = lookup(crowds, placed.select("node", "community"), "node")
-    presence = attendees.groupBy("meeting", F.col("community").alias("option")).agg(F.sum("heads").alias("present"))
-    largest = presence.groupBy("meeting").agg(F.expr("max(struct(present, option)).option AS option"))
-    all_options = options.unionByName(lookup(crowds, largest, "meeting").select("node", "option")).distinct()
-    return lookup(lookup(attendees, all_options, "node"), presence, ["meeting", "option"]).selectExpr(
-        "node", "option", "heads * (present - IF(option = community, heads, 0)) AS weight"
+    tie = F.expr("sum(sign * heads * (present - IF(sign < 0, heads, 0))) AS tie")
+    ties = lookup(both, partition.presence, ["meeting", "option"]).groupBy("node").agg(tie)
+    gain = F.expr(f"tie - degree / {total_weight} * (best.volume - volume + degree)")
+    return choices.join(ties, "node", "left").withColumn("gain", gain)
+
+
+def _best_offers(crowds: DataFrame, partition: _Partition, total_weight: int) -> DataFrame:
+    """Each meeting offers a node the best attended community besides its own. `best` promises most over all offers."""
+    attended = Window.partitionBy("meeting").orderBy(F.desc("present"), F.desc("volume"), F.xxhash64("option").desc())
+    offer = F.struct("option", "volume", "present")
+    leaders = (
+        partition.presence.withColumn("place", F.row_number().over(attended))
+        .where("place <= 2")
+        .groupBy("meeting")
+        .agg(F.min_by(offer, "place").alias("first"), F.max_by(offer, "place").alias("second"))
+    )
+    best = (
+        lookup(lookup(crowds, partition.placed, "node"), leaders, "meeting")
+        .withColumn("offer", F.expr("IF(first.option = community, second, first)"))
+        .where("offer.option <> community")
+        .groupBy("node", "degree", "offer.option", "offer.volume")
+        .agg(F.expr("sum(heads * offer.present) AS weight"))
+        .groupBy("node")
+        .agg(F.expr(f"max(struct(weight - degree / {total_weight} * volume AS promise, option, volume)) AS best"))
     )
+    return partition.placed.join(best, "node", "left")

@@ -91,3 +91,10 @@ def test_large_meetings_count_in_full_and_row_order_changes_nothing(spark):
     link_weights = Counter(person for person, _ in brute_force.shared_meetings(attendance).elements())
     assert {row.node: row.link_weight for row in found} == {person: link_weights[person] for person in range(44)}
     assert rows_of(again) == bag(found)
+
+
+def test_a_meeting_of_tens_of_thousands_makes_no_pairs(spark):
+    # Written out, this meeting would be 2.5 billion links.
+    people = spark.range(50_000).toDF("node")
+    found = find_communities(people, people.selectExpr("0L AS meeting", "node"))
+    assert rows_of(found, "link_weight", "community") == {(49_999, 0): 50_000}
