@@ -99,53 +99,59 @@ def quantiles(measures: Mapping[Entity, Sequence[str]], tables: Tables, percents
 
 
 class KeyFilter:
-    """A Bloom filter of integer keys, kept as a table of 64-bit words so that it can outgrow any one machine.
+    """A Bloom filter of integer keys, kept as a table of blocks so that it can outgrow any one machine.
 
-    Each key sets a few bits in one word. A key whose bits are not all set is certainly unknown; about one unknown
-    key in 700 passes as known.
+    Each key sets a few bits in one 64-bit word. A key whose bits are not all set is certainly unknown; about one
+    unknown key in 170 passes as known.
     """
 
-    KEYS_PER_WORD = 3
-    BITS_PER_KEY = 7
-    # 32 MB of words and their numbers.
-    BROADCAST_WORDS = 2_000_000
+    BITS_PER_KEY = 14
+    BITS_SET = 6
+    BLOCK_WORDS = 64
+    # 64 MB, which is enough for 38 million keys.
+    BROADCAST_BLOCKS = 125_000
 
-    def __init__(self, words: DataFrame, size: int):
-        self.words = words
+    def __init__(self, blocks: DataFrame, size: int):
+        self.blocks = blocks
         self.size = size
 
     @classmethod
     def build(cls, rows: DataFrame, key: str) -> KeyFilter:
-        size = rows.count() // cls.KEYS_PER_WORD + 1
+        distinct = rows.agg(F.approx_count_distinct(key, 0.02)).first()[0]
+        size = distinct * cls.BITS_PER_KEY // (64 * cls.BLOCK_WORDS) + 1
         marks = rows.where(F.isnotnull(key)).withColumns(cls._position(key, size))
-        return cls(marks.groupBy("word").agg(F.bit_or("mask").alias("bits")), size)
+        words = marks.groupBy("block", "slot").agg(F.bit_or("mask").alias("bits"))
+        filled = words.groupBy("block").agg(F.expr("map_from_entries(collect_list(struct(slot, bits))) AS filled"))
+        in_order = f"transform(sequence(0, {cls.BLOCK_WORDS - 1}), slot -> coalesce(filled[slot], 0)) AS words"
+        return cls(filled.selectExpr("block", in_order), size)
 
     def save(self, folder: str) -> None:
-        self.words.withColumn("size", F.lit(self.size).cast("bigint")).write.parquet(folder)
+        self.blocks.withColumn("size", F.lit(self.size).cast("bigint")).write.parquet(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> KeyFilter:
-        stored = spark.read.schema("word bigint, bits bigint, size bigint").parquet(folder)
-        any_word = stored.first()
-        return cls(stored.drop("size"), any_word["size"] if any_word else 1)
+        stored = spark.read.schema("block bigint, words array<bigint>, size bigint").parquet(folder)
+        any_block = stored.select("size").first()
+        return cls(stored.drop("size"), any_block["size"] if any_block else 1)
 
     def unknown_keys(self, rows: DataFrame, key: str, *figures: Column) -> DataFrame:
         """The aggregate `figures` of the rows per non-null `key` that is certainly not in the filter.
 
-        A filter that is small enough is broadcast, and only the rows it catches are shuffled. A larger one is joined
-        to the aggregates, in which a hot key is a single row.
+        A filter that is small enough is broadcast, and only the rows it catches are shuffled. Otherwise the rows go to
+        their blocks and are added up there; run that under `session.SPLIT_HOT_KEYS` if one key may be very frequent.
         """
-        keyed = rows.where(F.isnotnull(key))
-        if self.size <= self.BROADCAST_WORDS:
-            return self._missing(keyed, key, F.broadcast(self.words)).groupBy(key).agg(*figures)
-        return self._missing(keyed.groupBy(key).agg(*figures), key, self.words)
-
-    def _missing(self, rows: DataFrame, key: str, words: DataFrame) -> DataFrame:
-        tested = rows.withColumns(self._position(key, self.size)).join(words, "word", "left")
-        return tested.where("(coalesce(bits, 0) & mask) <> mask").drop("word", "mask", "bits")
+        blocks = F.broadcast(self.blocks) if self.size <= self.BROADCAST_BLOCKS else self.blocks
+        position = self._position(key, self.size)
+        tested = rows.where(F.isnotnull(key)).withColumn("block", position.pop("block")).join(blocks, "block", "left")
+        caught = tested.withColumns(position).where("(coalesce(words[slot], 0) & mask) <> mask")
+        return caught.groupBy("block", key).agg(*figures).drop("block")
 
     @classmethod
     def _position(cls, key: str, size: int) -> dict[str, Column]:
         value = f"CAST({quoted(key)} AS bigint)"
-        bits = (f"shiftleft(1L, int(shiftright(xxhash64(1, {value}), {6 * n}) & 63))" for n in range(cls.BITS_PER_KEY))
-        return {"word": F.expr(f"pmod(xxhash64({value}), {size})"), "mask": F.expr(" | ".join(bits))}
+        bits = (f"shiftleft(1L, int(shiftright(xxhash64(1, {value}), {6 * n}) & 63))" for n in range(cls.BITS_SET))
+        return {
+            "block": F.expr(f"pmod(xxhash64({value}), {size})"),
+            "slot": F.expr(f"int(pmod(xxhash64(2, {value}), {cls.BLOCK_WORDS}))"),
+            "mask": F.expr(" | ".join(bits)),
+        }

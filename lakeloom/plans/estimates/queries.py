@@ -7,7 +7,7 @@ from lakeloom.frames import small_table, union_all
 from lakeloom.model.insurance import AGENT_EVENT, CALL, CLAIM, CORE, PAYMENT
 from lakeloom.model.specs import LOAD_DATE
 from lakeloom.operators import sketches
-from lakeloom.session import scratch_folder
+from lakeloom.session import SPLIT_HOT_KEYS, materialize, scratch_folder, temporary_settings
 from lakeloom.sources.extracts import Extracts
 from lakeloom.sources.lakehouse import FRAMEWORK, Lakehouse
 
@@ -40,7 +40,8 @@ def approx_orphan_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "call-keys")
     sketches.KeyFilter.build(calls, CALL.key).save(folder)
     figures = F.count("*").alias("event_rows"), F.min(LOAD_DATE).alias("first_load_dt")
-    return sketches.KeyFilter.load(spark, folder).unknown_keys(events, CALL.key, *figures)
+    with temporary_settings(spark, SPLIT_HOT_KEYS):
+        return materialize(sketches.KeyFilter.load(spark, folder).unknown_keys(events, CALL.key, *figures), "unknown")
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Lets adaptive execution split a hot key even in a join whose partitions the next step would have reused.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 
 def build_session(
     app_name: str = "lakeloom", master: str | None = None, settings: dict[str, str] | None = None

@@ -44,14 +44,16 @@ def test_orphan_screen_raises_no_false_alarm_and_misses_little(spark, data_dir):
     assert len(exact - found) <= max(3, 0.03 * len(exact))
 
 
-def test_a_filter_too_large_to_broadcast_finds_the_same_keys(spark, monkeypatch):
-    known, probes = KeyFilter.build(spark.range(3000), "id"), spark.range(2000, 5000)
+def test_a_filter_too_large_to_broadcast_finds_the_same_keys(spark, monkeypatch, tmp_path):
+    KeyFilter.build(spark.range(3000), "id").save(str(tmp_path / "filter"))
+    known, probes = KeyFilter.load(spark, str(tmp_path / "filter")), spark.range(2000, 5000)
     broadcast = rows_of(known.unknown_keys(probes, "id", F.count("*")))
-    monkeypatch.setattr(KeyFilter, "BROADCAST_WORDS", 10)
+    monkeypatch.setattr(KeyFilter, "BROADCAST_BLOCKS", 1)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         shuffled = known.unknown_keys(probes, "id", F.count("*"))
         assert rows_of(shuffled) == broadcast
     assert "Broadcast" not in physical_plan(shuffled)
+    assert physical_plan(shuffled).count("Exchange") <= 2
     assert 1980 <= len(broadcast) <= 2000
 
 
@@ -67,3 +69,11 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
                 assert lowest <= highest
                 assert lowest - slack <= len(values) * percent / 100 <= highest + slack
     assert not found
+
+
+def test_the_stored_filter_is_at_most_half_the_size_of_the_exact_keys(spark, data_root, tmp_path):
+    keys = spark.read.parquet(str(data_root / "sf0.1" / "route_call_details.parquet")).select("route_call_sk")
+    KeyFilter.build(keys, "route_call_sk").save(str(tmp_path / "filter"))
+    keys.distinct().write.parquet(str(tmp_path / "keys"))
+    sizes = {name: sum(file.stat().st_size for file in tmp_path.glob(f"{name}/part-*")) for name in ("filter", "keys")}
+    assert sizes["filter"] <= sizes["keys"] / 2
