@@ -324,8 +324,15 @@ FOREIGN_KEYS = (
 # Foreign keys that were inferred from column names and that the source owners have yet to confirm.
 UNCONFIRMED_KEYS = (HAS_PAYMENT, MAKES_CONTACT, CLASSIFIES, HAS_TERMINATION, PERFORMS, HAS_AGENT_EVENT)
 
-# The column that tells when a row's event took place, as opposed to when the row landed.
+# The column that tells when a row's event took place, as opposed to when the row landed. Call types and agents have
+# no such column.
 EVENT_TIMES = {
+    PARTY: "effective_dtm",
+    POLICY: "effective_dtm",
+    PRODUCT: "effective_dt",
+    COVERAGE: "effective_dt",
+    SERVICE_REQUEST: "opened_dtm",
+    SERVICE_WORK: "date_sk",
     CLAIM: "reported_dt",
     PAYMENT: "payment_dt",
     CALL: "call_start_dtm",
@@ -333,4 +340,10 @@ EVENT_TIMES = {
     AGENT_EVENT: "event_start_dtm",
 }
 
+# The column that joins the versions of one customer or policy.
+BUSINESS_KEYS = {PARTY: "party_bk", POLICY: "policy_bk"}
+
+# Columns whose equal values tie rows together even where a foreign key is missing, and the entities that have them.
+SHARED_ATTRIBUTES = {"party_bk": (PARTY,), "policy_bk": (POLICY,), "contact_id": (CALL, TERMINATION, AGENT_EVENT)}
+
 VIRTUAL_ASSISTANT_SK = 1

@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.model.insurance import CALL, CALL_TYPE, CLAIM, CORE, PARTY, POLICY
+from lakeloom.model.insurance import CALL, CALL_TYPE, CLAIM, CORE, FOREIGN_KEYS, PARTY, POLICY, SHARED_ATTRIBUTES
 from lakeloom.operators import customers, embeddings, scoring, segments
-from lakeloom.operators.topology import Topology
 from lakeloom.session import materialize, scratch_folder
 from lakeloom.sources.extracts import Extracts
 from lakeloom.sources.lakehouse import FRAMEWORK, Lakehouse
@@ -39,8 +38,7 @@ def customer_segments(spark: SparkSession, data_dir: str, segment_count: int = 6
 
 def node_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A unit vector per node. The dot product of two is high if their neighbourhoods overlap."""
-    graph = Topology(Extracts(spark, data_dir).keys(CORE))
-    return graph.labelled(embeddings.embed(graph.vertices, graph.edges))
+    return embeddings.embed_nodes(Extracts(spark, data_dir).keys(CORE), FOREIGN_KEYS, SHARED_ATTRIBUTES)
 
 
 def _train_and_score(examples: DataFrame, time_column: str, score_from: date, name: str) -> DataFrame:

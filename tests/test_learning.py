@@ -3,12 +3,17 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lakeloom.frames import small_table
-from lakeloom.model.insurance import CLAIM, POLICY
+from lakeloom.model.insurance import CLAIM, CORE, FOREIGN_KEYS, OWNS, PARTY, POLICY, SHARED_ATTRIBUTES
+from lakeloom.model.specs import GraphModel
 from lakeloom.operators import embeddings, scoring, segments
+from lakeloom.operators.edges import edge_keys
+from lakeloom.operators.keys import ModelKeys
 from lakeloom.plans.expected import with_views
 from lakeloom.plans.learning import queries
+from lakeloom.sources.extracts import Extracts
 from tests.builders import day, entity_table
 from tests.compare import bag, rows_of, sql_rows
 
@@ -106,3 +111,35 @@ def test_embeddings_suggest_the_parent_whose_edge_was_held_out(spark):
     nodes = small_table(spark, nodes, "label string, id string, embedding array<float>")
     suggested = [embeddings.most_similar(nodes, "Other", str(parent + 1), "Parent").first().id for parent in parents]
     assert suggested == list(map(str, parents))
+
+
+def test_an_unrelated_huge_key_changes_no_vector(spark):
+    def vectors(*party_keys):
+        tables = {
+            PARTY.name: entity_table(spark, PARTY, "party_sk", zip(party_keys)),
+            POLICY.name: entity_table(spark, POLICY, "policy_sk party_sk", [(1, 1), (2, 1)]),
+        }
+        return rows_of(embeddings.embed_nodes(ModelKeys(GraphModel.of(OWNS), tables), FOREIGN_KEYS, {}))
+
+    assert not vectors(1) - vectors(1, 2**62)
+
+
+def test_embeddings_of_the_sample_find_the_parents_of_orphaned_children(spark, sample_dir, record_property):
+    keys = Extracts(spark, sample_dir).keys(CORE)
+    tables, held_out_edges = dict(keys.tables), edge_keys(keys).where("pmod(xxhash64(child_key, link), 20) = 0")
+    for number, link in enumerate(CORE.relationships):
+        kept = F.expr(f"IF(pmod(xxhash64({link.child.key}, {number}), 20) = 0, NULL, {link.column})")
+        tables[link.child.name] = tables[link.child.name].withColumn(link.column, kept)
+    nodes = embeddings.embed_nodes(ModelKeys(CORE, tables), FOREIGN_KEYS, SHARED_ATTRIBUTES).toPandas()
+    vectors = {label: pd.DataFrame(list(own.embedding), own.id.astype(int)) for label, own in nodes.groupby("label")}
+
+    found = {}
+    for number, edges in held_out_edges.toPandas().groupby("link"):
+        link = CORE.relationships[number]
+        parents, children = vectors[link.parent.label], vectors[link.child.label].loc[edges.child_key].to_numpy()
+        to_true_parent = (children * parents.loc[edges.parent_key].to_numpy()).sum(axis=1, keepdims=True)
+        found[link.rel_type] = ((children @ parents.to_numpy().T > to_true_parent + 1e-6).sum(axis=1) < 10).mean()
+        record_property(link.rel_type, f"{found[link.rel_type]:.0%} of {len(edges)}, {10 / len(parents):.1%} by chance")
+    # A payment, or a call without its customer, holds no clue to its parent.
+    least = {"OWNS": 0.3, "GENERATES_CLAIM": 0.5, "HAS_AGENT_EVENT": 0.6, "HAS_TERMINATION": 0.8}
+    assert all(found[rel_type] >= share for rel_type, share in least.items()), found
