@@ -11,40 +11,44 @@ from lakeloom.errors import LoadError
 from lakeloom.frames import small_table
 from lakeloom.jobs.bronze import run_bronze
 from lakeloom.jobs.export import BATCH_SIZE, export_graph
-from lakeloom.jobs.full_load import run_full_load
+from lakeloom.jobs.full_load import refresh_layers, run_full_load
 from lakeloom.jobs.grants import grant_read_access
 from lakeloom.jobs.graph import run_graph
 from lakeloom.jobs.reconciliation import reconcile_graph, reconcile_layers
 from lakeloom.jobs.silver import run_silver
 from lakeloom.model.call_center import CALL_CENTER
 from lakeloom.model.insurance import INSURANCE
-from lakeloom.operators.browse import first_paths
+from lakeloom.model.rules import RuleSet
+from lakeloom.operators.browse import PATH_ORDER, first_paths
 from lakeloom.operators.integrity import audit_relationships
 from lakeloom.operators.keys import ModelKeys
+from lakeloom.operators.neighbourhood import two_hops, with_endpoints
 from lakeloom.plans.catalog import QUERIES
 from lakeloom.session import build_session
 from lakeloom.sources import feeds
 from lakeloom.sources.graph_store import GraphStore
 from lakeloom.sources.lakehouse import BRONZE, SILVER, Lakehouse
 from lakeloom.sources.landing import LINES_SCHEMA
+from lakeloom.sources.logs import AuditLog
 from lakeloom.streaming.ingest import BronzeIngest
 
 log = logging.getLogger(__name__)
 
 MODELS = {"insurance": INSURANCE, "call-center": CALL_CENTER}
 ROWS_SHOWN = 100
+ALL_RULES = "all"
 
 Command = Callable[[SparkSession, Namespace], None]
 
 
 def bronze(spark: SparkSession, options: Namespace) -> None:
     """Replace the bronze tables from the CSV folders and count them."""
-    _show(run_bronze(_lake(spark, options), _feeds(options, feeds.INFERRED), options.keep_going))
+    _show(run_bronze(_lake(spark, options), _feeds(options, feeds.TEXT), options.keep_going))
 
 
 def silver(spark: SparkSession, options: Namespace) -> None:
     """Replace the silver tables from bronze."""
-    _show(run_silver(_lake(spark, options), MODELS[options.model], options.enforce_rules))
+    _show(run_silver(_lake(spark, options), MODELS[options.model], _rule_set(options)))
 
 
 def audit(spark: SparkSession, options: Namespace) -> None:
@@ -54,20 +58,31 @@ def audit(spark: SparkSession, options: Namespace) -> None:
 
 def graph(spark: SparkSession, options: Namespace) -> None:
     """Merge the silver tables into the graph, unless a one-to-one relationship is broken."""
-    model = MODELS[options.model]
-    tables = _lake(spark, options).tables(SILVER, model.table_names)
-    loaded = run_graph(model, tables, GraphStore(spark, options.graph))
+    model, lake = MODELS[options.model], _lake(spark, options)
+    loaded = run_graph(model, lake.tables(SILVER, model.table_names), GraphStore(spark, options.graph), AuditLog(lake))
     _show(loaded.nodes, loaded.edges)
 
 
+def refresh(spark: SparkSession, options: Namespace) -> None:
+    """Run bronze and silver in order."""
+    rule_set = _rule_set(options)
+    sources = _feeds(options, feeds.TEXT if rule_set else feeds.DECLARED)
+    _show(*refresh_layers(MODELS[options.model], sources, _lake(spark, options), rule_set))
+
+
 def load(spark: SparkSession, options: Namespace) -> None:
     """Run bronze, silver and graph in order. After a failure, run it again."""
-    sources = _feeds(options, feeds.TEXT if options.enforce_rules else feeds.DECLARED)
-    store = GraphStore(spark, options.graph)
-    report = run_full_load(MODELS[options.model], sources, _lake(spark, options), store, options.enforce_rules)
+    rule_set, store = _rule_set(options), GraphStore(spark, options.graph)
+    sources = _feeds(options, feeds.TEXT if rule_set else feeds.DECLARED)
+    report = run_full_load(MODELS[options.model], sources, _lake(spark, options), store, rule_set)
     _show(report.bronze, report.silver, report.graph.nodes, report.graph.edges)
 
 
+def trail(spark: SparkSession, options: Namespace) -> None:
+    """Show the latest records of the audit log: what each run wrote, and where it stopped."""
+    _show(AuditLog(_lake(spark, options)).read().orderBy("run_no", "start_time", ascending=False))
+
+
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Append the lines that have landed since the last run to the streamed bronze data."""
     lines = spark.readStream.schema(LINES_SCHEMA).parquet(options.lines)
@@ -93,8 +108,23 @@ def browse(spark: SparkSession, options: Namespace) -> None:
     """Show the first edges of the graph with the properties of their nodes."""
     store = GraphStore(spark, options.graph)
     edges = store.edges()
-    matching = edges.where(edges.rel_type == options.type) if options.type else edges
-    _show(first_paths(store.nodes(), matching, ROWS_SHOWN))
+    pattern = {"src_label": options.from_label, "rel_type": options.type, "dst_label": options.to_label}
+    for column, wanted in pattern.items():
+        edges = edges.where(edges[column] == wanted) if wanted else edges
+    _show(first_paths(store.nodes(), edges, ROWS_SHOWN))
+
+
+def nodes(spark: SparkSession, options: Namespace) -> None:
+    """Show the first stored nodes of a label with their properties."""
+    stored = GraphStore(spark, options.graph).nodes()
+    _show(stored.where(stored.label == options.label).orderBy("id"))
+
+
+def expand(spark: SparkSession, options: Namespace) -> None:
+    """Show the edges within two hops of one stored node, the nearest first, with the properties of their nodes."""
+    store = GraphStore(spark, options.graph)
+    around = two_hops(store.edges(), small_table(spark, [(options.label, options.id)], "label string, id string"))
+    _show(with_endpoints(around, store.nodes(), "properties").orderBy("hop", *PATH_ORDER))
 
 
 def export(spark: SparkSession, options: Namespace) -> None:
@@ -117,20 +147,44 @@ def query(spark: SparkSession, options: Namespace) -> None:
         _show(result)
 
 
+def _table_and_folder(argument: str) -> tuple[str, str]:
+    table, folder = argument.split("=", 1)
+    return table, folder
+
+
 OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the bronze, silver and framework tables"},
     "--prefix": {"default": "", "help": "put before the layers' schema names, such as 'main.claims_'"},
     "--model": {"choices": MODELS, "default": "insurance", "help": "the entities and relationships to load"},
-    "--raw": {"required": True, "help": "folder that holds one CSV folder per table"},
+    "--raw": {"help": "folder that holds one CSV folder per table, under the table's name"},
+    "--source": {
+        "action": "append",
+        "default": [],
+        "type": _table_and_folder,
+        "metavar": "TABLE=FOLDER",
+        "help": "a table's own CSV folder, in place of the one below --raw; may be repeated",
+    },
     "--types": {
-        "choices": (feeds.INFERRED, feeds.DECLARED, feeds.TEXT),
-        "help": "bronze column types; by default inferred for `bronze`, declared for `load`, and text with rules",
+        "choices": (feeds.TEXT, feeds.DECLARED, feeds.INFERRED),
+        "help": "bronze column types: by default text, or declared if silver follows at once without rules; "
+        "only undeclared columns are ever inferred",
+    },
+    "--multi-line": {
+        "nargs": "+",
+        "default": [],
+        "metavar": "TABLE",
+        "help": "tables whose quoted values may hold line breaks; each of their files is read by one task",
     },
-    "--single-line": {"action": "store_true", "help": "no value has a line break, so large files can be split"},
+    "--partitions": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "columns in COLUMN=value folders"},
     "--keep-going": {"action": "store_true", "help": "try every source, and fail only at the end"},
     "--enforce-rules": {"action": "store_true", "help": "promote only the rows that pass the quality rules"},
+    "--rules": {"nargs": "+", "choices": (*RuleSet.NAMES, ALL_RULES), "help": "enforce the rules, and these as well"},
     "--graph": {"required": True, "help": "root folder of the graph"},
     "--type": {"help": "only edges of this type, such as OWNS"},
+    "--from-label": {"help": "only edges from nodes with this label"},
+    "--to-label": {"help": "only edges to nodes with this label"},
+    "--label": {"required": True, "help": "a node label, such as Party"},
+    "--id": {"required": True, "help": "a node's id within its label"},
     "--layer": {"choices": (BRONZE, SILVER), "default": SILVER},
     "--lines": {"required": True, "help": "folder in which Parquet files of CSV lines land"},
     "--to": {"required": True, "help": "root folder to write below"},
@@ -143,18 +197,23 @@ OPTIONS = {
 }
 
 _LAYERS = ("--lake", "--prefix", "--model")
-_SOURCES = ("--raw", "--types", "--single-line")
+_SOURCES = ("--raw", "--source", "--types", "--multi-line", "--partitions")
+_RULES = ("--enforce-rules", "--rules")
 COMMANDS: dict[Command, Sequence[str]] = {
     bronze: (*_LAYERS, *_SOURCES, "--keep-going"),
-    silver: (*_LAYERS, "--enforce-rules"),
+    silver: (*_LAYERS, *_RULES),
     audit: _LAYERS,
     graph: (*_LAYERS, "--graph"),
-    load: (*_LAYERS, *_SOURCES, "--enforce-rules", "--graph"),
+    refresh: (*_LAYERS, *_SOURCES, *_RULES),
+    load: (*_LAYERS, *_SOURCES, *_RULES, "--graph"),
+    trail: ("--lake", "--prefix"),
     ingest: ("--lines", "--to"),
     counts: (*_LAYERS, "--layer"),
     reconcile: _LAYERS,
     verify: (*_LAYERS, "--graph"),
-    browse: ("--graph", "--type"),
+    browse: ("--graph", "--from-label", "--type", "--to-label"),
+    nodes: ("--graph", "--label"),
+    expand: ("--graph", "--label", "--id"),
     export: ("--graph", "--to", "--batch-size"),
     grant: ("--lake", "--prefix", "--grants", "--users"),
     query: ("name", "--data", "--output"),
@@ -196,7 +255,14 @@ def _silver_keys(spark: SparkSession, options: Namespace) -> ModelKeys:
 
 
 def _feeds(options: Namespace, default_types: str) -> list[feeds.CsvFeed]:
-    return feeds.csv_feeds(MODELS[options.model], options.raw, options.types or default_types, not options.single_line)
+    model, types = MODELS[options.model], options.types or default_types
+    return feeds.csv_feeds(model, options.raw, types, dict(options.source), options.multi_line, options.partitions)
+
+
+def _rule_set(options: Namespace) -> RuleSet | None:
+    if options.rules:
+        return RuleSet.published(MODELS[options.model], RuleSet.NAMES if ALL_RULES in options.rules else options.rules)
+    return RuleSet() if options.enforce_rules else None
 
 
 def _show(*results: DataFrame) -> None:

@@ -9,6 +9,10 @@ class MissingColumnError(LoadError):
     """A table lacks a key or foreign-key column."""
 
 
+class LossyTypeError(LoadError):
+    """A declared column arrives in a type from which its delivered values cannot be recovered."""
+
+
 class SourceError(LoadError):
     """One or more sources could not be read."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.errors import CardinalityError
 from lakeloom.frames import Tables, evaluated, side_by_side
-from lakeloom.model.specs import GraphModel
+from lakeloom.model.specs import ONE_TO_ONE, GraphModel
 from lakeloom.operators import landed_nodes
 from lakeloom.operators.edges import EDGE_PATTERN, edge_keys, labelled_edges
 from lakeloom.operators.integrity import BREACHES, audit_relationships
@@ -18,6 +18,7 @@ from lakeloom.operators.nodes import graph_nodes
 from lakeloom.session import materialize
 from lakeloom.sources import landing
 from lakeloom.sources.graph_store import GraphStore
+from lakeloom.sources.logs import EDGES, GATE, NODES, AuditLog, audited
 
 log = logging.getLogger(__name__)
 
@@ -34,13 +35,14 @@ class GraphLoad:
     edges: DataFrame
 
 
-def run_graph(model: GraphModel, tables: Tables, store: GraphStore) -> GraphLoad:
+def run_graph(model: GraphModel, tables: Tables, store: GraphStore, trail: AuditLog | None = None) -> GraphLoad:
     """Load tables into the graph. Running it again, also after a failure, doubles nothing.
 
-    Raises `MissingColumnError` or `CardinalityError` before anything is written.
+    Raises `MissingColumnError` or `CardinalityError` before anything is written. The gate, the nodes and the edges are
+    each recorded in `trail` as soon as they are done or have failed.
     """
     keys = ModelKeys.declared(model, tables)
-    return _load(keys, graph_nodes(model, keys.tables), store)
+    return _load(keys, graph_nodes(model, keys.tables), store, trail)
 
 
 def run_landed_graph(model: GraphModel, lines: DataFrame, store: GraphStore) -> GraphLoad:
@@ -63,31 +65,42 @@ def enforce_cardinality(audit: Sequence[Row]) -> None:
         raise CardinalityError("; ".join(broken))
 
 
-def _load(keys: ModelKeys, nodes: DataFrame, store: GraphStore) -> GraphLoad:
-    audit = evaluated(audit_relationships(keys))
-    verdicts = audit.collect()
-    enforce_cardinality(verdicts)
+def _load(keys: ModelKeys, nodes: DataFrame, store: GraphStore, trail: AuditLog | None = None) -> GraphLoad:
+    model, pattern = keys.model, list(EDGE_PATTERN)
+    with audited(trail, GATE, (rel.rel_type for rel in model.relationships if rel.cardinality == ONE_TO_ONE)):
+        audit = evaluated(audit_relationships(keys))
+        verdicts = audit.collect()
+        enforce_cardinality(verdicts)
     for verdict in verdicts:
         log.info("%s: %d child rows give no edge", verdict.rel_type, verdict.skipped)
 
     # Nodes are stored first, and the edges come from the same rows, so every edge finds both its endpoints.
-    _, pairs = side_by_side(
-        keys.spark, lambda: store.upsert_nodes(nodes), lambda: materialize(edge_keys(keys), "edge-keys")
+    with audited(trail, NODES, (entity.label for entity in model.entities)) as records:
+        _, pairs, delivered = side_by_side(
+            keys.spark,
+            lambda: store.upsert_nodes(nodes),
+            lambda: materialize(edge_keys(keys), "edge-keys"),
+            lambda: evaluated(_delivered_keys(keys)),
+        )
+        records.update(delivered.select("label", "nodes").collect())
+
+    edges, rel_types = labelled_edges(model, pairs), [rel.rel_type for rel in model.relationships]
+    with audited(trail, EDGES, rel_types) as records:
+        _, submitted = side_by_side(
+            keys.spark,
+            lambda: store.merge_edges(edges, rel_types),
+            lambda: evaluated(edges.groupBy(pattern).agg(F.count("*").alias("submitted"))),
+        )
+        for row in submitted.collect():
+            records[row.rel_type] += row.submitted
+
+    return GraphLoad(
+        store.node_counts(model).join(delivered.drop("nodes"), "label", "left").fillna(0),
+        audit.join(submitted, pattern, "left").join(store.edge_counts(model), pattern).fillna(0),
     )
-    edges = labelled_edges(keys.model, pairs)
-    store.merge_edges(edges)
 
-    pattern = list(EDGE_PATTERN)
-    submitted = edges.groupBy(pattern).agg(F.count("*").alias("submitted"))
-    edge_summary = audit.join(submitted, pattern, "left").join(store.edge_counts(keys.model), pattern).fillna(0)
-    return GraphLoad(_node_summary(keys, store), edge_summary)
 
-
-def _node_summary(keys: ModelKeys, store: GraphStore) -> DataFrame:
-    delivered = (
-        keys.all_keys()
-        .groupBy("kind")
-        .agg(F.count("key").alias("submitted"), F.count_if(F.isnull("key")).alias("skipped"))
-        .selectExpr(f"{keys.label_sql()} AS label", "submitted", "skipped")
-    )
-    return store.node_counts(keys.model).join(delivered, "label", "left").fillna(0)
+def _delivered_keys(keys: ModelKeys) -> DataFrame:
+    counts = ("count(key) AS submitted", "count_if(key IS NULL) AS skipped", "count(DISTINCT key) AS nodes")
+    per_kind = keys.all_keys().groupBy("kind").agg(*map(F.expr, counts))
+    return per_kind.selectExpr(f"{keys.label_sql()} AS label", "submitted", "skipped", "nodes")

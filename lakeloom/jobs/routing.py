@@ -1,13 +1,16 @@
 """Where judged rows are stored: kept rows in silver, the others beside the logs. Each row goes to exactly one table."""
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.frames import union_all
+from lakeloom.frames import concurrently, side_by_side, union_all
 from lakeloom.model import rules
-from lakeloom.model.specs import Entity
+from lakeloom.model.specs import PROVENANCE, Entity
+from lakeloom.operators.canonical import VIOLATIONS
 from lakeloom.operators.column_types import with_declared_types
-from lakeloom.sources.lakehouse import FRAMEWORK, SILVER, Lakehouse
+from lakeloom.sources.lakehouse import FRAMEWORK, SILVER, Lakehouse, RowCounts, StagedTable
 
 
 def quarantine_of(table: str) -> tuple[str, str]:
@@ -20,14 +23,26 @@ def rejects_of(table: str) -> tuple[str, str]:
     return FRAMEWORK, f"{table}_rejects"
 
 
-def routed_tables(entity: Entity, judged: DataFrame) -> dict[tuple[str, str], DataFrame]:
-    """Split judged rows by their `disposition`. Kept rows get their declared types; the others stay as delivered."""
-    disposition = F.col("disposition")
-    return {
-        (SILVER, entity.name): with_declared_types(judged.where(disposition.isin(*rules.KEPT)), entity.types),
-        quarantine_of(entity.name): judged.where(disposition == rules.QUARANTINE),
-        rejects_of(entity.name): judged.where(disposition.isin(rules.REJECT, rules.DEDUPLICATE)),
-    }
+def stage_routed(lake: Lakehouse, entity: Entity, judged: DataFrame) -> list[StagedTable]:
+    """Write each judged row once, by its `disposition`, to the next silver, quarantine and reject table.
+
+    Kept rows get their declared types. The others stay as delivered, with where they came from.
+    """
+    is_kept, is_waiting = (F.col("disposition").isin(*among) for among in (rules.KEPT, rules.AWAITING_REVIEW))
+    kept = with_declared_types(judged.where(is_kept).drop(*PROVENANCE, VIOLATIONS), entity.types)
+    shares = {quarantine_of(entity.name): is_waiting, rejects_of(entity.name): ~is_waiting}
+    silver, removed = side_by_side(
+        lake.spark,
+        lambda: [lake.stage(SILVER, entity.name, kept)],
+        lambda: lake.stage_split(judged.where(~is_kept), shares),
+    )
+    return silver + removed
+
+
+def store_routed(lake: Lakehouse, entities: Iterable[Entity], judged: Callable[[Entity], DataFrame]) -> RowCounts:
+    """Replace the three tables of each entity with its `judged` rows. None changes unless all could be written."""
+    per_entity = concurrently(lake.spark, lambda entity: stage_routed(lake, entity, judged(entity)), entities)
+    return lake.publish_all([table for tables in per_entity for table in tables])
 
 
 def read_removed(lake: Lakehouse, entity: Entity) -> DataFrame:

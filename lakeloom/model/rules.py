@@ -1,18 +1,23 @@
 """The catalogue of data-quality rules, and what may happen to a row that fails one."""
 
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from lakeloom.model import insurance
-from lakeloom.model.specs import Entity
+from lakeloom.model.specs import LOAD_DATE, Entity, GraphModel
 
 ACCEPT = "accept"
 FLAG = "flag"
 DEDUPLICATE = "deduplicate"
 QUARANTINE = "quarantine"
 REJECT = "reject"
+HOLD = "hold"
+NONCONFORMING = "nonconforming"
 
 # Dispositions under which a row still reaches its target table.
 KEPT = (ACCEPT, FLAG)
+# Those under which it waits for someone to look at its values, at its whole file, or at the canonical model.
+AWAITING_REVIEW = (QUARANTINE, HOLD, NONCONFORMING)
 
 CRITICAL = "Critical"
 HIGH = "High"
@@ -69,6 +74,9 @@ MANDATORY_COLUMNS = {
     insurance.CLAIM: ("policy_sk", "loss_dt", "claimed_amt"),
 }
 
+# The silver table of each canonical model.
+CANONICAL_TABLES = {"Interaction": "canonical_interaction", "Party": "canonical_party", "Intent": "canonical_intent"}
+
 # Undeclared columns that a delivery may add without being held back.
 APPROVED_ADDITIONS = ("source_system_cd",)
 
@@ -77,3 +85,32 @@ def key_rule(entity: Entity) -> Rule:
     """The rule that a row fails when it refers to an unknown key of `entity`."""
     published = (rule for rule, guarded in KEY_RULES.items() if guarded == entity)
     return next(published, Rule(f"KEY_{entity.name.upper()}", "Referential", HIGH))
+
+
+@dataclass(frozen=True)
+class RuleSet:
+    """The rules that a promotion applies besides those on keys, types, duplicates and parents, which it always does.
+
+    `schema` holds back the drifted files of its entities, unless they only add the columns listed. `mandatory` lists
+    the columns that must be filled. `canonical` sets aside what does not fit a canonical model. `keys` logs every
+    finding of the key rules, and `reconciliation` accounts for duplicate rows, null rows and the two layers.
+    """
+
+    schema: Mapping[Entity, Sequence[str]] = field(default_factory=dict)
+    mandatory: Mapping[Entity, Sequence[str]] = field(default_factory=dict)
+    canonical: bool = False
+    keys: bool = False
+    reconciliation: bool = False
+
+    NAMES = ("schema", "mandatory", "canonical", "keys", "reconciliation")
+
+    @classmethod
+    def published(cls, model: GraphModel, names: Collection[str] = NAMES) -> "RuleSet":
+        """The rules with these `names`, as the data owners publish them. Core extracts may carry their load date."""
+        approved = {
+            entity: (*APPROVED_ADDITIONS, LOAD_DATE) if entity in insurance.CORE.entities else APPROVED_ADDITIONS
+            for entity in model.entities
+            if entity in insurance.INSURANCE.entities
+        }
+        settings = {"schema": approved, "mandatory": MANDATORY_COLUMNS}
+        return cls(**{name: settings.get(name, True) for name in names})

@@ -7,6 +7,12 @@ from graphlib import TopologicalSorter
 
 LOAD_DATE = "load_dt"
 
+# Columns that the load adds for its own books: where a record came from, and what the rules made of it.
+SOURCE_FILE = "_source_file"
+SOURCE_HEADER = "_source_header"
+PROVENANCE = (SOURCE_FILE, SOURCE_HEADER)
+BOOKKEEPING = (*PROVENANCE, "failed_rules", "disposition")
+
 # Zoneless times. As text, the first may have up to six fraction digits and the second has none.
 TIMESTAMP = "timestamp_ntz"
 WHOLE_SECONDS = "timestamp_ntz(0)"

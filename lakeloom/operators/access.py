@@ -37,6 +37,8 @@ def read_access(grants: DataFrame, users: DataFrame, tables: Sequence[str]) -> D
     return per_table.select("principal", "table_name", status.alias("status"))
 
 
-def grants_on_other_tables(grants: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """The distinct grants on tables that are not among `tables`."""
-    return grants.where(~F.col("table_name").isin(*tables)).select("table_name", "principal", "action_type").distinct()
+def grants_on_other_tables(grants: DataFrame, tables: Sequence[str], layer: str) -> DataFrame:
+    """The distinct grants on tables that are neither among `tables` nor in `layer`. Table names ignore case."""
+    name = F.lower("table_name")
+    others = grants.where(~name.isin(*tables) & ~name.startswith(f"{layer}."))
+    return others.select("table_name", "principal", "action_type").distinct()

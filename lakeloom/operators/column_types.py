@@ -1,11 +1,11 @@
 """Giving text columns their types: declared ones, or ones inferred from all values."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.errors import MissingColumnError
+from lakeloom.errors import LossyTypeError, MissingColumnError
 from lakeloom.functions.csv_text import fitting_types_sql, narrowest_type_sql, parse_sql
 from lakeloom.functions.text import quoted
 from lakeloom.model.specs import TIMESTAMP, WHOLE_SECONDS, Entity, spark_type
@@ -13,9 +13,6 @@ from lakeloom.model.specs import TIMESTAMP, WHOLE_SECONDS, Entity, spark_type
 # The significant decimal digits that a double is sure to keep.
 DOUBLE_DIGITS = 15
 
-# The declared types that inference widens: a single `12.0` makes doubles of a whole key column.
-_WIDENED_FROM = {"double": ("int", "bigint", "decimal"), TIMESTAMP: ("date",)}
-
 
 def find_column(rows: DataFrame, name: str) -> str:
     """The table's own spelling of a column name, which is matched without regard to case."""
@@ -40,22 +37,27 @@ def with_declared_columns(rows: DataFrame, entity: Entity) -> DataFrame:
 
 
 def typed_values_sql(rows: DataFrame, types: Mapping[str, str]) -> dict[str, str]:
-    """Per column, SQL for its value in the type that `types` declares for it."""
+    """Per column, SQL for its value in the type that `types` declares for it.
+
+    Raises `LossyTypeError` for a column whose type has already changed its values, as `007` to 7 or `1e3` to 1000.0.
+    """
     declared = {name.lower(): data_type for name, data_type in types.items()}
     return {name: _typed_sql(quoted(name), actual, declared.get(name.lower(), actual)) for name, actual in rows.dtypes}
 
 
 def _typed_sql(value: str, actual: str, declared: str) -> str:
-    if declared == "string" or actual == spark_type(declared):
+    if actual == spark_type(declared):
         return value
-    if declared.startswith(_WIDENED_FROM.get(actual, ())):
-        return f"IF(try_cast({value} AS {declared}) = {value}, try_cast({value} AS {declared}), NULL)"
+    lost_spelling = declared == "string" or declared == "date" and actual.startswith("timestamp")
+    if lost_spelling or actual in ("float", "double") and declared != "double":
+        raise LossyTypeError(f"{value} is declared as {declared} but arrives as {actual}; load it as text")
     return parse_sql(f"CAST({value} AS string)", declared)
 
 
 def with_declared_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Give the columns named in `types` those types, unless that is text. Values that do not fit become null."""
-    return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in typed_values_sql(rows, types).items()))
+    values = {quoted(name): value for name, value in typed_values_sql(rows, types).items()}
+    return rows.selectExpr(*(name if value == name else f"{value} AS {name}" for name, value in values.items()))
 
 
 def infer_types(
@@ -86,12 +88,12 @@ def inference_losses(values: DataFrame, column: Sequence[str]) -> DataFrame:
     )
 
 
-def with_inferred_types(text: DataFrame) -> DataFrame:
-    """Cast each column of an all-text table to the narrowest type that all its values fit. Scans the table."""
-    columns = [quoted(name) for name in text.columns]
-    values = text.selectExpr(f"posexplode(array({', '.join(columns)})) AS (position, value)")
+def with_inferred_types(text: DataFrame, spared: Collection[str] = ()) -> DataFrame:
+    """Cast each text column but the `spared` ones to the narrowest type that all its values fit. Scans the table."""
+    columns = [name for name in text.columns if name.lower() not in map(str.lower, spared)]
+    if not columns:
+        return text
+    values = text.selectExpr(f"posexplode(array({', '.join(map(quoted, columns))})) AS (position, value)")
     inferred = infer_types(values, ["position"], time_type=TIMESTAMP).replace("timestamp", TIMESTAMP)
-    types = {row.position: row.data_type for row in inferred.collect()}
-    return text.selectExpr(
-        *(f"CAST({column} AS {types.get(position, 'string')}) AS {column}" for position, column in enumerate(columns))
-    )
+    types = {columns[row.position]: row.data_type for row in inferred.collect()}
+    return text.withColumns({name: F.col(quoted(name)).cast(data_type) for name, data_type in types.items()})

@@ -237,6 +237,37 @@ def check_keys(keys: ModelKeys, rules: Mapping[Rule, Entity]) -> DataFrame:
     return checked.withColumn("passed", F.expr("null_keys + duplicate_keys = 0"))
 
 
+def faulty_keys(keys: ModelKeys, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
+    """Each `key_value` with a `problem` in a `table_name` and `column_name`, with `row_count` and `first_load_dt`.
+
+    A table's own key can be a `null_key` or a `duplicate`, and a foreign key `unresolved`. `guarded_table` is the table
+    whose key it is or should be. After the one aggregate, a value has a row for each column that holds it.
+    """
+    entities = keys.model.entities
+    columns = [*(ForeignKey(entity, entity, entity.key) for entity in entities), *foreign_keys]
+    is_own = f"link < {len(entities)}"
+    exists = F.bool_or(F.expr(is_own)).over(Window.partitionBy("guarded_table", "key_value"))
+    problem = f"""CASE WHEN key_value IS NULL THEN IF({is_own}, 'null_key', NULL)
+        WHEN {is_own} AND row_count > 1 THEN 'duplicate' WHEN NOT key_exists THEN 'unresolved' END"""
+    return (
+        keys.roles(columns, LOAD_DATE, parents=False)
+        .groupBy("link", F.col("parent_key").alias("key_value"))
+        .agg(F.count("*").alias("row_count"), F.min(LOAD_DATE).alias("first_load_dt"))
+        .withColumn("guarded_table", F.expr(by_position_sql("link", (column.parent.name for column in columns))))
+        .withColumn("key_exists", exists)
+        .selectExpr(
+            "guarded_table",
+            f"{by_position_sql('link', (column.child.name for column in columns))} AS table_name",
+            f"{by_position_sql('link', (column.column for column in columns))} AS column_name",
+            "key_value",
+            f"{problem} AS problem",
+            "row_count",
+            "first_load_dt",
+        )
+        .where("problem IS NOT NULL")
+    )
+
+
 def key_overlap(keys: ModelKeys, candidates: Sequence[ForeignKey]) -> DataFrame:
     """How many values each candidate foreign key shares with the key of every entity.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.text import quoted
+from lakeloom.session import materialize
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,7 +35,12 @@ def distinct_keys(rows: DataFrame, key: str, alias: str | None = None) -> DataFr
 
 
 def mark_orphans(children: DataFrame, foreign_key: Column, parent_keys: DataFrame, mark: str) -> DataFrame:
-    """Add the Boolean column `mark`: the foreign key is filled, but is not in the single column of `parent_keys`."""
-    known = distinct_keys(parent_keys.toDF("_parent"), "_parent").withColumn(mark, F.lit(False))
-    looked_up = lookup(children.withColumn("_parent", foreign_key), known, "_parent", "left")
-    return looked_up.withColumn(mark, F.expr(f"coalesce({quoted(mark)}, _parent IS NOT NULL)")).drop("_parent")
+    """Add the Boolean column `mark`: the foreign key is filled, but is not in the single column of `parent_keys`.
+
+    The unknown values are found from the keys alone. They are usually few, and whole rows then need no shuffle.
+    """
+    keyed = children.withColumn("_parent", foreign_key)
+    seen = keyed.selectExpr("_parent", "false AS known").union(parent_keys.selectExpr("*", "true"))
+    values = seen.where("_parent IS NOT NULL").groupBy("_parent").agg(F.bool_or("known").alias("known"))
+    unknown = materialize(values.where("NOT known").select("_parent", F.lit(True).alias(mark)), "unknown-keys")
+    return lookup(keyed, unknown, "_parent", "left").withColumn(mark, F.isnotnull(mark)).drop("_parent")

@@ -11,7 +11,7 @@ from lakeloom.errors import MissingColumnError
 from lakeloom.frames import Tables, union_all
 from lakeloom.functions.properties import node_id_sql
 from lakeloom.functions.text import literal, quoted
-from lakeloom.model.specs import Entity, ForeignKey, GraphModel
+from lakeloom.model.specs import BOOKKEEPING, Entity, ForeignKey, GraphModel
 from lakeloom.operators.column_types import with_declared_types
 from lakeloom.operators.joins import lookup
 from lakeloom.operators.latest import latest_rows
@@ -39,8 +39,13 @@ class ModelKeys:
 
     @classmethod
     def declared(cls, model: GraphModel, tables: Tables) -> ModelKeys:
-        """For tables that may hold text or inferred types: they are read in their declared types first."""
-        return cls(model, {e.name: with_declared_types(tables[e.name], e.types) for e in model.entities})
+        """For stored tables, which may hold text and the load's bookkeeping: just their data, in declared types."""
+
+        def data_of(entity: Entity) -> DataFrame:
+            rows = tables[entity.name].drop(*(column for column in BOOKKEEPING if column not in entity.columns))
+            return with_declared_types(rows, entity.types)
+
+        return cls(model, {entity.name: data_of(entity) for entity in model.entities})
 
     def of_latest_rows(self) -> ModelKeys:
         """The same model, in which each child refers only to the parents that its latest row names."""

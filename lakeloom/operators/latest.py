@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.text import quoted
 from lakeloom.model.specs import LOAD_DATE
+from lakeloom.operators.joins import lookup
+from lakeloom.session import materialize
 
 HEATS_PER_PARTITION = 16
 
@@ -39,12 +41,28 @@ def latest_rows(rows: DataFrame, key: str, columns: Sequence[str] | None = None)
     )
 
 
-def mark_superseded(rows: DataFrame, key: Column, order: Sequence[str], mark: str) -> DataFrame:
+def mark_superseded(
+    rows: DataFrame, key: Column, order: Sequence[str], mark: str, competes: Column | None = None
+) -> DataFrame:
     """Add the Boolean column `mark`, false for one row per key: the greatest by the SQL in `order`.
 
-    Rows whose `key` is null compete with nothing and are never superseded. Rows first compete in heats, and only
-    the winners meet, so no window holds more than a part of one input partition's rows of a hot key. The values
-    spread its rows over the heats of a partition, and the partitions spread identical copies.
+    Rows whose `key` is null, or for which `competes` is false, are never superseded and supersede nothing. The repeated
+    keys are first found from the key alone, and only their rows are ranked.
+    """
+    # A struct is never null, so the two joins get no filters of their own and can share one shuffle, if they need any.
+    keyed = rows.withColumn("_key", F.struct(key.alias("value")))
+    counts = keyed.groupBy("_key.value").count().where("count > 1 AND value IS NOT NULL")
+    repeated = materialize(counts.drop("count"), "repeated-keys").selectExpr("struct(value) AS _key")
+    unique = lookup(keyed, repeated, "_key", "left_anti").withColumn(mark, F.lit(False)).drop("_key")
+    contested = lookup(keyed, repeated, "_key", "left_semi").drop("_key")
+    return unique.unionByName(_ranked(contested, key if competes is None else F.when(competes, key), order, mark))
+
+
+def _ranked(rows: DataFrame, key: Column, order: Sequence[str], mark: str) -> DataFrame:
+    """Rows first compete in heats, and only the winners meet.
+
+    So no window holds more than a part of one input partition's rows of a hot key. The values spread its rows over the
+    heats of a partition, and the partitions spread identical copies.
     """
     latest_first = Window.partitionBy("_key", "_heat").orderBy(*(F.expr(value).desc_nulls_last() for value in order))
     beaten = F.col("_key").isNotNull() & (F.row_number().over(latest_first) > 1)

@@ -49,17 +49,10 @@ def graph_nodes(model: GraphModel, tables: Tables) -> DataFrame:
     return union_all(entity_nodes(tables[entity.name], entity) for entity in model.entities)
 
 
-def upsert(stored: DataFrame, delivered: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All delivered rows, and the stored rows whose key was not delivered. Both sides have one row per key."""
-    return delivered.unionByName(stored.join(delivered, list(key), "left_anti"))
-
-
-def upsert_with_actions(stored: DataFrame, delivered: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Like `upsert`, with an `action` that tells whether each row was `inserted`, `replaced` or `kept`."""
-    row = F.struct(*map(quoted, delivered.columns))
-    both = stored.select(*key, row.alias("old")).join(delivered.select(*key, row.alias("new")), list(key), "full")
-    action = F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "inserted").otherwise("replaced")
-    return both.select(F.coalesce("new", "old").alias("row"), action.alias("action")).select("row.*", "action")
+def with_upsert_actions(stored: DataFrame, delivered: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The delivered rows, with an `action` that tells whether an upsert has `inserted` or `replaced` each."""
+    known = stored.select(*key, F.lit("replaced").alias("action"))
+    return delivered.join(known, list(key), "left").fillna("inserted", ["action"])
 
 
 def property_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.frames import Tables, union_all
+from lakeloom.frames import Tables, computed_once, union_all
 from lakeloom.functions.text import literal, quoted
 from lakeloom.model import rules
 from lakeloom.model.rules import Rule
@@ -93,16 +93,17 @@ def screen(
     """
     values = typed_values_sql(rows, entity.types)
     marked, further = rows, []
+    for number, (foreign_key, known) in enumerate(parent_keys.items()):
+        marked = mark_orphans(marked, F.expr(values[foreign_key.column]), known, f"_orphan_{number}")
+        further.append(Check(rules.key_rule(foreign_key.parent), F.col(f"_orphan_{number}"), rules.FLAG))
     if deduplicate:
         declared = [values[column] for column in recency(list(entity.types)) if column in values]
         # The delivered spelling breaks the last ties, so that a task that is run again keeps the same row.
         order = list(dict.fromkeys([*declared, *map(quoted, values)]))
-        marked = mark_superseded(marked, F.when(passes_all(checks), F.expr(values[entity.key])), order, "_superseded")
-        further.append(Check(rules.DUPLICATE_KEY, F.col("_superseded"), rules.DEDUPLICATE))
-    for number, (foreign_key, known) in enumerate(parent_keys.items()):
-        marked = mark_orphans(marked, F.expr(values[foreign_key.column]), known, f"_orphan_{number}")
-        further.append(Check(rules.key_rule(foreign_key.parent), F.col(f"_orphan_{number}"), rules.FLAG))
-    return judge(marked, [*checks, *further]).selectExpr(*map(quoted, values), "failed_rules", "disposition")
+        marked = mark_superseded(marked, F.expr(values[entity.key]), order, "_superseded", passes_all(checks))
+        further.insert(0, Check(rules.DUPLICATE_KEY, F.col("_superseded"), rules.DEDUPLICATE))
+    judged = judge(marked, [*checks, *further]).selectExpr(*map(quoted, values), "failed_rules", "disposition")
+    return computed_once(judged, "failed_rules", "disposition")
 
 
 def classify_duplicates(superseded: DataFrame, survivors: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

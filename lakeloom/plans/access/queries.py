@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeloom.jobs.service_mart import MART_TABLES
+from lakeloom.model.call_center import CALL_CENTER
 from lakeloom.model.insurance import INSURANCE
+from lakeloom.model.rules import CANONICAL_TABLES
 from lakeloom.operators import access
 from lakeloom.sources.extracts import Extracts
-from lakeloom.sources.lakehouse import BRONZE, SILVER
+from lakeloom.sources.lakehouse import BRONZE, FRAMEWORK, SILVER
 
 
 def select_grantees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +17,11 @@ def select_grantees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def obsolete_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The privileges to revoke, as they are held on tables that the load no longer writes."""
-    loaded = [f"{layer}.{table}" for layer in (BRONZE, SILVER) for table in INSURANCE.table_names]
-    return access.grants_on_other_tables(Extracts(spark, data_dir).grants, loaded)
+    """The privileges to revoke, as they are held on tables that no job writes any more.
+
+    The framework layer holds only what the jobs keep for themselves, so nothing in it counts as obsolete.
+    """
+    sources = [*INSURANCE.table_names, *CALL_CENTER.table_names]
+    promoted = [*sources, *CANONICAL_TABLES.values(), *MART_TABLES]
+    live = [*(f"{BRONZE}.{table}" for table in sources), *(f"{SILVER}.{table}" for table in promoted)]
+    return access.grants_on_other_tables(Extracts(spark, data_dir).grants, live, FRAMEWORK)

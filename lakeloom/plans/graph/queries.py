@@ -12,10 +12,10 @@ from lakeloom.jobs.graph import run_graph, run_landed_graph
 from lakeloom.model.call_center import CALL_CENTER, HANDLED
 from lakeloom.model.insurance import CLAIM, CORE, INSURANCE, POLICY
 from lakeloom.model.specs import LOAD_DATE, GraphModel
-from lakeloom.operators import browse, edges, landed_nodes, nodes
+from lakeloom.operators import browse, edges, landed_nodes, neighbourhood, nodes
 from lakeloom.plans import FIRST_LOAD_UNTIL
 from lakeloom.session import materialize, scratch_folder
-from lakeloom.sources.datasets import Snapshots
+from lakeloom.sources.datasets import Upserts
 from lakeloom.sources.extracts import Extracts
 from lakeloom.sources.graph_store import GraphStore
 
@@ -53,18 +53,19 @@ def call_center_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def node_upsert(spark: SparkSession, data_dir: str, first_load_until: date = FIRST_LOAD_UNTIL) -> DataFrame:
     """The claim nodes after two deliveries, and whether the second inserted, replaced or kept each."""
-    schema = f"id string, {CLAIM.schema}, {LOAD_DATE} date, action string"
-    store = Snapshots(spark, scratch_folder(spark, "claim-nodes"), schema)
-    for delivery in Extracts(spark, data_dir).split(first_load_until):
-        delivered = delivery.latest(CLAIM).selectExpr(f"CAST({CLAIM.key} AS string) AS id", "*")
-        store.write(nodes.upsert_with_actions(store.read(), delivered, ["id"]))
-    return store.read()
+    schema = f"id string, {CLAIM.schema}, {LOAD_DATE} date, action string, delivery_no int"
+    store = Upserts(spark, scratch_folder(spark, "claim-nodes"), schema, key=["id"])
+    for number, delivery in enumerate(Extracts(spark, data_dir).split(first_load_until), start=1):
+        delivered = delivery.latest(CLAIM).selectExpr(f"string({CLAIM.key}) AS id", "*", f"{number} AS delivery_no")
+        store.write(nodes.with_upsert_actions(store.read(), delivered, ["id"]))
+    return store.read().withColumn("action", F.expr("IF(delivery_no = 1, 'kept', action)")).drop("delivery_no")
 
 
 def node_property_changes(spark: SparkSession, data_dir: str, first_load_until: date = FIRST_LOAD_UNTIL) -> DataFrame:
     """The properties that a second delivery would change or erase. The graph itself keeps no such history."""
     deliveries = Extracts(spark, data_dir).split(first_load_until)
-    return nodes.property_changes(*(nodes.graph_nodes(CORE, delivery.tables(CORE)) for delivery in deliveries))
+    before, after = (nodes.graph_nodes(INSURANCE, delivery.tables(INSURANCE)) for delivery in deliveries)
+    return nodes.property_changes(before, after)
 
 
 def edge_merge(spark: SparkSession, data_dir: str, first_load_until: date = FIRST_LOAD_UNTIL) -> DataFrame:
@@ -149,3 +150,11 @@ def match_typed_edge(spark: SparkSession, data_dir: str, page_size: int = 50) ->
         "dst_id AS call_id",
         "dst_properties['area_code'] AS area_code",
     )
+
+
+def browse_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paths within two hops of the best-connected node of each label, from the stored call-centre graph."""
+    store = GraphStore.scratch(spark)
+    run_landed_graph(CALL_CENTER, Extracts(spark, data_dir).lines, store)
+    around = neighbourhood.two_hops(store.edges(), neighbourhood.best_connected(store.edges()))
+    return neighbourhood.with_endpoints(around, store.nodes(), LOAD_DATE)

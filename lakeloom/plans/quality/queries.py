@@ -1,14 +1,19 @@
 """Queries that apply the quality rules, one at a time or all together."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeloom.frames import union_all
+from lakeloom.frames import concurrently, union_all
 from lakeloom.jobs import validation
 from lakeloom.jobs.bronze import run_bronze
+from lakeloom.jobs.key_rules import log_key_rules
 from lakeloom.jobs.routing import read_routed
 from lakeloom.jobs.silver import promote_with_rules
+from lakeloom.jobs.version_history import VersionHistory
 from lakeloom.model import rules
 from lakeloom.model.insurance import (
+    BUSINESS_KEYS,
     CALL,
     CALL_TYPE,
     CLAIM,
@@ -24,8 +29,10 @@ from lakeloom.model.insurance import (
     POLICY,
     SERVICE_REQUEST,
 )
-from lakeloom.model.specs import LOAD_DATE, GraphModel
+from lakeloom.model.specs import LOAD_DATE, Entity, GraphModel
 from lakeloom.operators import canonical, history, integrity, orphans, profiles, quality
+from lakeloom.plans import FIRST_LOAD_UNTIL
+from lakeloom.session import scratch_folder
 from lakeloom.sources.extracts import Extracts
 from lakeloom.sources.feeds import table_feeds
 from lakeloom.sources.lakehouse import Lakehouse
@@ -87,22 +94,27 @@ def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.check_foreign_keys(Extracts(spark, data_dir).keys(INSURANCE), FOREIGN_KEYS)
 
 
+def dq_referential_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged evidence of the fourteen key rules: each key that is missing, repeated or referred to in vain."""
+    return log_key_rules(Lakehouse.scratch(spark), Extracts(spark, data_dir).keys(INSURANCE))
+
+
 def dq_canonical_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call as a canonical Interaction, with the ways in which it does not conform."""
     mapped = canonical.interactions(Extracts(spark, data_dir).table(CALL))
-    return validation.enforce_canonical(Lakehouse.scratch(spark), "canonical_interaction", mapped)
+    return validation.enforce_canonical(Lakehouse.scratch(spark), rules.CANONICAL_TABLES["Interaction"], mapped)
 
 
 def dq_canonical_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer row as a canonical Party, with the ways in which it does not conform."""
     mapped = canonical.parties(Extracts(spark, data_dir).table(PARTY))
-    return validation.enforce_canonical(Lakehouse.scratch(spark), "canonical_party", mapped)
+    return validation.enforce_canonical(Lakehouse.scratch(spark), rules.CANONICAL_TABLES["Party"], mapped)
 
 
 def dq_canonical_intents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reason for every call and service request as a canonical Intent, with the ways it does not conform."""
     mapped = canonical.intents(*Extracts(spark, data_dir).each(CALL, CALL_TYPE, SERVICE_REQUEST))
-    return validation.enforce_canonical(Lakehouse.scratch(spark), "canonical_intent", mapped)
+    return validation.enforce_canonical(Lakehouse.scratch(spark), rules.CANONICAL_TABLES["Intent"], mapped)
 
 
 def dq_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +144,7 @@ def dq_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after their event each table's rows land, to choose how long children wait for their parents."""
-    return profiles.delivery_lags(EVENT_TIMES, Extracts(spark, data_dir).tables(CORE))
+    return profiles.delivery_lags(EVENT_TIMES, Extracts(spark, data_dir).tables(INSURANCE))
 
 
 def dq_cascade_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +160,23 @@ def dq_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
         data.latest(entity, business_key, *validity).selectExpr(
             f"'{entity.name}' AS table_name", f"{business_key} AS business_key", f"{entity.key} AS key", *validity
         )
-        for entity, business_key in ((PARTY, "party_bk"), (POLICY, "policy_bk"))
+        for entity, business_key in BUSINESS_KEYS.items()
     )
     return history.history_faults(versions, ["table_name", "business_key"], "key")
+
+
+def version_history_merge_job(
+    spark: SparkSession, data_dir: str, first_load_until: date = FIRST_LOAD_UNTIL
+) -> DataFrame:
+    """The stored versions of customers and policies after two deliveries, and whether each one's period was mended."""
+
+    def merged(entity: Entity) -> DataFrame:
+        stored = VersionHistory(spark, scratch_folder(spark, "history"), entity, BUSINESS_KEYS[entity])
+        for delivery in Extracts(spark, data_dir).split(first_load_until):
+            stored.merge(delivery.table(entity))
+        named = f"'{entity.name}' AS table_name", f"{entity.key} AS key_value", f"{stored.business_key} AS business_key"
+        return stored.versions().selectExpr(
+            *named, "version_no", "effective_dtm", "expiry_dtm", "current_ind", "repaired"
+        )
+
+    return union_all(concurrently(spark, merged, BUSINESS_KEYS))

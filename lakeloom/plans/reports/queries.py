@@ -2,21 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeloom.jobs.service_mart import build_service_mart
 from lakeloom.model.insurance import (
     AGENT,
     AGENT_EVENT,
     CALL,
     CALL_TYPE,
     CLAIM,
+    COVERAGE,
     PARTY,
     PAYMENT,
     POLICY,
     PRODUCT,
     SERVICE_REQUEST,
+    SERVICE_WORK,
     TERMINATION,
 )
 from lakeloom.operators import calls, claims, customers
+from lakeloom.operators.coverage import check_coverage
 from lakeloom.sources.extracts import Extracts
+from lakeloom.sources.lakehouse import Lakehouse
 
 
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +52,15 @@ def calls_after_claim(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_policy_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The policy version in force on each claim's day of loss, exposing claims that are linked to another."""
     return claims.policy_at_loss(*Extracts(spark, data_dir).each(CLAIM, POLICY))
+
+
+def claim_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each claim had a cover in force on its day of loss, and stays within the limits of those covers."""
+    data = Extracts(spark, data_dir)
+    covers = data.latest(COVERAGE, "policy_sk", "coverage_limit_amt", "effective_dt", "expiration_dt")
+    return check_coverage(data.latest(CLAIM, "policy_sk", "loss_dt", "claimed_amt"), covers)
+
+
+def service_request_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work on service requests by request type and month, quarter and year, over a date dimension built for it."""
+    return build_service_mart(Lakehouse.scratch(spark), *Extracts(spark, data_dir).each(SERVICE_WORK, SERVICE_REQUEST))

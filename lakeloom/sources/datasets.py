@@ -100,28 +100,37 @@ class Upserts(Increments):
 
     FULL_EVERY = 20
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, key: Sequence[str]):
-        super().__init__(spark, root, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, root, schema, partition_by)
         self.key = key
 
     def write(self, rows: DataFrame, number: int | None = None) -> bool:
         written = len(self.commits.folders())
         if written and written % self.FULL_EVERY == 0:
-            rows = self._newest(rows.unionByName(self._since_last_full(), allowMissingColumns=True))
+            rows = self._overlaid(self.read(), rows, rows)
         return super().write(rows, number)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; with `keys`, only those of the keys that occur in it."""
-        rows = self._since_last_full(before)
-        if keys is not None:
-            rows = rows.join(keys.select(*self.key).distinct(), list(self.key), "left_semi")
-        return self._newest(rows)
-
-    def _since_last_full(self, before: int | None = None) -> DataFrame:
         folders = list(self.commits.folders(before).values())
-        return self._scan(folders[(len(folders) - 1) // self.FULL_EVERY * self.FULL_EVERY :])
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        """Each key's rows from its last `commit`. Rows without one are yet to be written, and so are the newest."""
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc_nulls_first("commit")))
-        return rows.withColumn("commit", age).where(F.col("commit") == 1).select(*self.schema.names)
+        folders = folders[(len(folders) - 1) // self.FULL_EVERY * self.FULL_EVERY :]
+        full, changes = self._scan(folders[:1]).drop("commit"), self._scan(folders[1:])
+        if keys is not None:
+            wanted = keys.select(*self.key).distinct()
+            full, changes = (rows.join(wanted, list(self.key), "left_semi") for rows in (full, changes))
+        if len(folders) > 1:
+            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
+            full = self._overlaid(full, changes.withColumn("commit", age).where("commit = 1").drop("commit"), changes)
+        return full.select(*self.schema.names)
+
+    def _overlaid(self, older: DataFrame, newer: DataFrame, newer_keys: DataFrame) -> DataFrame:
+        """The bulk of the rows is only filtered by the keys that changed, and never ranked."""
+        replaced = newer_keys.select(F.struct(*self.key).alias("_replaced"))
+        return older.join(replaced, F.struct(*self.key) == F.col("_replaced"), "left_anti").unionByName(newer)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.frames import small_table
 from lakeloom.model.specs import GraphModel
 from lakeloom.operators.edges import EDGE_COLUMNS, EDGE_SCHEMA, MATCHED, with_endpoint_status
-from lakeloom.operators.nodes import NODE_SCHEMA, upsert
+from lakeloom.operators.nodes import NODE_SCHEMA
 from lakeloom.session import materialize, scratch_folder
 from lakeloom.sources import files
-from lakeloom.sources.datasets import Increments, Snapshots
+from lakeloom.sources.datasets import Increments, Upserts
 
 
 class GraphStore:
@@ -20,7 +22,7 @@ class GraphStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._nodes = Snapshots(spark, f"{root}/nodes", NODE_SCHEMA, partition_by=["label"])
+        self._nodes = Upserts(spark, f"{root}/nodes", NODE_SCHEMA, key=["label", "id"], partition_by=["label"])
         self._edges = Increments(spark, f"{root}/edges", EDGE_SCHEMA, partition_by=["rel_type"])
 
     @classmethod
@@ -38,15 +40,22 @@ class GraphStore:
         return self._edges.read()
 
     def upsert_nodes(self, nodes: DataFrame) -> None:
-        """Insert new ids, replace all properties of known ids and keep the rest. `nodes` has one row per node."""
-        self._nodes.write(upsert(self.nodes(), nodes, ["label", "id"]))
+        """Insert new ids, replace all properties of known ids and keep the rest. `nodes` has one row per node.
+
+        Only the nodes that are new or differ from the stored ones are written.
+        """
+        stored = self.nodes()
+        unchanged = " AND ".join(f"new.{column} <=> old.{column}" for column in stored.columns)
+        self._nodes.write(nodes.alias("new").join(stored.alias("old"), F.expr(unchanged), "left_anti"))
 
-    def merge_edges(self, edges: DataFrame) -> DataFrame:
+    def merge_edges(self, edges: DataFrame, rel_types: Collection[str] | None = None) -> DataFrame:
         """Add those of the distinct `edges` that are not stored yet, and return them from the store.
 
-        The caller vouches for their endpoints; otherwise use `submit_edges`.
+        The caller vouches for their endpoints; otherwise use `submit_edges`. If they are all of `rel_types`, saying so
+        spares reading the stored edges of other types.
         """
-        self._edges.write(edges.join(self.edges(), list(EDGE_COLUMNS), "left_anti"))
+        stored = self.edges() if rel_types is None else self.edges().where(F.col("rel_type").isin(*rel_types))
+        self._edges.write(edges.join(stored, list(EDGE_COLUMNS), "left_anti"))
         return self._edges.last_written()
 
     def submit_edges(self, edges: DataFrame) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeloom.errors import SourceError
-from lakeloom.frames import concurrently, row_counts
+from lakeloom.frames import concurrently, row_counts, small_table
 from lakeloom.functions.text import literal, quoted
 from lakeloom.session import scratch_folder, unique_name
 from lakeloom.sources import files
@@ -23,6 +23,8 @@ LAYERS = (BRONZE, SILVER, FRAMEWORK)
 
 _DROPPED = "_DROPPED"
 
+RowCounts = dict[tuple[str, str], int]
+
 
 @dataclass(frozen=True)
 class StagedTable:
@@ -104,6 +106,23 @@ class Lakehouse:
         rows.observe(written, F.count("*").alias("rows")).write.format(self.file_format).save(folder)
         return StagedTable(layer, table, folder, rows.schema, written.get["rows"])
 
+    def stage_split(self, rows: DataFrame, shares: Mapping[tuple[str, str], Column]) -> list[StagedTable]:
+        """Like `stage` for several tables of one schema, in one pass. Each row meets the condition of just one."""
+        folder, written = f"{self.root}/staging/{unique_name()}", Observation()
+        counts = (F.count_if(condition).alias(str(number)) for number, condition in enumerate(shares.values()))
+        share = F.coalesce(*(F.when(condition, number) for number, condition in enumerate(shares.values())))
+        observed = rows.observe(written, *counts).withColumn("share_no", share)
+        observed.write.format(self.file_format).partitionBy("share_no").save(folder)
+
+        def adopt(number: int, layer: str, table: str) -> StagedTable:
+            if not (row_count := written.get.get(str(number))):
+                return self.stage(layer, table, small_table(self.spark, [], rows.schema))
+            target = self._commits(layer, table).new_folder()
+            files.move(self.spark, f"{folder}/share_no={number}", target)
+            return StagedTable(layer, table, target, rows.schema, row_count)
+
+        return [adopt(number, *target) for number, target in enumerate(shares)]
+
     def publish(self, staged: StagedTable) -> None:
         """Point the catalog at the staged rows. Only a change of schema makes the table disappear for a moment."""
         layer, table = staged.layer, staged.table
@@ -122,9 +141,11 @@ class Lakehouse:
         self.publish(self.stage(layer, table, rows))
         return self.read(layer, table)
 
-    def replace_all(self, contents: Mapping[tuple[str, str], DataFrame]) -> dict[tuple[str, str], int]:
+    def replace_all(self, contents: Mapping[tuple[str, str], DataFrame]) -> RowCounts:
         """Replace several `(layer, table)`s and return their row counts. None changes unless all could be written."""
-        staged = concurrently(self.spark, lambda target: self.stage(*target, contents[target]), contents)
+        return self.publish_all(concurrently(self.spark, lambda table: self.stage(*table, contents[table]), contents))
+
+    def publish_all(self, staged: Sequence[StagedTable]) -> RowCounts:
         concurrently(self.spark, self.publish, staged)
         return {(table.layer, table.table): table.row_count for table in staged}
 

@@ -1,8 +1,9 @@
-"""The append-only logs in the framework layer: one of table loads, one of quality evidence."""
+"""The append-only logs in the framework layer: of what each run wrote, of quality evidence and of faulty keys."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import astuple, dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,16 @@ from lakeloom.functions.text import literal
 from lakeloom.model.rules import Rule
 from lakeloom.session import unique_name
 from lakeloom.sources.datasets import Increments
-from lakeloom.sources.lakehouse import FRAMEWORK, Lakehouse
+from lakeloom.sources.lakehouse import BRONZE, FRAMEWORK, SILVER, Lakehouse
 
 SUCCESS = "success"
 FAILED = "failed"
 
+# The steps of the graph stage.
+GATE = "gate"
+NODES = "nodes"
+EDGES = "edges"
+
 
 class _Log:
     """A catalog table with one partition per append, so that an append shows whole or not at all."""
@@ -58,8 +64,13 @@ class LoadStatus:
 
 
 class AuditLog(_Log):
-    """`framework.audit_log`: one record per attempted table load. Each job's runs are numbered from 1."""
+    """`framework.audit_log`: one record for each table, gate, label and relationship that a step has attempted.
+
+    Runs are numbered from 1. A step goes on with the latest run unless that has already come as far, so the steps of
+    a load share their number whether they are started together or one by one.
+    """
 
+    STEPS = (BRONZE, SILVER, GATE, NODES, EDGES)
     SCHEMA = (
         "run_no int, job_name string, table_name string, status string, "
         "start_time timestamp, end_time timestamp, records bigint, error string"
@@ -67,10 +78,37 @@ class AuditLog(_Log):
 
     def __init__(self, lake: Lakehouse):
         super().__init__(lake, "audit_log", self.SCHEMA)
+        self._last_runs: dict[str, int] | None = None if self._entries.commits.latest() else {}
 
     def record_run(self, job_name: str, loads: Iterable[LoadStatus]) -> None:
-        last_run = self.read().where(F.col("job_name") == job_name).agg(F.max("run_no")).first()[0] or 0
-        self._append(small_table(self.spark, [(last_run + 1, job_name, *astuple(load)) for load in loads], self.SCHEMA))
+        if self._last_runs is None:
+            self._last_runs = dict(self.read().groupBy("job_name").max("run_no").collect())
+        latest = max(self._last_runs.values(), default=1)
+        earlier = self.STEPS[: self.STEPS.index(job_name)] if job_name in self.STEPS else ()
+        run_no = latest + any(run == latest and job not in earlier for job, run in self._last_runs.items())
+        records = small_table(self.spark, [(run_no, job_name, *astuple(load)) for load in loads], self.SCHEMA)
+        self._append(records.coalesce(1))
+        self._last_runs[job_name] = run_no
+
+
+@contextmanager
+def audited(trail: AuditLog | None, job_name: str, names: Iterable[str]) -> Iterator[dict[str, int]]:
+    """Record a step in `trail`, if there is one: as failed if the block raises, else with the counts that it sets."""
+    started, records, error = datetime.now(UTC), dict.fromkeys(names, 0), None
+    try:
+        yield records
+    except BaseException as raised:
+        error = reason_of(raised)
+        raise
+    finally:
+        if trail and records:
+            outcome = (FAILED if error else SUCCESS, started, datetime.now(UTC))
+            trail.record_run(job_name, [LoadStatus(name, *outcome, count, error) for name, count in records.items()])
+
+
+def reason_of(error: BaseException) -> str:
+    """An error's kind and message, without the JVM's stack."""
+    return f"{type(error).__name__}: {error}".split("\n\tat ")[0]
 
 
 class QualityLog(_Log):
@@ -94,6 +132,23 @@ class QualityLog(_Log):
         return self.read().where(F.col("run_id") == self.run_id)
 
 
+class KeyLog(_Log):
+    """`framework.key_log`: every key value that a key rule has found missing, repeated or unresolved, by run."""
+
+    SCHEMA = (
+        "run_id string, rule_id string, table_name string, column_name string, key_value bigint, problem string, "
+        "row_count bigint, first_load_dt date, rule_level string, severity string, disposition string"
+    )
+
+    def __init__(self, lake: Lakehouse):
+        super().__init__(lake, "key_log", self.SCHEMA)
+
+    def append(self, findings: DataFrame, run_id: str) -> DataFrame:
+        """Store the findings under the id of their run in the quality log, and return them as stored."""
+        self._append(findings.withColumn("run_id", F.lit(run_id)))
+        return self._entries.last_written().drop("run_id")
+
+
 def evidence(findings: DataFrame, rule: Rule, details: Sequence[str] = (), **log_columns: Column) -> DataFrame:
     """Turn a rule's findings into quality-log entries.
 

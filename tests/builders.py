@@ -28,20 +28,36 @@ def hour(number):
 
 def entity_table(spark, entity, columns, rows):
     """A table with all of an entity's columns. Those not among the space-separated `columns` are null."""
+    return small_table(spark, _completed(entity, columns, rows), f"{entity.schema}, load_dt date")
+
+
+def _completed(entity, columns, rows):
     given = [{"load_dt": day(1)} | dict(zip(columns.split(), row, strict=True)) for row in rows]
-    complete = [[row.get(column) for column in entity.types] for row in given]
-    return small_table(spark, complete, f"{entity.schema}, load_dt date")
+    return [[row.get(column) for column in entity.types] for row in given]
 
 
 def landed_lines(spark, files):
     """Landed lines from `{(source, file name): [header, line, ...]}`. Each file lands a day after the one before."""
+    return small_table(spark, _lines_of(files), LINES_SCHEMA)
+
+
+def _lines_of(files):
     line_ids = count(1)
-    lines = [
+    return [
         (next(line_ids), source, name, line_no, header, line, day(number))
         for number, ((source, name), (header, *body)) in enumerate(files.items(), start=1)
         for line_no, line in enumerate(body, start=2)
     ]
-    return small_table(spark, lines, LINES_SCHEMA)
+
+
+def write_extracts(folder, tables, files=None, grants=()):
+    """A folder of extracts from `{entity: (columns, rows)}` as for `entity_table`, and files as for `landed_lines`."""
+    for entity in CORE.entities:
+        rows = _completed(entity, *tables.get(entity, ("", [])))
+        _write_parquet(folder, entity.name, rows, f"{entity.schema}, load_dt date")
+    _write_parquet(folder, "landing_lines", _lines_of(files or {}), LINES_SCHEMA)
+    _write_parquet(folder, "table_grants", grants, GRANTS_SCHEMA)
+    return str(folder)
 
 
 def write_files(folder, files):

@@ -1,14 +1,20 @@
 """The commands, from CSV folders to the exported graph. The files' contents are made up."""
 
+import json
+import re
+
 import pytest
 
 from lakeloom import cli
 from lakeloom.frames import small_table
-from lakeloom.model.insurance import HAS_TERMINATION
+from lakeloom.jobs.routing import quarantine_of
+from lakeloom.model.insurance import AGENT_EVENT, CALL, HAS_AGENT_EVENT, HAS_TERMINATION, TERMINATION
 from lakeloom.model.specs import GraphModel
 from lakeloom.session import unique_name
 from lakeloom.sources.extracts import GRANTS_SCHEMA
 from lakeloom.sources.graph_store import GraphStore
+from lakeloom.sources.lakehouse import Lakehouse
+from lakeloom.sources.logs import AuditLog, QualityLog
 from tests.builders import landed_lines, write_files
 from tests.compare import bag, rows_of
 
@@ -39,6 +45,10 @@ def graph(spark, tmp_path):
     return GraphStore(spark, str(tmp_path / "graph"))
 
 
+def reopened(spark, tmp_path):
+    return Lakehouse.open(spark, str(tmp_path / "lake"), f"run_{unique_name()}_")
+
+
 def test_the_stages_can_run_one_by_one(run, graph, tmp_path, capsys):
     assert [run(command) for command in ("bronze", "silver", "reconcile", "audit", "graph", "export")] == [0] * 6
     assert rows_of(graph.edges(), "src_id", "dst_id") == EDGES
@@ -49,6 +59,58 @@ def test_the_stages_can_run_one_by_one(run, graph, tmp_path, capsys):
     assert run("browse", "--type", "HAS_TERMINATION") == 0
     assert '"channel_cd":"CHAT"' in capsys.readouterr().out
 
+    def channels_shown(*command):
+        assert run(*command) == 0
+        return set(re.findall("VOICE|CHAT", capsys.readouterr().out))
+
+    assert channels_shown("browse", "--from-label", "TerminationCallDetail") == set()
+    assert channels_shown("nodes", "--label", "RouteCallDetail") == {"VOICE", "CHAT"}
+    assert channels_shown("expand", "--label", "TerminationCallDetail", "--id", "11") == {"VOICE"}
+
+
+@pytest.mark.parametrize("rules", [(), ("--enforce-rules",)])
+def test_the_stages_and_the_whole_load_make_the_same_graph_of_awkward_keys(spark, run, graph, tmp_path, rules):
+    calls = f"route_call_sk,contact_id\n{2**53},007\n{2**53 + 1},007\n1e3,008\n12,009\n"
+    events = f"agent_event_sk,route_call_sk\n1,12.0\n2,{2**53 + 1}\n"
+    write_files(tmp_path, {"calls/1.csv": calls, "raw/agent_event_details/1.csv": events})
+    cli.MODELS["insurance"], source = GraphModel.of(HAS_AGENT_EVENT), f"--source=route_call_details={tmp_path}/calls"
+    whole = GraphStore(spark, str(tmp_path / "whole"))
+    assert run("load", source, f"--graph={whole.root}", f"--lake={tmp_path}/other", *rules) == 0
+    assert [run("bronze", source), run("silver", *rules), run("graph")] == [0] * 3
+
+    assert rows_of(graph.nodes()) == rows_of(whole.nodes())
+    assert rows_of(graph.edges()) == rows_of(whole.edges())
+    assert rows_of(graph.edges(), "src_id", "dst_id") == bag([(str(2**53 + 1), "2")])
+    stored = graph.nodes().where("label = 'RouteCallDetail'").orderBy("id").collect()
+    assert [json.loads(node.properties) for node in stored] == [
+        {"id": str(key), "route_call_sk": key, "contact_id": contact}
+        for key, contact in ((12, "009"), (2**53, "007"), (2**53 + 1, "007"))
+    ]
+    if rules:
+        held = [reopened(spark, tmp_path).read(*quarantine_of(entity.name)) for entity in (CALL, AGENT_EVENT)]
+        assert [[row.route_call_sk for row in rows.collect()] for rows in held] == [["1e3"], ["12.0"]]
+
+
+def test_further_rules_hold_a_drifted_file_back_and_every_stage_leaves_a_trail(spark, run, tmp_path):
+    files = {
+        "route_call_details/1.csv": ",".join(CALL.columns) + "\n1\n2\n",
+        "terminate_calls/1.csv": ",".join(TERMINATION.columns) + "\n11,1\n",
+        "terminate_calls/2.csv": ",".join(TERMINATION.columns) + ",colour\n12,2\n",
+    }
+    write_files(tmp_path / "raw", files)
+    assert [run("bronze"), run("silver", "--rules", "schema", "keys"), run("graph"), run("load")] == [0, 0, 1, 0]
+
+    lake = reopened(spark, tmp_path)
+    logged = QualityLog(lake).read()
+    assert [row.subject[-5:] for row in logged.where("NOT passed AND subject IS NOT NULL").collect()] == ["2.csv"]
+    assert {"ENG_DQ_REF13", "ENG_DQ_REF14"} <= {row.rule_id for row in logged.where("passed").collect()}
+    trail = AuditLog(lake).read().where("start_time <= end_time")
+    assert rows_of(trail.groupBy("run_no", "job_name", "status").sum("records")) == bag(
+        [(1, "bronze", "success", 4), (1, "silver", "success", 3), (1, "gate", "failed", 0)]
+        + [(2, step, "success", records) for step, records in zip(AuditLog.STEPS, (4, 4, 0, 4, 2), strict=True)]
+    )
+    assert "missing_children=1" in trail.where("status = 'failed'").first().error
+
 
 def test_a_failed_gate_leaves_the_graph_empty_until_the_rules_are_enforced(run, graph, tmp_path, caplog):
     write_files(tmp_path / "raw", {"terminate_calls/resent.csv": "termination_call_sk,route_call_sk\n12,2\n"})

@@ -11,15 +11,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lakeloom.errors import SourceError
+from lakeloom.errors import LossyTypeError, SourceError
 from lakeloom.frames import small_table
 from lakeloom.functions.csv_text import parse_sql, split_fields
+from lakeloom.jobs.bronze import load_bronze
 from lakeloom.model.insurance import COVERAGE, PARTY
 from lakeloom.model.specs import TIMESTAMP, WHOLE_SECONDS
 from lakeloom.operators.column_types import infer_types, with_declared_types
 from lakeloom.session import temporary_settings
-from lakeloom.sources import csv_folders, landing
-from lakeloom.sources.feeds import ConformedFeed, CsvFeed
+from lakeloom.sources import csv_folders, csv_headers, landing
+from lakeloom.sources.feeds import INFERRED, ConformedFeed, CsvFeed
 from tests.builders import entity_table, landed_lines, write_files
 from tests.compare import bag, rows_of
 
@@ -77,22 +78,44 @@ def test_a_single_value_decides_the_inferred_type(spark):
     assert [row.data_type for row in inferred] == [data_type for data_type, _ in columns]
 
 
-def test_a_key_inferred_as_double_gets_its_declared_type_back(spark):
-    keys = small_table(spark, [(12.0,), (1e7,), (1.5,), (None,)], "party_sk double")
-    assert [row[0] for row in with_declared_types(keys, PARTY.types).collect()] == [12, 10_000_000, None, None]
+@pytest.mark.parametrize("column", ["party_sk double", "party_bk int", "date_of_birth timestamp_ntz"])
+def test_a_type_that_has_changed_the_delivered_values_is_refused(spark, column):
+    with pytest.raises(LossyTypeError, match=column.split()[0]):
+        with_declared_types(small_table(spark, [], column), PARTY.types)
 
 
-def test_other_inferred_types_give_way_to_the_declared_ones(spark):
-    inferred = "coverage_sk int, deductible_amt double, effective_dt int"
-    typed = with_declared_types(small_table(spark, [(1, 10.1, 2024), (2, 1.005, None)], inferred), COVERAGE.types)
-    assert [data_type for _, data_type in typed.dtypes] == ["bigint", "decimal(18,2)", "date"]
-    assert rows_of(typed) == bag([(1, Decimal("10.10"), None), (2, None, None)])
+def test_harmless_types_give_way_to_the_declared_ones(spark):
+    typed = with_declared_types(small_table(spark, [(1, 2024)], "coverage_sk int, effective_dt int"), COVERAGE.types)
+    assert [data_type for _, data_type in typed.dtypes] == ["bigint", "date"]
+    assert rows_of(typed) == bag([(1, None)])
+
+
+def test_only_the_columns_that_an_entity_does_not_declare_are_inferred(spark, tmp_path):
+    folder = write_files(tmp_path, {"1.csv": "party_sk,party_bk,visits\n1e3,007,007\n"})
+    assert rows_of(CsvFeed.of(PARTY, folder, INFERRED).read(spark)) == bag([("1e3", "007", 7)])
+
+
+@pytest.mark.parametrize("unclosed", [{2}, {2, 500}])
+def test_an_unclosed_quote_harms_only_its_line_or_fails_the_source(spark, lake, tmp_path, unclosed):
+    lines = (f'{n},"cut off\n' if n in unclosed else f"{n},x\n" for n in range(1000))
+    folder = write_files(tmp_path, {"1.csv": "a,b\n" + "".join(lines)})
+    loads = load_bronze(lake, [CsvFeed("by_line", folder), CsvFeed("across_lines", folder, multi_line=True)])
+    assert [(load.status, load.records) for load in loads] == [("success", 1000), ("failed", 0)]
+
+
+def test_headers_are_found_without_scanning_unless_arrow_cannot_open_a_file(spark, tmp_path, monkeypatch):
+    folder = write_files(tmp_path, {"1 é.csv": "\n \na,b\n1,2\n", "empty.csv": " \n"})
+    with monkeypatch.context() as patch:
+        patch.delattr(csv_headers, "filled_lines")
+        assert csv_headers.file_headers(spark, folder)[1] == ["a,b"]
+    spark.range(1).toDF("c").coalesce(1).write.csv(str(tmp_path / "packed"), header=True, compression="deflate")
+    assert rows_of(csv_folders.read_text(spark, folder)) == bag([("1", "2", None), (None, None, "0")])
 
 
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_files_are_matched_by_column_name(spark, tmp_path, multi_line):
     files = {
-        "first.csv": "a,b\n1,2\n\n  \n3\n4,5,6\n,\n\t\n",
+        "first.csv": "a,b\n1,2\n\n  \n3\n4,5,6\n,\n\t\na,b\n",
         "later [2] 100%.csv": "\ufeffB,A,C\r\n7,8,9\r\n",
         "nested/repeated names.csv": "a,,A,b\n10,11,12,13\n",
         "only a header.csv": "a,b\n",
@@ -106,6 +129,7 @@ def test_files_are_matched_by_column_name(spark, tmp_path, multi_line):
             ("4", "5", None),
             (None, None, None),
             ("\t", None, None),
+            ("a", "b", None),
             ("8", "7", "9"),
             ("10", "13", None),
             ("15", None, "14"),
@@ -117,8 +141,9 @@ def test_files_that_are_split_over_many_tasks_keep_their_own_header(spark, tmp_p
     body = "".join(f"{n},x\n" for n in range(300))
     folder = write_files(tmp_path, {"1.csv": f"a,b\n{body}", "2.csv": f"b,a\n{body}"})
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        found = rows_of(csv_folders.read_text(spark, folder, multi_line=False))
-    assert found == bag(row for n in range(300) for row in ((str(n), "x"), ("x", str(n))))
+        found = csv_folders.read_text(spark, folder).withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in found}) > 10
+    assert bag(row[:2] for row in found) == bag(row for n in range(300) for row in ((str(n), "x"), ("x", str(n))))
 
 
 def test_a_feed_infers_types_over_all_its_files(spark, tmp_path):
@@ -147,7 +172,8 @@ def test_values_survive_a_trip_through_csv_in_any_time_zone(spark, tmp_path):
     parties = entity_table(spark, PARTY, "party_name effective_dtm date_of_birth", rows)
     with temporary_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         csv_folders.write_table(parties, str(tmp_path / "party"))
-        assert rows_of(CsvFeed("party", str(tmp_path / "party"), PARTY.types).read(spark)) == rows_of(parties)
+        feed = CsvFeed("party", str(tmp_path / "party"), PARTY.types, multi_line=True)
+        assert rows_of(feed.read(spark)) == rows_of(parties)
 
 
 def test_a_long_landed_file_is_written_in_parts_that_read_as_one(spark, tmp_path, monkeypatch):

@@ -24,7 +24,8 @@ from lakeloom.plans import FIRST_LOAD_UNTIL
 from lakeloom.plans.expected import with_views
 from lakeloom.plans.graph import queries
 from lakeloom.session import temporary_settings
-from tests.builders import day, entity_table, landed_lines
+from lakeloom.sources.datasets import Commits
+from tests.builders import day, entity_table, landed_lines, write_extracts
 from tests.compare import bag, rows_of, sql_rows
 
 OWNERSHIP = GraphModel.of(OWNS)
@@ -150,6 +151,22 @@ def test_the_graph_only_grows_and_a_rerun_changes_nothing(spark, store):
         assert {node.id: json.loads(node.properties).get("party_name") for node in parties} == {"1": "gone", "2": None}
 
 
+def test_an_upsert_writes_only_the_nodes_that_change(spark, store):
+    for name in ("b", "renamed"):
+        store.upsert_nodes(graph_nodes(OWNERSHIP, ownership(spark, [(1, "a"), (2, name)], [(7, 1)])))
+    assert rows_of(spark.read.parquet(Commits(spark, f"{store.root}/nodes").latest()), "label", "id") == bag(
+        [("Party", "2")]
+    )
+    assert rows_of(store.nodes().selectExpr("id", "contains(properties, 'renamed')")) == bag(
+        [("1", False), ("2", True), ("7", False)]
+    )
+
+
+def test_a_broken_gate_blocks_every_label_and_relationship(spark, tmp_path):
+    load = queries.graph_load_job(spark, write_extracts(tmp_path, {CALL: ("route_call_sk", [(1,)])}))
+    assert rows_of(load.drop("name")) == {("node", "blocked", 0, 0, 0): 13, ("edge", "blocked", 0, 0, 0): 12}
+
+
 def test_only_edges_between_stored_nodes_are_merged(spark, store):
     tables = ownership(spark, [(1, "a")], [(7, 1), (8, 7)])
     store.upsert_nodes(graph_nodes(OWNERSHIP, tables))

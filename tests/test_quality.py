@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from lakeloom.errors import ReconciliationError
 from lakeloom.jobs import reconciliation, validation
 from lakeloom.jobs.bronze import run_bronze
+from lakeloom.jobs.full_load import refresh_layers
+from lakeloom.jobs.key_rules import log_key_rules
 from lakeloom.jobs.routing import quarantine_of, rejects_of
 from lakeloom.jobs.silver import copy_to_silver, promote_with_rules
+from lakeloom.jobs.version_history import VersionHistory
 from lakeloom.model import rules
-from lakeloom.model.insurance import CALL, CLAIM, COVERAGE, HAS_COVERAGE, HAS_PAYMENT, PARTY, PAYMENT, POLICY
+from lakeloom.model.insurance import CALL, CLAIM, COVERAGE, HAS_COVERAGE, HAS_PAYMENT, INSURANCE, PARTY, PAYMENT, POLICY
 from lakeloom.model.specs import GraphModel
 from lakeloom.operators import canonical, quality
-from lakeloom.sources.feeds import LandedFeed, TableFeed
+from lakeloom.sources.extracts import Extracts
+from lakeloom.sources.feeds import CsvFeed, LandedFeed, TableFeed
 from lakeloom.sources.lakehouse import BRONZE, SILVER
-from lakeloom.sources.logs import QualityLog
-from tests.builders import day, entity_table, landed_lines
+from lakeloom.sources.logs import KeyLog, QualityLog
+from tests.builders import day, entity_table, hour, landed_lines, write_extracts, write_files
 from tests.compare import bag, rows_of
 
 COVERS = ["coverage_sk,policy_sk,deductible_amt", "1,7,9", "01,7,10", "2,8,1", ",7,1", "3,x,1.005"]
@@ -141,3 +145,52 @@ def test_layers_with_equal_counts_but_other_keys_do_not_reconcile(spark, lake):
         reconciliation.reconcile_layers(lake, [PARTY])
     assert logged(lake, "passed") == bag([(False, "ENG_DQ_MED01", 2, 0)])
     assert lake.superseded_folders(BRONZE, PARTY.name) == lake.superseded_folders(SILVER, PARTY.name) == []
+
+
+def test_a_row_takes_the_first_outcome_of_all_the_rules(spark, lake, tmp_path):
+    def party(key, name="Made Up", kind="PERSON", born="1990-01-01"):
+        values = {"party_sk": key, "enterprise_customer_id": "c", "party_bk": "01", "party_name": name}
+        values |= {"party_type_cd": kind, "date_of_birth": born}
+        return ",".join(values.get(column, "") for column in PARTY.columns)
+
+    sound = [party("1"), party("1", "Made Up Too"), party("", kind="robot"), party("2", "", "robot")]
+    sound += [party("3", born="2024"), party("4", kind="robot"), party("4")]
+    files = {"sound.csv": "\n".join([",".join(PARTY.columns), *sound]), "narrow.csv": "party_sk,party_bk\n1,x\n,y"}
+    model = GraphModel((PARTY,), ())
+    feeds = [CsvFeed.of(PARTY, write_files(tmp_path, files))]
+    _, outcomes = refresh_layers(model, feeds, lake, rules.RuleSet.published(model))
+
+    assert rows_of(outcomes) == bag([("party", 9, 2, 1, 2, 1, 1, 2, 0, True)])
+    assert rows_of(lake.read(SILVER, "party"), "party_sk", "party_name") == bag([(1, "Made Up Too"), (4, "Made Up")])
+    assert rows_of(lake.read(*quarantine_of("party")), "party_sk", "disposition") == bag(
+        [("1", "hold"), (None, "hold"), ("2", "quarantine"), ("3", "quarantine"), ("4", "nonconforming")]
+    )
+    entries = logged(lake, "subject")
+    assert entries["Party.type", "ENG_DQ_CAN01", 9, 5] == 1
+    published = {rule.rule_id for rule in vars(rules).values() if isinstance(rule, rules.Rule)}
+    assert {entry[1] for entry in entries} == published | {"ENG_DQ_REF01"}
+
+
+def test_all_fourteen_key_rules_are_logged_on_each_run(spark, lake, tmp_path):
+    policies = ("policy_sk party_sk property_sk", [(1, 7, 3), (1, 7, 3), (None, None, None)])
+    keys = Extracts(spark, write_extracts(tmp_path, {POLICY: policies})).keys(INSURANCE)
+    first, second = (log_key_rules(lake, keys) for _ in range(2))
+    own = [(f"ENG_DQ_REF0{n}", *finding) for n in (2, 3) for finding in ((1, "duplicate", 2), (None, "null_key", 1))]
+    shown = ("rule_id", "key_value", "problem", "row_count")
+    assert rows_of(first, *shown) == rows_of(second, *shown) == bag([("ENG_DQ_REF01", 7, "unresolved", 2), *own])
+    assert KeyLog(lake).read().count() == 10
+    verdicts = [(f"ENG_DQ_REF{n:02d}", n > 3) for n in range(1, 15)] + [("KEY_PROPERTY", None), ("KEY_DATE", None)]
+    assert rows_of(QualityLog(lake).read(), "rule_id", "passed") == bag(verdicts * 2)
+
+
+def test_corrections_mend_both_histories_and_an_old_delivery_changes_nothing(spark, tmp_path):
+    columns = "party_sk party_bk effective_dtm current_ind load_dt"
+    first = [(key, "a", hour(key), "Y", day(1)) for key in (1, 2, 3)] + [(5, "b", hour(5), "Y", day(1))]
+    second = [(2, "b", hour(2), "Y", day(2)), (3, None, hour(3), "Y", day(2)), (None, "a", hour(9), "Y", day(2))]
+    history = VersionHistory(spark, str(tmp_path), PARTY, "party_bk")
+    for delivery in (first, second, first + second[2:]):
+        history.merge(entity_table(spark, PARTY, columns, delivery))
+    assert rows_of(history.versions(), "party_sk", "version_no", "expiry_dtm", "current_ind", "repaired") == bag(
+        [(1, 1, None, "Y", False), (2, 1, hour(5), "N", True), (5, 2, None, "Y", False)]
+    )
+    assert rows_of(history.set_aside(), "party_sk") == bag([(3,), (None,)])

@@ -2,21 +2,29 @@
 
 import random
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lakeloom import session
 from lakeloom.errors import TargetError
 from lakeloom.frames import small_table
+from lakeloom.jobs.silver import promote_with_rules
+from lakeloom.model.insurance import PARTY
+from lakeloom.model.specs import GraphModel
 from lakeloom.operators.history import versions_in_force
 from lakeloom.operators.joins import lookup
 from lakeloom.operators.latest import mark_superseded
 from lakeloom.operators.ordering import with_position, with_previous
 from lakeloom.plans.integrity.queries import childless_parents
 from lakeloom.session import CHECKPOINT_DIR, materialize, scratch_folder, temporary_settings
-from tests.builders import day, hour
+from lakeloom.sources.lakehouse import BRONZE
+from tests.builders import day, entity_table, hour
 from tests.compare import bag, physical_plan, rows_of
 
 # Thresholds shrunk so that a few megabytes are planned the way terabytes would be.
@@ -61,6 +69,29 @@ def test_one_row_per_key_survives_however_its_copies_are_spread(skewed):
     assert bag((row.key, row.id) for row in marked if not row.superseded) == bag([*greatest.items(), *keyless])
 
 
+def test_only_rows_of_repeated_keys_are_ranked_and_whole_rows_are_shuffled_at_most_once_to_find_them(spark):
+    rows = materialize(spark.range(5000).selectExpr("id % 4990 AS key", "string(id) AS payload"), "test")
+    marked = mark_superseded(rows, F.col("key"), ["payload"], "superseded")
+    unique, contested = physical_plan(marked).split("Window", 1)
+    assert "LeftAnti" in unique and "hashpartitioning" not in unique
+    assert "LeftSemi" in contested and "hashpartitioning" not in contested.split("LeftSemi")[1]
+    with temporary_settings(spark, AS_IF_LARGE):
+        unbroadcast = marked.select("*")
+        assert sum(row.superseded for row in unbroadcast.collect()) == 10
+    assert re.search(r"ReusedExchange \[key#\w+, payload", physical_plan(unbroadcast))
+
+
+def test_a_promotion_writes_each_row_once(spark, lake, tmp_path):
+    rows = [(1, "a", "Y"), (2, "b", "Y"), (2, "c", "Y"), (None, "d", "Y"), (3, "e", "too long")]
+    lake.replace(BRONZE, PARTY.name, entity_table(spark, PARTY, "party_sk party_name current_ind", rows))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(session, "scratch_folder", lambda *_: str(tmp_path / session.unique_name()))
+        promote_with_rules(lake, GraphModel((PARTY,), ()))
+    written = [file for root in (tmp_path, Path(urlparse(lake.root).path)) for file in root.rglob("*.parquet")]
+    tables = [pq.ParquetFile(file).read() for file in written if BRONZE not in file.parts]
+    assert sorted(name for table in tables for name in table.to_pydict().get("party_name", ())) == list("abcde")
+
+
 def test_the_version_in_force_is_found_among_many_that_overlap(spark):
     rng = random.Random(7)
     versions = []
