@@ -12,7 +12,7 @@ from lakeloom.llm.packing import optimal_bounds, pack_into_batches
 from lakeloom.llm.subwords import subword_tokens
 from tests.compare import bag
 from tests.llm import plain
-from tests.llm.corpora import prose, table, with_odd_rows
+from tests.llm.corpora import ODD_TEXTS, prose, table, with_odd_rows
 
 
 def padded_tokens(histogram, bounds):
