@@ -9,17 +9,30 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakeloom.llm.arrays import joined_bytes, scrambled
 from lakeloom.llm.documents import KEY, SPANS, keyed, merged_spans, or_empty, stored, total_length, with_results
+from lakeloom.llm.parcels import pack, unpack
 from lakeloom.llm.suffix_ranks import POSITION, Sampling, long_ties, sorted_by, tied_seeds
 from lakeloom.operators.joins import lookup
 
 BYTE_CODES = scrambled(scrambled(np.arange(1, 257, dtype=np.uint64)))
 
+# A window on its way to be compared across batches. It is `settled` if it repeats within its own batch.
+WITNESS = np.dtype(
+    [("hash", "<i8"), ("rank", "<i8"), ("doc", "<i8"), ("variant", "<i4"), ("settled", "?"), ("start", "<i4")]
+)
+WITNESSES_AT_ONCE = 1 << 21
+# A row is either a repeated span or a parcel of witnesses.
+FINDINGS = pa.schema(
+    {"doc": "int64", "variant": "int32", "start": "int32", "end": "int32", "address": "int32", "entries": "binary"}
+)
+
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     """Remove each UTF-8 byte that is covered by a string of `min_bytes` bytes which also starts somewhere else.
@@ -53,7 +66,8 @@ def repeated_spans(texts: DataFrame, sampling: Sampling) -> DataFrame:
     seeds = tied_seeds(texts, sampling)
     cores = stored(merged_spans(long_ties(seeds, sampling)).select(*KEY, F.inline("spans")), "repeat-cores")
     contenders = lookup(seeds, _unsettled_ranks(seeds, cores, sampling), "rank", "left_semi")
-    fringes = _repeated_windows(_with_margins(contenders, texts, sampling), sampling)
+    addresses = 1 + seeds.count() * (sampling.margin + 1) // WITNESSES_AT_ONCE
+    fringes = _repeated_windows(_with_margins(contenders, texts, sampling), sampling, addresses)
     return stored(merged_spans(cores.unionByName(fringes)), "repeats")
 
 
@@ -92,21 +106,28 @@ def _with_margins(seeds: DataFrame, texts: DataFrame, sampling: Sampling) -> Dat
     )
 
 
-def _repeated_windows(seeds: DataFrame, sampling: Sampling) -> DataFrame:
+def _repeated_windows(seeds: DataFrame, sampling: Sampling, addresses: int) -> DataFrame:
     """`POSITION` and `end` of the windows that two seeds of one rank have in common.
 
-    Seeds are compared within the batches of their sorted order. A rank at the edge of a batch may go on in others,
-    so each batch also names a witness for each of its distinct windows. However frequent a window is, it then has
-    no more witnesses to be counted than there are batches.
+    Seeds are compared within the batches of their sorted order, in which equal margins lie together. A rank at the
+    edge of a batch may go on in others, so the batch also sends a witness of each of its distinct windows to one of
+    so many `addresses`. However frequent a window is, it has no more witnesses than there are batches.
     """
-    schema = "doc bigint, variant int, rank bigint, start int, end int, witness bigint"
-    found = stored(sorted_by(seeds, ["rank"]).mapInArrow(partial(_compare_margins, sampling), schema), "fringes")
-    agreeing = F.count("*").over(Window.partitionBy("witness", "rank"))
-    across_batches = found.where("witness IS NOT NULL").withColumn("n", agreeing).where("n > 1").drop("n")
-    return found.where("witness IS NULL").unionByName(across_batches).select(*POSITION, "end")
+    ordered = sorted_by(seeds.withColumn("likeness", F.hash("margins")), ["rank", "likeness"])
+    compared = ordered.mapInArrow(partial(_compare_margins, sampling, addresses), from_arrow_schema(FINDINGS))
+    found = stored(compared, "fringes")
+    within_batches = found.where("address IS NULL").select(*POSITION, "end")
+
+    def agreed(parcels: pa.Table) -> pa.Table:
+        witnesses = pd.DataFrame(unpack(parcels, WITNESS))
+        news = witnesses.loc[witnesses.duplicated(["hash", "rank"], keep=False) & ~witnesses["settled"], POSITION]
+        return pa.Table.from_pandas(news.assign(end=news["start"] + sampling.window), preserve_index=False)
+
+    sent = found.where("address IS NOT NULL").select("address", "entries")
+    return within_batches.union(sent.groupBy("address").applyInArrow(agreed, within_batches.schema))
 
 
-def _compare_margins(sampling: Sampling, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_margins(sampling: Sampling, addresses: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The matrices have a row for each shift of the window, from the leftmost on, and a column for each seed."""
     margin = sampling.margin
     shifts = np.arange(margin + 1)[:, None]
@@ -120,10 +141,18 @@ def _compare_margins(sampling: Sampling, batches: Iterator[pa.RecordBatch]) -> I
         # All windows around a seed overlap, so the repeated ones form a single span.
         seeds = np.flatnonzero(repeated.any(axis=0))
         first, last = repeated.argmax(axis=0)[seeds], margin - repeated[::-1].argmax(axis=0)[seeds]
-        yield _spans_around(batch, seeds, first - margin, last + sampling.seed, pa.nulls(len(seeds), pa.int64()))
+        anchors = batch["start"].to_numpy()[seeds]
+        bounds = {"start": anchors - margin + first, "end": anchors + last + sampling.seed}
+        yield from _findings({column: batch[column].take(seeds) for column in KEY} | bounds)
 
-        shift, seeds = np.nonzero(in_text & first_of_kind & ((ranks == ranks[0]) | (ranks == ranks[-1])))
-        yield _spans_around(batch, seeds, shift - margin, shift + sampling.seed, pa.array(hashes[shift, seeds]))
+        seeds, shift = np.nonzero((in_text & first_of_kind & ((ranks == ranks[0]) | (ranks == ranks[-1]))).T)
+        witnesses = np.empty(len(seeds), WITNESS)
+        for column in (*POSITION, "rank"):
+            witnesses[column] = batch[column].to_numpy()[seeds]
+        witnesses["start"] += shift - margin
+        witnesses["hash"], witnesses["settled"] = hashes[shift, seeds], repeated[shift, seeds]
+        parcels = pack(witnesses, witnesses["hash"] % addresses)
+        yield from _findings({column: parcels[column] for column in ("address", "entries")})
 
 
 def _window_hashes(margins: np.ndarray, ranks: np.ndarray) -> np.ndarray:
@@ -146,13 +175,10 @@ def _equal_in_rows(hashes: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, n
     return repeated, first_of_kind
 
 
-def _spans_around(
-    batch: pa.RecordBatch, seeds: np.ndarray, low: np.ndarray, high: np.ndarray, witness: pa.Array
-) -> pa.RecordBatch:
-    starts = batch["start"].to_numpy()[seeds]
-    bounds = [(starts + bound).astype(np.int32) for bound in (low, high)]
-    columns = [*batch.select([*KEY, "rank"]).take(seeds).columns, *bounds, witness]
-    return pa.record_batch(columns, names=[*KEY, "rank", "start", "end", "witness"])
+def _findings(columns: dict) -> list[pa.RecordBatch]:
+    """Rows of `FINDINGS` whose other columns are null."""
+    given = pa.table(columns).cast(pa.schema(map(FINDINGS.field, columns)))
+    return pa.concat_tables([FINDINGS.empty_table(), given], promote_options="default").combine_chunks().to_batches()
 
 
 def _between(text: pa.BinaryScalar, spans: pa.ListScalar) -> Iterator[bytes]:
