@@ -14,7 +14,7 @@ from lakeloom.frames import small_table
 from lakeloom.jobs.export import export_graph, read_export, send_export
 from lakeloom.jobs.graph import run_graph, run_landed_graph
 from lakeloom.model.call_center import CALL_CENTER
-from lakeloom.model.insurance import CALL, CORE, HAS_TERMINATION, INSURANCE, OWNS, PARTY, POLICY, TERMINATION
+from lakeloom.model.insurance import CALL, HAS_TERMINATION, INSURANCE, OWNS, PARTY, POLICY, TERMINATION
 from lakeloom.model.specs import Entity, Field, GraphModel, Relationship
 from lakeloom.operators.edges import claimed_edge_keys, graph_edges, labelled_edges
 from lakeloom.operators.integrity import BREACHES, audit_relationships
@@ -82,10 +82,11 @@ def test_nodes_hold_the_latest_row_of_each_key(spark, data_dir):
 
 def test_property_changes_are_the_differences_between_two_deliveries(spark, data_dir):
     expected = {}
-    for entity in CORE.entities:
+    for entity in INSURANCE.entities:
         order = ", ".join(f"{column} NULLS FIRST" for column in ("load_dt", *entity.columns))
         old, new = {}, {}
-        for row in sql_rows(data_dir, f"FROM {entity.name} WHERE {entity.key} IS NOT NULL ORDER BY {order}"):
+        keyed = f"SELECT {', '.join(entity.types)} FROM {entity.name} WHERE {entity.key} IS NOT NULL"
+        for row in sql_rows(data_dir, f"{with_views(keyed)} ORDER BY {order}"):
             (old if row[-1] <= FIRST_LOAD_UNTIL else new)[str(row[0])] = as_properties(entity, row)
         for node in old.keys() & new.keys():
             values = {column: (old[node].get(column), new[node].get(column)) for column in entity.columns}
