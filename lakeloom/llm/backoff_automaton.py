@@ -16,24 +16,38 @@ import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
-from lakeloom.llm.arrays import numbered_words, offsets_of, scrambled
+from lakeloom.llm.arrays import byte_lengths, eight_bytes_at, joined_bytes, offsets_of, scrambled
 
 # `followers` is the number of arcs that leave an n-gram as a history, and `followed` the sum of their counts.
 NGRAM = np.dtype([("key", "<u8"), ("count", "<i8"), ("followers", "<i8"), ("followed", "<i8")])
 EMPTY_HISTORY = np.uint64(0)
-# The end of a text is also the history at the start of the next. No word holds a space, so none has this hash.
+# The end of a text is also the history at the start of the next.
 END = np.uint64(xxhash.xxh3_64_intdigest(b" "))
-LANE_TOKENS = 128
+LEADING_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+LANE_TOKENS = 48
 
 
 def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed words of all texts, with `END` at the start and after each text, and each text's number of tokens."""
-    owners, words, vocabulary = numbered_words(pc.ascii_lower(texts))
-    spellings = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    stream = np.full(1 + len(words) + len(texts), END)
-    stream[1 + np.arange(len(words)) + owners] = hashes[words]
-    return stream, np.bincount(owners, minlength=len(texts)) + 1
+    data, text_starts = joined_bytes(pc.ascii_lower(texts)), offsets_of(byte_lengths(texts))
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    parted = np.ones(len(data) + 1, bool)
+    parted[1:-1] = in_word[:-1] != in_word[1:]
+    parted[text_starts] = True
+    starts, ends = np.flatnonzero(in_word & parted[:-1]), np.flatnonzero(in_word & parted[1:]) + 1
+    words_before = np.searchsorted(starts, text_starts)
+    return np.insert(_word_hashes(data, starts, ends - starts), words_before, END), np.diff(words_before) + 1
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Words of up to 16 bytes are hashed all at once, from their length and their first and last eight bytes."""
+    eights, heads = eight_bytes_at(data), np.minimum(lengths, 8)
+    hashes = scrambled(eights[starts] & LEADING_BYTES.take(heads)) + lengths.view(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    hashes[longer] = scrambled(hashes[longer]) + eights[starts[longer] + lengths[longer] - 8]
+    for word in longer[lengths[longer] > 16]:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return scrambled(hashes)
 
 
 def extended(histories: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -74,10 +88,13 @@ class BackoffAutomaton:
         probability = (self.counts + 1) / self.base_total
         self.failure = np.full(len(self.keys), self.root)
         self.target = np.where(followers > 0, np.arange(len(self.keys)), self.root)
-        self.unigrams, *longer = (self._find(keys, exists) for _, keys, exists in ngrams(stream, order))
-        shorter = self.unigrams
-        shorter[0] = shorter[-1]
-        for found in longer:
+        levels = ngrams(stream, order)
+        self.unigrams = shorter = self.numbers.get_indexer(next(levels)[1])
+        for _, keys, exists in levels:
+            # An n-gram is no more frequent than its history or its suffix, so it is an arc only if both are.
+            places = 1 + np.flatnonzero(exists[1:] & (shorter[:-1] >= 0) & (shorter[1:] >= 0))
+            found = np.full(len(stream), -1)
+            found[places] = self.numbers.get_indexer(keys[places])
             places = np.flatnonzero(found >= 0)
             arcs, sources, suffixes = found[places], shorter[places - 1], shorter[places]
             own = (self.counts[arcs] - discount) / self.counts[sources]
@@ -87,9 +104,6 @@ class BackoffAutomaton:
             shorter = found
         self.weight, self.failure_weight = np.log10(probability), np.log10(spare)
 
-    def _find(self, keys: np.ndarray, exists: np.ndarray) -> np.ndarray:
-        return np.where(exists, self.numbers.get_indexer(keys), -1)
-
     def traverse(self, stream: np.ndarray) -> np.ndarray:
         """The log10 probability of each token after the first, from left to right.
 

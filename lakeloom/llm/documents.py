@@ -5,11 +5,14 @@ that a result replaces an input column of the same name.
 """
 
 import string
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.session import materialize, temporary_settings
+from lakeloom.sources.files import temporary_folder
 
 # To Spark, white space is the six ASCII characters U+0009 to U+000D and U+0020.
 SPACE = r"\s"
@@ -18,6 +21,8 @@ WORD = r"\S+"
 KEY = ["doc", "variant"]
 SPANS = "array<struct<start: int, end: int>>"
 
+RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def keyed(docs: DataFrame, *content: Column) -> DataFrame:
     """Each input row as the struct `row`, out of the way of working columns, with the two columns of `KEY`.
@@ -41,10 +46,21 @@ def with_results(rows: DataFrame, **results: Column) -> DataFrame:
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """`materialize`, then release the shuffle files behind the rows, which nothing can read any more."""
-    with temporary_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with temporary_settings(rows.sparkSession, RELEASE_SHUFFLE_FILES):
         return materialize(rows, purpose)
 
 
+@contextmanager
+def stored_meanwhile(parts: Sequence[DataFrame], purpose: str) -> Iterator[DataFrame]:
+    """The union of `parts`, which are stored one after the other in a new folder that is removed after the block."""
+    spark = parts[0].sparkSession
+    with temporary_folder(spark, purpose) as folder:
+        with temporary_settings(spark, RELEASE_SHUFFLE_FILES):
+            for part in parts:
+                part.write.mode("append").parquet(folder)
+        yield spark.read.schema(parts[0].schema).parquet(folder)
+
+
 def uniform_draw(*columns: str) -> Column:
     """A number from 0 up to 1 that depends only on the columns, so that a retried task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53

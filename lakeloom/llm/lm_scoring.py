@@ -5,7 +5,7 @@ of documents asks the shards for its distinct n-grams, builds the part of the au
 A block sends each n-gram once, so even the most frequent one adds only an entry per block to its shard.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lakeloom.frames import union_all
 from lakeloom.llm.arrays import byte_lengths, portions
 from lakeloom.llm.backoff_automaton import EMPTY_HISTORY, NGRAM, ngrams, score_texts, token_stream
-from lakeloom.llm.documents import or_empty, stored
+from lakeloom.llm.documents import or_empty, stored, stored_meanwhile
 from lakeloom.llm.parcels import PARCEL_SCHEMA, pack, unpack
 
 SIGHTING = np.dtype([("key", "<u8"), ("history", "<u8"), ("count", "<u4")])
@@ -41,7 +41,7 @@ class Sizing:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """`shards` has a parcel of `NGRAM` entries for each remainder of their keys by `n_shards`."""
+    """`shards` has a parcel of `NGRAM` entries for each of `n_shards` equal ranges of keys."""
 
     shards: DataFrame
     n_shards: int
@@ -66,22 +66,23 @@ def train_ngram_model(
         def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block in portions(byte_lengths(batch["text"]), sizing.block_bytes):
-                    seen = _sightings(batch["text"][block], order, lambda keys: keys % n_shards % waves == wave)
-                    yield from pack(seen, seen["key"] % n_shards).to_batches()
+                    seen = _sightings(batch["text"][block], order, wave, waves)
+                    yield from pack(seen, _share_of(seen["key"], n_shards)).to_batches()
 
         return texts.mapInArrow(in_blocks, PARCEL_SCHEMA)
 
     def count(parcels: pa.Table) -> pa.Table:
         entries = _arcs_and_histories(unpack(parcels, SIGHTING), min_count)
-        return pack(entries, entries["key"] % n_shards)
+        return pack(entries, _share_of(entries["key"], n_shards))
 
     def merge(parcels: pa.Table) -> pa.Table:
         entries = _summed(unpack(parcels, NGRAM))
-        return pack(entries, entries["key"] % n_shards)
+        return pack(entries, _share_of(entries["key"], n_shards))
 
     counted = [sightings(wave).groupBy("address").applyInArrow(count, PARCEL_SCHEMA) for wave in range(waves)]
-    merged = union_all(stored(wave, "ngrams") for wave in counted).groupBy("address").applyInArrow(merge, PARCEL_SCHEMA)
-    return NgramModel(stored(merged, "ngram-model"), n_shards, order, discount)
+    with stored_meanwhile(counted, "ngrams") as parcels:
+        shards = stored(parcels.groupBy("address").applyInArrow(merge, PARCEL_SCHEMA), "ngram-model")
+    return NgramModel(shards, n_shards, order, discount)
 
 
 def score_documents(docs: DataFrame, model: NgramModel, sizing: Sizing = Sizing()) -> DataFrame:
@@ -107,7 +108,7 @@ def _score_blocks(texts: DataFrame, model: NgramModel) -> DataFrame:
         stream, _ = token_stream(block["text"].combine_chunks())
         present = (keys[exists] for _, keys, exists in ngrams(stream, order))
         wanted = pd.unique(np.concatenate([[EMPTY_HISTORY], *present]))
-        return pack(wanted, wanted % n_shards, sender=block["block"][0].as_py())
+        return pack(wanted, _share_of(wanted, n_shards), sender=block["block"][0].as_py())
 
     def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
         entries, wanted = unpack(shard, NGRAM), unpack(requests, np.dtype("<u8"))
@@ -125,15 +126,22 @@ def _score_blocks(texts: DataFrame, model: NgramModel) -> DataFrame:
     return blocks.cogroup(answers.groupBy("address")).applyInArrow(walk, SCORE_SCHEMA)
 
 
-def _sightings(texts: pa.Array, order: int, is_due: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """How often the texts hold each n-gram whose key `is_due`."""
-    histories, keys, exists = map(np.concatenate, zip(*ngrams(token_stream(texts)[0], order)))
-    due = np.flatnonzero(exists & is_due(keys))
-    numbers, distinct = pd.factorize(keys[due])
-    seen = np.empty(len(distinct), SIGHTING)
-    seen["key"], seen["count"] = distinct, np.bincount(numbers)
-    seen["history"][numbers] = histories[due]
-    return seen
+def _share_of(keys: np.ndarray, shares: int) -> np.ndarray:
+    """In which of so many equal ranges each key lies."""
+    return (keys >> 32) * shares >> 32
+
+
+def _sightings(texts: pa.Array, order: int, wave: int, waves: int) -> np.ndarray:
+    """How often the texts hold each n-gram whose key lies in the range of this wave."""
+    sightings = []
+    for histories, keys, exists in ngrams(token_stream(texts)[0], order):
+        due = np.flatnonzero(exists & (_share_of(keys, waves) == wave))
+        numbers, distinct = pd.factorize(keys[due])
+        seen = np.empty(len(distinct), SIGHTING)
+        seen["key"], seen["count"] = distinct, np.bincount(numbers)
+        seen["history"][numbers] = histories[due]
+        sightings.append(seen.view(np.uint8))
+    return np.concatenate(sightings).view(SIGHTING)
 
 
 def _arcs_and_histories(seen: np.ndarray, min_count: int) -> np.ndarray:
