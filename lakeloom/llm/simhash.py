@@ -116,12 +116,13 @@ def _divided(members: DataFrame, masks: list[int], radius: int, shared_parts: in
         free = [bit for bit in range(64) if not mask >> bit & 1]
         parts = [sum(1 << int(bit) for bit in part) for part in np.array_split(free, radius + shared_parts)]
         choices += [(mask, _signed(mask | sum(chosen))) for chosen in combinations(parts, shared_parts)]
+    placed = "fingerprint", "narrower AS mask", "fingerprint & narrower AS masked"
+    if len(masks) == 1:
+        narrower = F.lit([choice for _, choice in choices]).cast("array<bigint>")
+        return members.withColumn("narrower", F.explode(narrower)).selectExpr(*placed)
     narrower = small_table(members.sparkSession, choices, "mask bigint, narrower bigint")
-    divided = lookup(members, narrower, "mask").selectExpr(
-        "fingerprint", "narrower AS mask", "fingerprint & narrower AS masked"
-    )
     # Two masks can be narrowed to the same one.
-    return divided.distinct() if len(masks) > 1 else divided
+    return lookup(members, narrower, "mask").selectExpr(*placed).distinct()
 
 
 def _signed(bits: int) -> int:

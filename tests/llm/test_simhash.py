@@ -11,7 +11,7 @@ from lakeloom.frames import small_table
 from lakeloom.llm.bit_slices import close_pairs
 from lakeloom.llm.queries import simhash_components
 from lakeloom.llm.simhash import hamming_links, near_duplicate_groups
-from tests.compare import bag, rows_of
+from tests.compare import bag, physical_plan, rows_of
 from tests.llm import plain
 from tests.llm.corpora import collected, prose, sample_rows, table, with_odd_rows
 
@@ -50,6 +50,7 @@ def test_dividing_crowded_buckets_loses_no_link(spark):
     fingerprints = {value - 2**63 for value in (*cloud(rng, 500, 5), *cloud(rng, 40, 3))}
     links = hamming_links(small_table(spark, zip(fingerprints), "fingerprint bigint"), radius=3, bucket_size=100)
     assert plain.components(fingerprints, links.collect()) == plain.hamming_components(fingerprints, 3)
+    assert not [operator for operator in ("CartesianProduct", "NestedLoop") if operator in physical_plan(links)]
 
 
 def test_groups_of_near_copies_and_odd_rows(spark):
