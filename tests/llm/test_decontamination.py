@@ -33,6 +33,14 @@ def test_every_occurrence_is_found_whether_or_not_the_index_is_broadcast(spark,
     assert [row.contaminated for doc_id in (9, 10) for row in found if row.doc_id == doc_id] == [True, False]
 
 
+def test_only_ascii_other_than_letters_and_digits_separates_words(spark):
+    codes = [*range(0x180), 0x2028, 0x3000, 0x1F600]
+    docs = table(spark, [(code, f"a{chr(code)}b") for code in codes])
+    found = find_contamination(docs, table(spark, [(1, "A b")], BENCHMARK))
+    expected = [(code, 1, 0) if code > 0x7F or chr(code).isalnum() else (code, 2, 2) for code in codes]
+    assert rows_of(found, "doc_id", "n_words", "n_hit") == bag(expected)
+
+
 def test_a_lower_containment_tolerates_one_changed_word_but_not_two(spark):
     def changed(*places):
         return " ".join("other" if place in places else word for place, word in enumerate(QUESTION[:13]))
