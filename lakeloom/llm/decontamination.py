@@ -53,7 +53,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
     `benchmark` has `item_id` and `text`. A to Z are lower-cased, and all other ASCII but digits separates words.
     Null and wordless texts match nothing. An id is listed once however many rows it has; an item without an id hits
-    words but is not listed. Repeated documents each get the same result.
+    words but is not listed. Repeated documents each get the same result. An empty benchmark hits nothing, and an
+    empty table of documents gives no rows.
     """
     if not 0 < matching.containment_percent <= 100:
         raise ValueError("containment_percent must be from 1 to 100")

@@ -86,7 +86,7 @@ def identify_languages(docs: DataFrame, model: LanguageCentroids) -> DataFrame:
 
     `language` is the nearest one, or `und` if that is rejected as too distant. A null text, one without a letter, and
     any text if nothing was learned, is rejected with `und` as its nearest and a cosine of 0. Ties go to the language
-    that sorts first. Only the text counts, so repeated rows get the same result.
+    that sorts first. Only the text counts, so repeated rows get the same result. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 

@@ -38,7 +38,7 @@ def pack_into_batches(
     gaps, and are filled in a fixed pseudo-random order.
 
     A null or wordless text is a sequence of just the end token. Each of repeated rows gets slots of its own. Other
-    input columns are left out.
+    input columns are left out, and an empty table gives no batches.
     """
     if not 0 < max_length <= batch_tokens or buckets < 1:
         raise ValueError("a batch must hold a sequence of max_length, and there must be a bucket")

@@ -74,7 +74,10 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame, sample_size: int = 20
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Each input row with a `score` from 0 to 1 that depends on its text alone. Null and wordless texts score 0."""
+    """Each input row with a `score` from 0 to 1 that depends on its text alone.
+
+    Null and wordless texts score 0, repeated rows score alike, and an empty table gives no rows.
+    """
     profile = F.col("profile")
     score = F.when(profile.n_words > 0, model.probability(profile)).otherwise(0.0)
     return with_results(keyed(docs).withColumn("profile", text_profile("row.text")), score=score)

@@ -43,7 +43,7 @@ def apply_quality_rules(
 
     Documents with equal texts count as one, so neither copies nor repeated rows turn their own lines into
     boilerplate. A null host is a host of its own. Blank lines always stay. A null text has no words, fails the base
-    rules and stays null.
+    rules and stays null. An empty table gives no rows.
     """
     host = F.col(host) if isinstance(host, str) else host
     rows = keyed(docs, host)

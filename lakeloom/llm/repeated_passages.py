@@ -43,7 +43,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 200) -> DataFrame
 
     A null text counts as empty and its `kept_text` is null. Repeated rows are repeats of each other; rows that only
     share an id, or have none, are separate documents. Strings are compared by 64-bit hashes of their parts, so a
-    false match needs a collision between two strings that already agree in another part.
+    false match needs a collision between two strings that already agree in another part. An empty table gives no rows.
     """
     if min_bytes < 3:
         raise ValueError("min_bytes must be at least 3")

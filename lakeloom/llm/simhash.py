@@ -36,7 +36,8 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most `radius` bits. A bit is set if it is set in over half the XXH64 hashes
     of the text's shingles, with A to Z lower-cased. A text shorter than a shingle is one shingle; null and wordless
     texts have the fingerprint zero and link like any other. `component_id` is null only if the whole group lacks ids.
-    Larger buckets than `bucket_size` are divided further, which changes no result.
+    Larger buckets than `bucket_size` are divided further, which changes no result. Repeated rows each get their
+    result, and an empty table gives no rows.
     """
     rows = keyed(docs)
     groups = _groups(rows, shingle_words, radius, bucket_size)

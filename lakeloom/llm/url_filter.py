@@ -19,7 +19,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, max_cascade_bytes: int = 16 <
     `rules` has `RULE_SCHEMA`. A rule fits its host and all subdomains, if the path starts with the rule's. A url that
     no rule fits is allowed. Hosts ignore the case of A to Z. A url that is null or lacks `://` has an empty host and
     path. Of equally long rules, one that blocks wins, and then the last in alphabetical order. A null path in a rule
-    is empty, and a rule without a host is ignored. Repeated rows each get their verdict.
+    is empty, and a rule without a host is ignored. Repeated rows each get their verdict. Without rules every page is
+    allowed, and without pages there are no rows.
 
     The rules are compiled into Bloom filter cascades that are exact for these pages. Rules too many for
     `max_cascade_bytes`, which holds several million by default, are joined instead, with equal results.

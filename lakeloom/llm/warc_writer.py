@@ -32,6 +32,7 @@ def write_archives(
     are revisit records. A null `html` is empty, a null `url` is `about:blank`, and white space in a url is
     percent-encoded. A null id is the smallest and is left out of the metadata. Repeated rows share their record ids,
     and so are one capture. Each file is a single gzip stream, under the name that Spark gives its text files.
+    An empty table gives a folder without records, and other columns are left out.
     """
     url = F.coalesce("url", F.lit(NO_URL))
     for space in " \t\n\v\f\r":
