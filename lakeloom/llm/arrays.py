@@ -19,6 +19,13 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """Sorting beats a hash table when most values are distinct."""
+    values, first_of_kind = np.sort(values), np.ones(len(values), bool)
+    first_of_kind[1:] = values[1:] != values[:-1]
+    return values.compress(first_of_kind)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive groups of these sizes starts, followed by where the last one ends."""
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))

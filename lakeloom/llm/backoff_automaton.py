@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
-from lakeloom.llm.arrays import byte_lengths, eight_bytes_at, joined_bytes, offsets_of, scrambled
+from lakeloom.llm.arrays import byte_lengths, eight_bytes_at, joined_bytes, offsets_of, portions, scrambled
 
 # `followers` is the number of arcs that leave an n-gram as a history, and `followed` the sum of their counts.
 NGRAM = np.dtype([("key", "<u8"), ("count", "<i8"), ("followers", "<i8"), ("followed", "<i8")])
@@ -24,11 +24,19 @@ EMPTY_HISTORY = np.uint64(0)
 # The end of a text is also the history at the start of the next.
 END = np.uint64(xxhash.xxh3_64_intdigest(b" "))
 LEADING_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
-LANE_TOKENS = 48
+LANE_TOKENS = 24
+# Texts are tokenized in portions whose working arrays fit the processor's cache.
+BYTES_AT_ONCE = 1 << 18
 
 
 def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed words of all texts, with `END` at the start and after each text, and each text's number of tokens."""
+    parts = [_tokens(texts[portion]) for portion in portions(byte_lengths(texts), BYTES_AT_ONCE)]
+    tokens, lengths = zip(*parts)
+    return np.concatenate(([END], *tokens)), np.concatenate(lengths)
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, text_starts = joined_bytes(pc.ascii_lower(texts)), offsets_of(byte_lengths(texts))
     in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
     parted = np.ones(len(data) + 1, bool)
@@ -36,7 +44,7 @@ def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     parted[text_starts] = True
     starts, ends = np.flatnonzero(in_word & parted[:-1]), np.flatnonzero(in_word & parted[1:]) + 1
     words_before = np.searchsorted(starts, text_starts)
-    return np.insert(_word_hashes(data, starts, ends - starts), words_before, END), np.diff(words_before) + 1
+    return np.insert(_word_hashes(data, starts, ends - starts), words_before[1:], END), np.diff(words_before) + 1
 
 
 def _word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -112,7 +120,7 @@ class BackoffAutomaton:
         """
         lead, length = self.order - 1, len(stream) - 1
         padded = np.concatenate((np.full(lead, END), stream[1:], np.full(-length % LANE_TOKENS, END)))
-        steps = sliding_window_view(padded, lead + LANE_TOKENS)[::LANE_TOKENS].T
+        steps = sliding_window_view(padded, lead + LANE_TOKENS)[::LANE_TOKENS].T.copy()
         states, weights = np.full(steps.shape[1], self.root), np.zeros(steps.shape)
         for step, tokens in enumerate(steps):
             states, weights[step] = self._advance(states, tokens)
@@ -122,8 +130,8 @@ class BackoffAutomaton:
         """Take failure arcs until there is an arc for the token, or until the root shows it to be unknown."""
         arcs, penalties, lanes = np.empty_like(states), np.zeros(len(states)), np.arange(len(states))
         while len(lanes):
-            arcs[lanes] = self.numbers.get_indexer(extended(self.keys[states], tokens[lanes]))
-            failing = (arcs[lanes] < 0) & (states != self.root)
+            arcs[lanes] = found = self.numbers.get_indexer(extended(self.keys[states], tokens[lanes]))
+            failing = np.flatnonzero((found < 0) & (states != self.root))
             lanes, states = lanes[failing], states[failing]
             penalties[lanes] += self.failure_weight[states]
             states = self.failure[states]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.frames import union_all
-from lakeloom.llm.arrays import byte_lengths, portions
+from lakeloom.llm.arrays import byte_lengths, portions, sorted_distinct
 from lakeloom.llm.backoff_automaton import EMPTY_HISTORY, NGRAM, ngrams, score_texts, token_stream
 from lakeloom.llm.documents import or_empty, stored, stored_meanwhile
 from lakeloom.llm.parcels import PARCEL_SCHEMA, pack, unpack
@@ -107,14 +107,15 @@ def _score_blocks(texts: DataFrame, model: NgramModel) -> DataFrame:
     def ask(block: pa.Table) -> pa.Table:
         stream, _ = token_stream(block["text"].combine_chunks())
         present = (keys[exists] for _, keys, exists in ngrams(stream, order))
-        wanted = pd.unique(np.concatenate([[EMPTY_HISTORY], *present]))
+        wanted = sorted_distinct(np.concatenate([[EMPTY_HISTORY], *present]))
         return pack(wanted, _share_of(wanted, n_shards), sender=block["block"][0].as_py())
 
     def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
         entries, wanted = unpack(shard, NGRAM), unpack(requests, np.dtype("<u8"))
         senders = np.repeat(requests["sender"].to_numpy(), byte_lengths(requests["entries"]) // wanted.itemsize)
-        found = pd.Index(entries["key"].copy()).get_indexer(wanted)
-        return pack(entries.take(found[found >= 0]), senders[found >= 0])
+        places = pd.Index(entries["key"].copy()).get_indexer(wanted)
+        found = np.flatnonzero(places >= 0)
+        return pack(entries.take(places[found]), senders[found])
 
     def walk(block: pa.Table, answers: pa.Table) -> pa.Table:
         scores = score_texts(block["text"].combine_chunks(), unpack(answers, NGRAM), order, discount)

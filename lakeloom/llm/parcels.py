@@ -10,12 +10,14 @@ PARCEL_SCHEMA = "address int, sender int, entries binary"
 
 def pack(entries: np.ndarray, addresses: np.ndarray, sender: int = 0) -> pa.Table:
     """One parcel for each address that has entries."""
-    # The narrowest type lets NumPy sort by radix.
-    order = addresses.astype(np.min_scalar_type(addresses.max(initial=0))).argsort(kind="stable")
-    addresses = addresses.astype(np.int32).take(order)
-    firsts = np.flatnonzero(np.diff(addresses, prepend=-1))
+    addresses = addresses.astype(np.int32)
+    if (addresses[1:] < addresses[:-1]).any():
+        # The narrowest type lets NumPy sort by radix.
+        order = addresses.astype(np.min_scalar_type(addresses.max())).argsort(kind="stable")
+        entries, addresses = entries.take(order), addresses.take(order)
+    firsts = np.flatnonzero(np.diff(addresses, prepend=np.int32(-1)) > 0)
     offsets = np.append(firsts, len(entries)) * entries.itemsize
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries.take(order).view(np.uint8))]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(entries).view(np.uint8))]
     contents = pa.Array.from_buffers(pa.large_binary(), len(firsts), buffers).cast(pa.binary())
     senders = np.full(len(firsts), sender, np.int32)
     return pa.table({"address": addresses[firsts], "sender": senders, "entries": contents})
