@@ -5,27 +5,33 @@ et al., "Better external memory suffix array construction" (2008). A row per byt
 times the size of the corpus, so only suffixes at anchors are ranked. Anchors are chosen by winnowing (Schleimer et
 al., 2003): every window holds one, and equal windows hold it at the same place.
 
-A rank is the place of a suffix's first equal in the sorted order. Suffixes that are seen to have no equal are dropped.
+A rank is the place of a suffix's first equal in the sorted order. Suffixes that have no equal are dropped.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from lakeloom.frames import union_all
 from lakeloom.llm.arrays import MULTIPLIERS, byte_lengths, eight_bytes_at, joined_bytes, offsets_of, scrambled
 from lakeloom.llm.documents import KEY, stored
+from lakeloom.llm.parcels import PARCEL_SCHEMA, pack, unpack
 
 POSITION = [*KEY, "start"]
 # Anchors are chosen in chunks that fit the processor's cache; a place within a chunk fits the low bits of a hash.
 CHUNK = 1 << 15
 PLACE_BITS = np.uint64((1 << 32) - 1)
+# How many suffixes a task sorts at once, and how many equal ones among them make their key frequent.
+SUFFIXES_AT_ONCE = 1 << 18
+FREQUENT = 32
+
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -46,9 +52,11 @@ class Sampling:
 
 
 def tied_seeds(texts: DataFrame, sampling: Sampling) -> DataFrame:
-    """`POSITION` and `rank` of the anchors whose seed may also stand at another one. `texts` has `KEY` and `bytes`."""
-    schema = "doc bigint, variant int, start int, fingerprint bigint"
-    return rerank(texts.mapInArrow(partial(_anchor_rows, sampling), schema), ["fingerprint"]).drop("tied")
+    """`POSITION` and `rank` of the anchors whose seed also stands at another one. `texts` has `KEY` and `bytes`."""
+    schema = StructType.fromDDL("doc bigint, variant int, start int, fingerprint bigint")
+    n_bytes = texts.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
+    anchors = 2 * n_bytes // (sampling.margin + 2)
+    return rerank(texts, ["fingerprint"], anchors, partial(_anchor_rows, sampling), schema)
 
 
 def long_ties(seeds: DataFrame, sampling: Sampling) -> DataFrame:
@@ -60,8 +68,8 @@ def long_ties(seeds: DataFrame, sampling: Sampling) -> DataFrame:
     tied = seeds.withColumn("end", F.col("start") + sampling.seed)
     is_long = F.col("end") - F.col("start") >= sampling.window
     finished, offset = [tied.limit(0)], 1
-    while not tied.isEmpty():
-        ranked = rerank(_rank_pairs(tied, offset), ["head", "distance", "tail"]).where("tied").drop("tied")
+    while count := tied.count():
+        ranked = rerank(_rank_pairs(tied, offset), ["head", "distance", "tail"], count)
         finished.append(ranked.where(is_long))
         tied, offset = ranked.where(~is_long), 2 * offset
     return union_all(finished).drop("rank")
@@ -83,35 +91,88 @@ def _rank_pairs(tied: DataFrame, offset: int) -> DataFrame:
     )
 
 
-def sorted_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Sort across the cluster. The position breaks ties, so that a frequent key spreads over many tasks."""
-    return rows.repartitionByRange(*key, *POSITION).sortWithinPartitions(*key)
-
+def rerank(
+    rows: DataFrame,
+    key: Sequence[str],
+    count: int,
+    suffixes_of: Callable[[Batches], Batches] = iter,
+    schema: StructType | None = None,
+) -> DataFrame:
+    """Replace the columns `key` of about `count` suffixes by `rank`, and discard those whose key is unique.
 
-def rerank(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Replace the columns `key` by `rank`, and discard the rows whose key is seen to be unique.
+    The suffixes are the `rows`, or what `suffixes_of` makes of them in `schema`. They are ordered by a hash of their
+    key and then by the key. Hashes are spread evenly, so the ranges of that order are known without a sample.
 
-    Runs of equal keys are ranked where they lie. A run at the edge of a batch may go on in other tasks, so it gets a
-    negative rank made from its key, on which they all agree unasked. It is kept even if it is not seen to be `tied`.
+    The suffixes of a frequent key are dealt out over all ranges, but for one that tells the key's own range. They get
+    a negative rank made from their key, on which all tasks agree unasked.
     """
-    ordered = sorted_by(rows, key).withColumns({"rank": F.monotonically_increasing_id(), "tied": F.lit(False)})
-    return stored(ordered.mapInArrow(partial(_ranked_runs, key), ordered.drop(*key).schema), "suffix-ranks")
+    schema = schema or rows.schema
+    columns = [(field.name, "<i4" if field.dataType == IntegerType() else "<i8") for field in schema]
+    entry = np.dtype([*columns, ("frequent", "?")])
+    ranges = 1 + count // SUFFIXES_AT_ONCE
+    parcels = rows.mapInArrow(lambda batches: _parcels(entry, key, ranges, suffixes_of(batches)), PARCEL_SCHEMA)
+    ranked = StructType([field for field in schema if field.name not in key]).add("rank", "long")
+    return stored(parcels.groupBy("address").applyInArrow(lambda got: _ranked(entry, key, got), ranked), "suffix-ranks")
+
+
+def _parcels(entry: np.dtype, key: Sequence[str], ranges: int, batches: Batches) -> Batches:
+    for table in _gathered(batches):
+        suffixes = np.empty(len(table), entry)
+        for column in table.column_names:
+            suffixes[column] = table[column].to_numpy()
+        hashes = _key_hashes(suffixes, key)
+        order = hashes.argsort()
+        suffixes, hashes = suffixes.take(order), hashes.take(order)
+        firsts, sizes = _runs(hashes)
+        suffixes["frequent"] = sizes > FREQUENT
+        dealt = (np.arange(len(suffixes)) - firsts) * suffixes["frequent"]
+        yield from pack(suffixes, (((hashes >> 32) * ranges >> 31) + dealt) % ranges).to_batches()
+
+
+def _ranked(entry: np.dtype, key: Sequence[str], parcels: pa.Table) -> pa.Table:
+    suffixes = unpack(parcels, entry)
+    hashes = _key_hashes(suffixes, key)
+    order = hashes.argsort(kind="stable")
+    firsts, sizes = _runs(*(suffixes[column][order] for column in key))
+    # Sorting by the keys themselves is slower, and only needed if different ones share a hash.
+    if not np.array_equal(firsts, _runs(hashes[order])[0]):
+        order = np.lexsort([*(suffixes[column] for column in key), hashes])
+        firsts, sizes = _runs(*(suffixes[column][order] for column in key))
+    frequent = np.bincount(firsts, suffixes["frequent"][order])[firsts] > 0
+    ranks = np.where(frequent, ~hashes[order], (parcels["address"][0].as_py() << 32) + firsts)
+    kept = frequent | (sizes > 1)
+    tied = suffixes.take(order[kept])
+    carried = {column: np.ascontiguousarray(tied[column]) for column in entry.names[:-1] if column not in key}
+    return pa.table(carried | {"rank": ranks[kept]})
+
+
+def _gathered(batches: Batches) -> Iterator[pa.Table]:
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= SUFFIXES_AT_ONCE:
+            yield pa.Table.from_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.Table.from_batches(held)
 
 
-def _ranked_runs(key: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = np.array([batch[column].to_numpy() for column in key], np.int64)
-        run = offsets_of(np.diff(keys).any(axis=0))
-        sizes = np.bincount(run)
-        ranks = batch["rank"].to_numpy()[offsets_of(sizes)[:-1]]
-        for edge in (0, -1):
-            ranks[edge] = ~(xxhash.xxh3_64_intdigest(keys[:, edge].tobytes()) >> 1)
-        ranks, tied = ranks[run], sizes[run] > 1
-        others = batch.drop_columns(key)
-        yield pa.record_batch([*others.columns[:-2], ranks, tied], names=others.schema.names).filter(tied | (ranks < 0))
-
-
-def _anchor_rows(sampling: Sampling, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _key_hashes(suffixes: np.ndarray, key: Sequence[str]) -> np.ndarray:
+    """Hashes of 63 bits, so never negative."""
+    hashes = np.zeros(len(suffixes), np.uint64)
+    for column in key:
+        hashes = scrambled(hashes + suffixes[column].astype(np.uint64))
+    return (hashes >> np.uint64(1)).view(np.int64)
+
+
+def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the first place and the size of its run of equal rows."""
+    sizes = np.bincount(offsets_of(np.any([column[1:] != column[:-1] for column in columns], axis=0)))
+    return offsets_of(sizes)[:-1].repeat(sizes), sizes.repeat(sizes)
+
+
+def _anchor_rows(sampling: Sampling, batches: Batches) -> Batches:
     for batch in batches:
         data, offsets = joined_bytes(batch["bytes"]), offsets_of(byte_lengths(batch["bytes"]))
         chunks = [_anchors(data, low, sampling) for low in range(0, len(data) - sampling.window + 1, CHUNK)]

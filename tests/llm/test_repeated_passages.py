@@ -4,9 +4,11 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeloom.llm.queries import repeated_passage_removal
 from lakeloom.llm.repeated_passages import remove_repeated_passages
+from lakeloom.llm.suffix_ranks import SUFFIXES_AT_ONCE, rerank
 from tests.compare import bag, rows_of
 from tests.llm import plain
 from tests.llm.corpora import collected, prose, sample_rows, table, tiny_batches, with_odd_rows
@@ -49,3 +51,14 @@ def test_the_sample_documents(spark, sample_dir):
         for size in [len(doc["text"].encode())]
     ]
     assert rows_of(repeated_passage_removal(spark, sample_dir)) == bag(expected)
+
+
+def test_ranking_keeps_exactly_the_tied_suffixes_even_if_a_key_is_frequent_in_one_task_only(spark):
+    key = "CASE WHEN id < 500 OR id % 1000 = 0 THEN 0 WHEN id % 2 = 0 THEN id % 700 + 1 ELSE -id END"
+    suffixes = spark.range(0, 4000, 1, 4).selectExpr("id AS doc", "0 AS variant", "0 AS start", f"{key} AS head")
+
+    def groups(rows, column):
+        return rows_of(rows.groupBy(column).agg(F.sort_array(F.collect_list("doc")).alias("docs")), "docs")
+
+    tied = bag(group for group in groups(suffixes, "head") if len(group[0]) > 1)
+    assert groups(rerank(suffixes, ["head"], 400 * SUFFIXES_AT_ONCE), "rank") == tied
