@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeloom.llm.queries import repeated_passage_removal
 from lakeloom.llm.repeated_passages import remove_repeated_passages
 from lakeloom.llm.suffix_ranks import SUFFIXES_AT_ONCE, rerank
+from lakeloom.session import CHECKPOINT_DIR
 from tests.compare import bag, rows_of
 from tests.llm import plain
 from tests.llm.corpora import collected, prose, sample_rows, table, tiny_batches, with_odd_rows
@@ -62,3 +64,14 @@ def test_ranking_keeps_exactly_the_tied_suffixes_even_if_a_key_is_frequent_in_on
 
     tied = bag(group for group in groups(suffixes, "head") if len(group[0]) > 1)
     assert groups(rerank(suffixes, ["head"], 400 * SUFFIXES_AT_ONCE), "rank") == tied
+
+
+def test_a_frequent_short_passage_is_not_stored_window_by_window(spark):
+    passage = prose("passage", 40)[:130]
+    rows = [(number, f"{prose(f'a{number}', 20)}{passage}{prose(f'z{number}', 20)}") for number in range(3000)]
+    scratch = Path(spark.conf.get(CHECKPOINT_DIR))
+    earlier = set(scratch.glob("*/*/fringes-*/*.parquet"))
+    with tiny_batches(spark, 500):
+        assert rows_of(remove_repeated_passages(table(spark, rows)), "n_removed") == {(0,): len(rows)}
+    stored = sum(file.stat().st_size for file in set(scratch.glob("*/*/fringes-*/*.parquet")) - earlier)
+    assert 0 < stored < sum(len(text) for _, text in rows)
