@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.session import materialize, temporary_settings
+from lakeloom.session import RELEASE_SHUFFLE_FILES, materialize, temporary_settings
 from lakeloom.sources.files import temporary_folder
 
 # To Spark, white space is the six ASCII characters U+0009 to U+000D and U+0020.
@@ -21,8 +21,6 @@ WORD = r"\S+"
 KEY = ["doc", "variant"]
 SPANS = "array<struct<start: int, end: int>>"
 
-RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def keyed(docs: DataFrame, *content: Column) -> DataFrame:
     """Each input row as the struct `row`, out of the way of working columns, with the two columns of `KEY`.

@@ -1,5 +1,7 @@
 """The learnt models, judged on rows that they did not learn from."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,6 +15,7 @@ from lakeloom.operators.edges import edge_keys
 from lakeloom.operators.keys import ModelKeys
 from lakeloom.plans.expected import with_views
 from lakeloom.plans.learning import queries
+from lakeloom.session import CHECKPOINT_DIR
 from lakeloom.sources.extracts import Extracts
 from tests.builders import day, entity_table
 from tests.compare import bag, rows_of, sql_rows
@@ -143,3 +146,24 @@ def test_embeddings_of_the_sample_find_the_parents_of_orphaned_children(spark, s
     # A payment, or a call without its customer, holds no clue to its parent.
     least = {"OWNS": 0.3, "GENERATES_CLAIM": 0.5, "HAS_AGENT_EVENT": 0.6, "HAS_TERMINATION": 0.8}
     assert all(found[rel_type] >= share for rel_type, share in least.items()), found
+
+
+def test_vectors_sent_in_waves_equal_the_plain_projection_and_no_hop_stays_on_disk(spark, monkeypatch):
+    for name, value in {"HUB_DEGREE": 20, "VECTORS_PER_BLOCK": 200, "BLOCKS_PER_WAVE": 3}.items():
+        monkeypatch.setattr(embeddings, name, value)
+    edges = [(0, vertex) for vertex in range(1, 150)] + [(vertex, vertex + 7) for vertex in range(1, 180, 2)]
+    vertices, scratch = spark.range(200).toDF("vertex"), Path(spark.conf.get(CHECKPOINT_DIR))
+    earlier = set(scratch.glob("*/*/*"))
+    found = dict(embeddings.embed(vertices, small_table(spark, edges, "src bigint, dst bigint")).collect())
+
+    hashes = np.array(vertices.selectExpr("xxhash64(0, 0, vertex)").collect())
+    layer, adjacent = (2 * (hashes >> np.arange(64) & 1) - 1) / 8, np.zeros((200, 200))
+    adjacent[tuple(zip(*edges))] = 1
+    total = 0
+    for weight in embeddings.HOP_WEIGHTS:
+        total, layer = total + weight * layer, (adjacent + adjacent.T) @ layer
+        layer /= np.maximum(np.linalg.norm(layer, axis=1, keepdims=True), 1e-30)
+    expected = total / np.linalg.norm(total, axis=1, keepdims=True)
+    assert np.array([found[vertex] for vertex in range(200)]) == pytest.approx(expected, abs=1e-6)
+    kept = [folder.name.rpartition("-")[0] for folder in set(scratch.glob("*/*/*")) - earlier]
+    assert kept.count("embedding") == 1 and "hop" not in kept
