@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.frames import Tables, union_all
+from lakeloom.frames import Tables, concurrently, union_all
 from lakeloom.functions.properties import node_id_sql, property_name, property_value_sql
 from lakeloom.functions.text import literal, quoted
 from lakeloom.model.specs import LOAD_DATE, Entity, GraphModel
 from lakeloom.operators.column_types import find_column
-from lakeloom.operators.latest import latest_rows
+from lakeloom.operators.latest import latest_rows, split_by_repeats
 
 NODE_SCHEMA = "label string, id string, load_dt date, property_count int, properties string"
 
@@ -32,7 +32,11 @@ def node_properties(rows: DataFrame, key: str) -> DataFrame:
 
 def entity_nodes(rows: DataFrame, entity: Entity) -> DataFrame:
     """One node per key, in `NODE_SCHEMA`, with the non-null properties of the key's latest row packed as JSON."""
-    properties = node_properties(latest_rows(rows, find_column(rows, entity.key)), entity.key)
+    return _packed(latest_rows(rows, find_column(rows, entity.key)), entity)
+
+
+def _packed(rows: DataFrame, entity: Entity) -> DataFrame:
+    properties = node_properties(rows, entity.key)
     names = properties.columns
     return properties.selectExpr(
         f"{literal(entity.label)} AS label",
@@ -45,8 +49,17 @@ def entity_nodes(rows: DataFrame, entity: Entity) -> DataFrame:
 
 
 def graph_nodes(model: GraphModel, tables: Tables) -> DataFrame:
-    """The node table of the model. Equal ids under different labels are different nodes."""
-    return union_all(entity_nodes(tables[entity.name], entity) for entity in model.entities)
+    """The node table of the model. Equal ids under different labels are different nodes.
+
+    A row that is alone with its key is the latest, and becomes a node without being sorted or shuffled.
+    """
+
+    def nodes_of(entity: Entity) -> DataFrame:
+        rows = tables[entity.name]
+        single, others = split_by_repeats(rows, find_column(rows, entity.key))
+        return _packed(single, entity).union(entity_nodes(others, entity))
+
+    return union_all(concurrently(tables[model.entities[0].name].sparkSession, nodes_of, model.entities))
 
 
 def with_upsert_actions(stored: DataFrame, delivered: DataFrame, key: Sequence[str]) -> DataFrame:

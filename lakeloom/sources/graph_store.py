@@ -42,11 +42,19 @@ class GraphStore:
     def upsert_nodes(self, nodes: DataFrame) -> None:
         """Insert new ids, replace all properties of known ids and keep the rest. `nodes` has one row per node.
 
-        Only the nodes that are new or differ from the stored ones are written.
+        Only the nodes that are new or differ from the stored ones are written. They are found by their digests, so the
+        stored properties are never shuffled.
         """
-        stored = self.nodes()
-        unchanged = " AND ".join(f"new.{column} <=> old.{column}" for column in stored.columns)
-        self._nodes.write(nodes.alias("new").join(stored.alias("old"), F.expr(unchanged), "left_anti"))
+        if self._nodes.commits.latest():
+            stored = self.nodes()
+            values = F.struct(*(column for column in stored.columns if column not in ("label", "id", "properties")))
+            digest = F.unhex(F.sha2(F.concat_ws(" ", F.to_json(values), "properties"), 224)).alias("digest")
+            new, old = (rows.select("label", "id", digest) for rows in (nodes, stored))
+            unchanged = F.expr(" AND ".join(f"new.{column} <=> old.{column}" for column in old.columns))
+            changed = new.alias("new").join(old.alias("old"), unchanged, "left_anti").drop("digest")
+            changed = materialize(changed.toDF("changed_label", "changed_id"), "changed-nodes")
+            nodes = nodes.join(changed, F.expr("label <=> changed_label AND id <=> changed_id"), "left_semi")
+        self._nodes.write(nodes)
 
     def merge_edges(self, edges: DataFrame, rel_types: Collection[str] | None = None) -> DataFrame:
         """Add those of the distinct `edges` that are not stored yet, and return them from the store.
