@@ -1,16 +1,24 @@
 """How central each node is: by its degree, and by PageRank."""
 
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.frames import small_table
+from lakeloom.operators import rank_blocks
 from lakeloom.operators.edges import edge_keys
 from lakeloom.operators.joins import lookup
 from lakeloom.operators.keys import ModelKeys
-from lakeloom.operators.topology import both_ways
 from lakeloom.session import materialize
 
-# Iterations between two written results. Within one query, they all share a single shuffle of the edges.
-ITERATIONS_PER_QUERY = 5
+# The executors need not have the library installed.
+cloudpickle.register_pickle_by_value(rank_blocks)
+
+# The vertices and edges that a task holds at once.
+BLOCK_SIZE = 1 << 20
 
 
 def degrees(keys: ModelKeys) -> DataFrame:
@@ -32,16 +40,36 @@ def degrees(keys: ModelKeys) -> DataFrame:
 def pagerank(vertices: DataFrame, edges: DataFrame, iterations: int = 10, reset: float = 0.15) -> DataFrame:
     """The `score` of each `vertex` after a fixed number of iterations, with every edge counting in both directions.
 
-    Scores start at 1 and are not rescaled. A vertex receives one share per edge, so counting the shares gives its
-    degree without another join.
+    Scores start at 1 and are not rescaled. Vertices are hashed into blocks, and an edge lies with its `dst`, the child,
+    so the edges of a hub are spread over all blocks. The edges are sorted once. An iteration then shuffles two numbers
+    for each parent and block of its children.
     """
-    links = both_ways(edges)
-    scores = links.groupBy("dst").agg(F.lit(1.0).alias("score"), F.count("*").alias("degree"))
-    for iteration in range(1, iterations + 1):
-        shares = scores.selectExpr("dst AS src", "score / degree AS share")
-        received = (reset + (1 - reset) * F.sum("share")).alias("score")
-        scores = lookup(links, shares, "src").groupBy("dst").agg(received, F.count("*").alias("degree"))
-        if iteration % ITERATIONS_PER_QUERY == 0 and iteration < iterations:
-            scores = materialize(scores, "pagerank")
-    linked = scores.selectExpr("dst AS vertex", "score")
-    return vertices.join(linked, "vertex", "left").fillna(reset, ["score"])
+    if edges.schema["src"].dataType.simpleString() == vertices.schema["vertex"].dataType.simpleString() == "bigint":
+        return _pagerank_in_blocks(vertices, edges, iterations, reset)
+    known = vertices.select("vertex").union(edges.selectExpr("stack(2, src, dst)")).distinct()
+    numbers = materialize(known.withColumn("number", F.monotonically_increasing_id()), "vertex-numbers")
+    for end in ("src", "dst"):
+        edges = lookup(edges, numbers.toDF(end, "number"), end).drop(end).withColumnRenamed("number", end)
+    scores = _pagerank_in_blocks(numbers.selectExpr("number AS vertex"), edges, iterations, reset)
+    return vertices.join(numbers, "vertex").join(scores.toDF("number", "score"), "number").drop("number")
+
+
+def _pagerank_in_blocks(vertices: DataFrame, edges: DataFrame, iterations: int, reset: float) -> DataFrame:
+    vertices = materialize(vertices, "vertices")
+    blocks = 1 + (vertices.count() + edges.count()) // BLOCK_SIZE
+
+    def home(vertex: str) -> str:
+        return f"int(pmod(xxhash64({vertex}), {blocks}))"
+
+    def step(work: Callable[..., pa.Table], held: DataFrame, sent: DataFrame, schema: str) -> DataFrame:
+        meeting = held.groupBy("block").cogroup(sent.groupBy("block"))
+        return meeting.applyInArrow(lambda block, received: work(reset, block, received), schema)
+
+    placed = edges.selectExpr(f"{home('dst')} AS block", f"{home('src')} AS peer", "src", "dst").dropna()
+    routes = placed.groupBy("block").applyInArrow(rank_blocks.routes, rank_blocks.SCHEMA).groupBy("block")
+    members = vertices.selectExpr(f"{home('vertex')} AS block", "vertex").groupBy("block")
+    layout = materialize(routes.cogroup(members).applyInArrow(rank_blocks.layout, rank_blocks.SCHEMA), "pagerank")
+    sent = small_table(vertices.sparkSession, [], rank_blocks.SCHEMA)
+    for _ in range(iterations):
+        sent = step(rank_blocks.shares, layout.where(F.col("part") <= rank_blocks.DEGREES), sent, rank_blocks.SCHEMA)
+    return step(rank_blocks.scores, layout, sent, "vertex bigint, score double")

@@ -2,11 +2,15 @@
 
 import re
 
+import pytest
+
+from lakeloom.frames import small_table
 from lakeloom.model.insurance import PARTY
 from lakeloom.model.specs import GraphModel
-from lakeloom.operators import latest
+from lakeloom.operators import centrality, latest
 from lakeloom.operators.nodes import entity_nodes, graph_nodes
 from lakeloom.sources import csv_folders
+from tests import brute_force
 from tests.builders import entity_table
 from tests.compare import physical_plan, rows_of
 
@@ -24,3 +28,17 @@ def test_a_compressed_csv_folder_gives_the_same_rows(spark, tmp_path):
     csv_folders.write_table(rows, str(tmp_path / "raw"), compressed=True)
     assert list(tmp_path.glob("raw/*.csv.gz"))
     assert rows_of(csv_folders.read_text(spark, str(tmp_path / "raw"))) == rows_of(rows)
+
+
+@pytest.mark.parametrize(("data_type", "named"), [("bigint", int), ("string", str)])
+def test_pagerank_over_many_blocks_shuffles_once_per_iteration(spark, monkeypatch, data_type, named):
+    monkeypatch.setattr(centrality, "BLOCK_SIZE", 6)
+    vertices = [named(number) for number in range(-20, 40)]
+    pairs = [*((0, child) for child in range(1, 20)), *((parent, parent + 3) for parent in range(25))]
+    edges = [(named(parent), named(child)) for parent, child in dict.fromkeys(pairs)]
+    scores = centrality.pagerank(
+        small_table(spark, zip(vertices), f"vertex {data_type}"),
+        small_table(spark, edges, f"src {data_type}, dst {data_type}"),
+    )
+    assert dict(scores.collect()) == pytest.approx(brute_force.pagerank(vertices, edges), rel=1e-9)
+    assert "Aggregate" not in physical_plan(scores)
