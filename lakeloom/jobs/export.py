@@ -2,20 +2,28 @@
 
 A payload is one JSON line, `{"batch_no": ..., "records": [...]}`, whose records can be bound to a single statement.
 Node payloads lie under `nodes/label=...`, edge payloads under `edges/rel_type=.../src_label=.../dst_label=...`.
+The files are gzipped.
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
+from itertools import count
 from typing import Protocol
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.errors import SourceError
-from lakeloom.frames import concurrently
+from lakeloom.frames import concurrently, small_table
 from lakeloom.operators.edges import EDGE_PATTERN
+from lakeloom.session import write_partitions_unsorted
 from lakeloom.sources.datasets import Commits
+from lakeloom.sources.files import QUICK_GZIP
 from lakeloom.sources.graph_store import GraphStore
 
 # The most records that a graph database is sent at once.
@@ -25,7 +33,7 @@ PAYLOADS_PER_LANE = 8
 # Properties are stored as JSON already, so they are spliced in as they are instead of being parsed again.
 _NODE_RECORD = """concat(regexp_replace(to_json(struct(id)), '}$', ',"properties":'), properties, '}') AS record"""
 _EDGE_RECORD = "to_json(struct(src_id AS source_id, dst_id AS target_id)) AS record"
-_PAYLOAD = """concat('{"batch_no":', string(batch_no), ',"records":[', array_join(records, ','), ']}') AS payload"""
+_PAYLOAD = """concat('{"batch_no":', string(batch_no), ',"records":[', records, ']}') AS payload"""
 
 
 class GraphConnection(Protocol):
@@ -46,9 +54,10 @@ def export_graph(store: GraphStore, root: str, batch_size: int = BATCH_SIZE) ->
     def write(part: tuple[str, DataFrame, Sequence[str], str]) -> None:
         name, rows, group, record = part
         payloads = _payloads(rows.selectExpr(*group, record), group, batch_size)
-        payloads.write.partitionBy(*group).text(f"{folder}/{name}")
+        payloads.write.options(**QUICK_GZIP).partitionBy(*group).text(f"{folder}/{name}")
 
     parts = [("nodes", store.nodes(), ["label"], _NODE_RECORD), ("edges", store.edges(), EDGE_PATTERN, _EDGE_RECORD)]
+    write_partitions_unsorted(store.spark)
     concurrently(store.spark, write, parts)
     exports.commit(folder)
     return folder
@@ -99,18 +108,53 @@ def _current_export(spark: SparkSession, root: str) -> str:
 def _payloads(records: DataFrame, group: Sequence[str], size: int) -> DataFrame:
     """Pack each group's JSON `record`s into payloads.
 
-    A group is hashed into lanes of a few payloads each, and records are numbered per lane. No task ever sees a whole
-    group, and only the last payload of a lane is not full.
+    A group is divided into lanes of a few payloads at least, and only the last payload of a lane is not full. The lanes
+    of a large group are the tasks that read it, so its records are not shuffled. A smaller group is hashed into lanes.
     """
-    lane_count = F.greatest(F.floor(F.count("*") / (size * PAYLOADS_PER_LANE)), F.lit(1))
     # One row per label or relationship of the model.
-    lanes = F.broadcast(records.groupBy(*group).agg(lane_count.alias("lanes")))
+    tasks_of = records.select(*group, F.spark_partition_id().alias("task")).groupBy(*group)
+    sizes = tasks_of.agg(F.count("*").alias("total"), F.max("task").alias("last_task")).collect()
+    tasks = 1 + max((row.last_task for row in sizes), default=0)
+    lanes = [(*row[:-2], number, max(row.total // (size * PAYLOADS_PER_LANE), 1)) for number, row in enumerate(sizes)]
+    schema = ", ".join([*(f"{column} string" for column in group), "group_no int", "lanes bigint"])
+    small, large = (
+        F.broadcast(small_table(records.sparkSession, [row for row in lanes if (row[-1] > tasks) == is_large], schema))
+        for is_large in (False, True)
+    )
+
+    def records_of(groups: DataFrame) -> DataFrame:
+        return records.where(F.col(group[0]).isin([row[0] for row in groups.collect()])).join(groups, list(group))
+
+    in_place = _packed_in_place(records_of(large).select("group_no", "record"), size, tasks).join(large, "group_no")
+    hashed = _packed_by_hash(records_of(small), group, size)
+    return hashed.selectExpr(*group, _PAYLOAD).union(in_place.selectExpr(*group, _PAYLOAD))
+
+
+def _packed_by_hash(records: DataFrame, group: Sequence[str], size: int) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(*group, "lane").orderBy("hash", "record")) - 1
     return (
-        records.join(lanes, list(group))
-        .selectExpr("*", "xxhash64(record) AS hash", "pmod(hash, lanes) AS lane")
+        records.selectExpr("*", "xxhash64(record) AS hash", "pmod(hash, lanes) AS lane")
         .withColumn("batch_no", F.floor(position / size) * F.col("lanes") + F.col("lane"))
         .groupBy(*group, "lane", "batch_no")
-        .agg(F.collect_list("record").alias("records"))
-        .selectExpr(*group, _PAYLOAD)
+        .agg(F.array_join(F.collect_list("record"), ",").alias("records"))
     )
+
+
+def _packed_in_place(records: DataFrame, size: int, tasks: int) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, numbers = {}, defaultdict(lambda: count(TaskContext.get().partitionId(), tasks))
+
+        def payload(group_no: int, texts: pa.Array) -> pa.RecordBatch:
+            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), ",")
+            return pa.record_batch({"group_no": [group_no], "batch_no": [next(numbers[group_no])], "records": joined})
+
+        for batch in batches:
+            for group_no in batch["group_no"].unique().to_pylist():
+                texts = batch["record"].filter(pc.equal(batch["group_no"], group_no)).cast(pa.string())
+                texts = pa.concat_arrays([waiting.get(group_no, texts[:0]), texts])
+                full = len(texts) // size * size
+                yield from (payload(group_no, texts.slice(first, size)) for first in range(0, full, size))
+                waiting[group_no] = texts[full:]
+        yield from (payload(group_no, texts) for group_no, texts in waiting.items() if len(texts))
+
+    return records.coalesce(tasks).mapInArrow(pack, "group_no bigint, batch_no bigint, records string")

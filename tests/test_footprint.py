@@ -5,6 +5,7 @@ import re
 import pytest
 
 from lakeloom.frames import small_table
+from lakeloom.jobs.export import export_graph, read_export
 from lakeloom.model.insurance import PARTY
 from lakeloom.model.specs import GraphModel
 from lakeloom.operators import centrality, latest
@@ -42,3 +43,15 @@ def test_pagerank_over_many_blocks_shuffles_once_per_iteration(spark, monkeypatc
     )
     assert dict(scores.collect()) == pytest.approx(brute_force.pagerank(vertices, edges), rel=1e-9)
     assert "Aggregate" not in physical_plan(scores)
+
+
+def test_large_and_small_labels_are_exported_compressed_in_full_payloads(spark, store, tmp_path):
+    columns = ("IF(id < 20, 'Few', 'Many') AS label", "string(id) AS id", "date(NULL) AS load_dt")
+    nodes = spark.range(0, 3001, 1, 3).selectExpr(*columns, "0 AS property_count", "'{}' AS properties")
+    store.upsert_nodes(nodes)
+    export_graph(store, str(tmp_path), batch_size=7)
+    assert {file.suffix for file in tmp_path.glob("*/nodes/*/part-*")} == {".gz"}
+    records = read_export(spark, str(tmp_path))
+    assert rows_of(records, "name", "source_id") == rows_of(nodes, "label", "id")
+    sizes = sorted(rows_of(records, "name", "batch_no").values())
+    assert set(sizes[4:]) == {7}
