@@ -11,6 +11,7 @@ from lakeloom.model.specs import GraphModel
 from lakeloom.operators import centrality, latest
 from lakeloom.operators.nodes import entity_nodes, graph_nodes
 from lakeloom.sources import csv_folders
+from lakeloom.sources.lakehouse import BRONZE
 from tests import brute_force
 from tests.builders import entity_table
 from tests.compare import physical_plan, rows_of
@@ -55,3 +56,10 @@ def test_large_and_small_labels_are_exported_compressed_in_full_payloads(spark,
     assert rows_of(records, "name", "source_id") == rows_of(nodes, "label", "id")
     sizes = sorted(rows_of(records, "name", "batch_no").values())
     assert set(sizes[4:]) == {7}
+
+
+def test_layers_and_graph_are_stored_with_zstandard(spark, lake, store):
+    rows = lake.replace(BRONZE, PARTY.name, entity_table(spark, PARTY, "party_sk", [(1,)]))
+    store.upsert_nodes(entity_nodes(rows, PARTY))
+    for stored in (rows, store.nodes()):
+        assert {file.split(".")[-2] for file in stored.inputFiles()} == {"zstd"}
