@@ -23,7 +23,13 @@ def edge_rows(keys: ModelKeys) -> DataFrame:
 
 def edge_keys(keys: ModelKeys) -> DataFrame:
     """The edges of the model as distinct `link`, `parent_key` and `child_key`."""
-    return edge_rows(keys).distinct()
+    return edge_keys_in_lanes(keys).drop("lane")
+
+
+def edge_keys_in_lanes(keys: ModelKeys) -> DataFrame:
+    """`edge_keys`, partitioned by a `lane`. They are shuffled first, so no task holds more than its share of them."""
+    rows = edge_rows(keys).selectExpr("*", keys.lane_sql("parent_key", "child_key"))
+    return rows.repartition(keys.tasks, "lane").distinct()
 
 
 def claimed_edge_keys(keys: ModelKeys) -> DataFrame:

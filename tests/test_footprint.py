@@ -6,15 +6,15 @@ import pytest
 
 from lakeloom.frames import small_table
 from lakeloom.jobs.export import export_graph, read_export
-from lakeloom.model.insurance import PARTY
+from lakeloom.model.insurance import OWNS, PARTY, POLICY
 from lakeloom.model.specs import GraphModel
-from lakeloom.operators import centrality, latest
+from lakeloom.operators import centrality, edges, keys, latest
 from lakeloom.operators.nodes import entity_nodes, graph_nodes
 from lakeloom.sources import csv_folders
 from lakeloom.sources.lakehouse import BRONZE
 from tests import brute_force
 from tests.builders import entity_table
-from tests.compare import physical_plan, rows_of
+from tests.compare import bag, physical_plan, rows_of
 
 
 def test_rows_that_are_alone_with_their_key_become_nodes_unshuffled(spark, monkeypatch):
@@ -37,12 +37,12 @@ def test_pagerank_over_many_blocks_shuffles_once_per_iteration(spark, monkeypatc
     monkeypatch.setattr(centrality, "BLOCK_SIZE", 6)
     vertices = [named(number) for number in range(-20, 40)]
     pairs = [*((0, child) for child in range(1, 20)), *((parent, parent + 3) for parent in range(25))]
-    edges = [(named(parent), named(child)) for parent, child in dict.fromkeys(pairs)]
+    links = [(named(parent), named(child)) for parent, child in dict.fromkeys(pairs)]
     scores = centrality.pagerank(
         small_table(spark, zip(vertices), f"vertex {data_type}"),
-        small_table(spark, edges, f"src {data_type}, dst {data_type}"),
+        small_table(spark, links, f"src {data_type}, dst {data_type}"),
     )
-    assert dict(scores.collect()) == pytest.approx(brute_force.pagerank(vertices, edges), rel=1e-9)
+    assert dict(scores.collect()) == pytest.approx(brute_force.pagerank(vertices, links), rel=1e-9)
     assert "Aggregate" not in physical_plan(scores)
 
 
@@ -63,3 +63,24 @@ def test_layers_and_graph_are_stored_with_zstandard(spark, lake, store):
     store.upsert_nodes(entity_nodes(rows, PARTY))
     for stored in (rows, store.nodes()):
         assert {file.split(".")[-2] for file in stored.inputFiles()} == {"zstd"}
+
+
+@pytest.fixture
+def ownership(spark, monkeypatch):
+    """Rows for 101 tasks: three parties, and 100 policies, each sent twice, of the parties 1, 2 and the unknown 0."""
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 2)
+    tables = {
+        PARTY.name: entity_table(spark, PARTY, "party_sk", zip([1, 2, 3])),
+        POLICY.name: entity_table(spark, POLICY, "policy_sk party_sk", 2 * [(key, key % 3) for key in range(100)]),
+    }
+    return keys.ModelKeys(GraphModel.of(OWNS), tables)
+
+
+def shuffles_sized_by_rows(frame):
+    return sum(int(tasks) > 100 for tasks in re.findall(r"(\d+)\), REPARTITION_BY_NUM", physical_plan(frame)))
+
+
+def test_edges_are_made_distinct_in_tasks_of_bounded_size(ownership):
+    found = edges.graph_edges(ownership).select("src_id", "dst_id")
+    assert rows_of(found) == bag((str(key % 3), str(key)) for key in range(100) if key % 3)
+    assert shuffles_sized_by_rows(found) == 1
