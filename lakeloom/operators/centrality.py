@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.frames import small_table
 from lakeloom.operators import rank_blocks
-from lakeloom.operators.edges import edge_keys
+from lakeloom.operators.edges import edge_keys_in_lanes
 from lakeloom.operators.joins import lookup
 from lakeloom.operators.keys import ModelKeys
 from lakeloom.session import materialize
@@ -26,11 +26,15 @@ def degrees(keys: ModelKeys) -> DataFrame:
     relationships = keys.model.relationships
     parent = keys.kind_sql([relationship.parent for relationship in relationships])
     child = keys.kind_sql([relationship.child for relationship in relationships])
-    ends = edge_keys(keys).selectExpr(
-        f"stack(2, {parent}, parent_key, 1, 0, {child}, child_key, 0, 1) AS (kind, key, outgoing, incoming)"
+    ends = edge_keys_in_lanes(keys).selectExpr(
+        "lane", f"stack(2, {parent}, parent_key, 1, 0, {child}, child_key, 0, 1) AS (kind, key, outgoing, incoming)"
     )
+    # This needs no shuffle, and leaves a hub one row per lane.
+    per_lane = ends.groupBy("lane", "kind", "key").agg(*(F.sum(end).alias(end) for end in ("outgoing", "incoming")))
     return (
-        ends.unionByName(keys.node_keys().selectExpr("*", "0 AS outgoing", "0 AS incoming"))
+        per_lane.drop("lane")
+        .unionByName(keys.node_keys().selectExpr("*", "0 AS outgoing", "0 AS incoming"))
+        .repartition(keys.tasks, "kind", "key")
         .groupBy("kind", "key")
         .agg(F.sum("outgoing").alias("out_degree"), F.sum("incoming").alias("in_degree"))
         .selectExpr(f"{keys.label_sql()} AS label", "CAST(key AS string) AS id", "out_degree", "in_degree")

@@ -84,3 +84,10 @@ def test_edges_are_made_distinct_in_tasks_of_bounded_size(ownership):
     found = edges.graph_edges(ownership).select("src_id", "dst_id")
     assert rows_of(found) == bag((str(key % 3), str(key)) for key in range(100) if key % 3)
     assert shuffles_sized_by_rows(found) == 1
+
+
+def test_degrees_are_added_up_in_tasks_of_bounded_size(ownership):
+    found = centrality.degrees(ownership)
+    parties = [(PARTY.label, "1", 33, 0), (PARTY.label, "2", 33, 0), (PARTY.label, "3", 0, 0)]
+    assert rows_of(found) == bag([*parties, *((POLICY.label, str(key), 0, int(key % 3 > 0)) for key in range(100))])
+    assert shuffles_sized_by_rows(found) == 2
