@@ -8,7 +8,7 @@ from lakeloom.frames import small_table
 from lakeloom.jobs.export import export_graph, read_export
 from lakeloom.model.insurance import OWNS, PARTY, POLICY
 from lakeloom.model.specs import GraphModel
-from lakeloom.operators import centrality, edges, keys, latest
+from lakeloom.operators import centrality, edges, keys, latest, profiles
 from lakeloom.operators.nodes import entity_nodes, graph_nodes
 from lakeloom.sources import csv_folders
 from lakeloom.sources.lakehouse import BRONZE
@@ -91,3 +91,10 @@ def test_degrees_are_added_up_in_tasks_of_bounded_size(ownership):
     parties = [(PARTY.label, "1", 33, 0), (PARTY.label, "2", 33, 0), (PARTY.label, "3", 0, 0)]
     assert rows_of(found) == bag([*parties, *((POLICY.label, str(key), 0, int(key % 3 > 0)) for key in range(100))])
     assert shuffles_sized_by_rows(found) == 2
+
+
+def test_only_rows_of_repeated_keys_are_compared_in_full(spark):
+    rows = [*((key, "a") for key in range(10)), (1, "a"), (2, "b"), (None, "c"), (None, "c")]
+    found = profiles.duplicate_rows([PARTY], {PARTY.name: entity_table(spark, PARTY, "party_sk party_name", rows)})
+    assert rows_of(found) == bag([(PARTY.name, 14, 12, 2, 2, 2)])
+    assert "BroadcastHashJoin" in physical_plan(found).split("partial_collect_set")[1]
