@@ -8,7 +8,7 @@ from lakeloom.frames import small_table
 from lakeloom.jobs.export import export_graph, read_export
 from lakeloom.model.insurance import OWNS, PARTY, POLICY
 from lakeloom.model.specs import GraphModel
-from lakeloom.operators import centrality, edges, keys, latest, profiles
+from lakeloom.operators import centrality, edges, integrity, keys, latest, profiles
 from lakeloom.operators.nodes import entity_nodes, graph_nodes
 from lakeloom.sources import csv_folders
 from lakeloom.sources.lakehouse import BRONZE
@@ -98,3 +98,10 @@ def test_only_rows_of_repeated_keys_are_compared_in_full(spark):
     found = profiles.duplicate_rows([PARTY], {PARTY.name: entity_table(spark, PARTY, "party_sk party_name", rows)})
     assert rows_of(found) == bag([(PARTY.name, 14, 12, 2, 2, 2)])
     assert "BroadcastHashJoin" in physical_plan(found).split("partial_collect_set")[1]
+
+
+def test_shared_foreign_keys_are_counted_in_tasks_of_bounded_size(ownership):
+    found = integrity.duplicate_parent_refs(ownership)
+    expected = [("OWNS", "0", 68, 34, False), ("OWNS", "1", 66, 33, True), ("OWNS", "2", 66, 33, True)]
+    assert rows_of(found) == bag(expected)
+    assert shuffles_sized_by_rows(found) == 2
