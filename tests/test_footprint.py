@@ -6,6 +6,7 @@ import pytest
 
 from lakeloom.frames import small_table
 from lakeloom.jobs.export import export_graph, read_export
+from lakeloom.jobs.reconciliation import compare_graph
 from lakeloom.model.insurance import OWNS, PARTY, POLICY
 from lakeloom.model.specs import GraphModel
 from lakeloom.operators import centrality, edges, integrity, keys, latest, profiles
@@ -105,3 +106,10 @@ def test_shared_foreign_keys_are_counted_in_tasks_of_bounded_size(ownership):
     expected = [("OWNS", "0", 68, 34, False), ("OWNS", "1", 66, 33, True), ("OWNS", "2", 66, 33, True)]
     assert rows_of(found) == bag(expected)
     assert shuffles_sized_by_rows(found) == 2
+
+
+def test_graph_and_tables_are_compared_in_tasks_of_bounded_size(ownership, store):
+    store.merge_edges(edges.graph_edges(ownership).where("src_id = '1'").coalesce(1))
+    found = compare_graph(ownership, store).select("name", "expected", "stored", "missing", "stale")
+    assert rows_of(found) == bag([(PARTY.label, 3, 0, 3, 0), (POLICY.label, 100, 0, 100, 0), ("OWNS", 66, 33, 33, 0)])
+    assert shuffles_sized_by_rows(found) == 1
