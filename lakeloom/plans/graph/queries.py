@@ -23,7 +23,7 @@ from lakeloom.sources.graph_store import GraphStore
 def graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored node table: label, id and the latest row's columns as JSON properties."""
     store = GraphStore.scratch(spark)
-    store.upsert_nodes(nodes.graph_nodes(INSURANCE, Extracts(spark, data_dir).tables(INSURANCE)))
+    store.upsert_nodes(nodes.graph_nodes(INSURANCE, Extracts(spark, data_dir).parsed_tables(INSURANCE)))
     return store.nodes()
 
 
@@ -64,7 +64,7 @@ def node_upsert(spark: SparkSession, data_dir: str, first_load_until: date = FIR
 def node_property_changes(spark: SparkSession, data_dir: str, first_load_until: date = FIRST_LOAD_UNTIL) -> DataFrame:
     """The properties that a second delivery would change or erase. The graph itself keeps no such history."""
     deliveries = Extracts(spark, data_dir).split(first_load_until)
-    before, after = (nodes.graph_nodes(INSURANCE, delivery.tables(INSURANCE)) for delivery in deliveries)
+    before, after = (nodes.graph_nodes(INSURANCE, delivery.parsed_tables(INSURANCE)) for delivery in deliveries)
     return nodes.property_changes(before, after)
 
 
@@ -92,7 +92,7 @@ def graph_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the graph stage and count per label and relationship. If the gate stops it, all rows say `blocked`."""
     counts = ("submitted", "stored", "skipped")
     try:
-        load = run_graph(INSURANCE, Extracts(spark, data_dir).tables(INSURANCE), GraphStore.scratch(spark))
+        load = run_graph(INSURANCE, Extracts(spark, data_dir).parsed_tables(INSURANCE), GraphStore.scratch(spark))
     except CardinalityError:
         objects = [("node", entity.label) for entity in INSURANCE.entities]
         objects += [("edge", relationship.rel_type) for relationship in INSURANCE.relationships]

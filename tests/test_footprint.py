@@ -7,11 +7,12 @@ import pytest
 from lakeloom.frames import small_table
 from lakeloom.jobs.export import export_graph, read_export
 from lakeloom.jobs.reconciliation import compare_graph
-from lakeloom.model.insurance import OWNS, PARTY, POLICY
+from lakeloom.model.insurance import COVERAGE, HAS_COVERAGE, OWNS, PARTY, POLICY
 from lakeloom.model.specs import GraphModel
 from lakeloom.operators import centrality, edges, integrity, keys, latest, profiles
 from lakeloom.operators.nodes import entity_nodes, graph_nodes
 from lakeloom.sources import csv_folders
+from lakeloom.sources.extracts import Extracts
 from lakeloom.sources.lakehouse import BRONZE
 from tests import brute_force
 from tests.builders import entity_table
@@ -113,3 +114,10 @@ def test_graph_and_tables_are_compared_in_tasks_of_bounded_size(ownership, store
     found = compare_graph(ownership, store).select("name", "expected", "stored", "missing", "stale")
     assert rows_of(found) == bag([(PARTY.label, 3, 0, 3, 0), (POLICY.label, 100, 0, 100, 0), ("OWNS", 66, 33, 33, 0)])
     assert shuffles_sized_by_rows(found) == 1
+
+
+def test_parsed_tables_have_the_same_rows_and_read_no_landed_line_again(spark, odd_dir):
+    data = Extracts(spark, odd_dir)
+    parsed = data.parsed_tables(GraphModel.of(HAS_COVERAGE))[COVERAGE.name]
+    assert rows_of(parsed) == rows_of(data.table(COVERAGE))
+    assert not any("landing_lines" in file for file in parsed.inputFiles())
