@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from lakeloom.llm import repeated_passages
 from lakeloom.llm.queries import repeated_passage_removal
 from lakeloom.llm.repeated_passages import remove_repeated_passages
 from lakeloom.llm.suffix_ranks import SUFFIXES_AT_ONCE, rerank
@@ -75,3 +76,26 @@ def test_a_frequent_short_passage_is_not_stored_window_by_window(spark):
         assert rows_of(remove_repeated_passages(table(spark, rows)), "n_removed") == {(0,): len(rows)}
     stored = sum(file.stat().st_size for file in set(scratch.glob("*/*/fringes-*/*.parquet")) - earlier)
     assert 0 < stored < sum(len(text) for _, text in rows)
+
+
+def test_a_rank_that_fits_a_task_is_settled_at_once_wherever_batches_end(spark):
+    passage = prose("passage", 40)[:170]
+    rows = [(number, f"{prose(f'a{number}', 20)}{passage}{prose(f'z{number}', 20)}") for number in range(200)]
+    scratch = Path(spark.conf.get(CHECKPOINT_DIR))
+    earlier = set(scratch.glob("*/*/fringes-*"))
+    with tiny_batches(spark, 50):
+        remove_repeated_passages(table(spark, rows))
+    compared = spark.read.parquet(*map(str, set(scratch.glob("*/*/fringes-*")) - earlier))
+    assert compared.where("end IS NULL").count() == 0
+
+
+def test_removal_is_exact_when_ranks_stay_crowded_down_to_whole_windows(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SEEDS_AT_ONCE", 2)
+    monkeypatch.setattr(repeated_passages, "SEEDS_PER_LANE", 2)
+    rows = [*with_odd_rows(patchwork(200)), *5 * [(None, prose("resent", 60))]]
+    with tiny_batches(spark, 101):
+        found = collected(remove_repeated_passages(table(spark, rows)))
+    expected = plain.repeated_bytes([text for _, text in rows], 200)
+    assert bag((row.doc_id, row.text, row.removed_spans, bytes(row.kept_bytes)) for row in found) == bag(
+        (*row, *result) for row, result in zip(rows, expected)
+    )
