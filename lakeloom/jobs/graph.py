@@ -11,10 +11,10 @@ from lakeloom.errors import CardinalityError
 from lakeloom.frames import Tables, evaluated, side_by_side
 from lakeloom.model.specs import ONE_TO_ONE, GraphModel
 from lakeloom.operators import landed_nodes
-from lakeloom.operators.edges import EDGE_PATTERN, edge_keys, labelled_edges
-from lakeloom.operators.integrity import BREACHES, audit_relationships
+from lakeloom.operators.edges import EDGE_PATTERN, edge_rows, labelled_edges
+from lakeloom.operators.integrity import BREACHES, audit_figures, audit_relationships
 from lakeloom.operators.keys import ModelKeys
-from lakeloom.operators.nodes import graph_nodes
+from lakeloom.operators.nodes import graph_nodes, split_tables
 from lakeloom.session import materialize
 from lakeloom.sources import landing
 from lakeloom.sources.graph_store import GraphStore
@@ -22,6 +22,8 @@ from lakeloom.sources.logs import EDGES, GATE, NODES, AuditLog, audited
 
 log = logging.getLogger(__name__)
 
+PAIR = ("link", "parent_key", "child_key")
+
 
 @dataclass(frozen=True)
 class GraphLoad:
@@ -42,7 +44,8 @@ def run_graph(model: GraphModel, tables: Tables, store: GraphStore, trail: Audit
     each recorded in `trail` as soon as they are done or have failed.
     """
     keys = ModelKeys.declared(model, tables)
-    return _load(keys, graph_nodes(model, keys.tables), store, trail)
+    split = split_tables(model, keys.tables)
+    return _load(keys, split, graph_nodes(model, keys.tables, split), store, trail)
 
 
 def run_landed_graph(model: GraphModel, lines: DataFrame, store: GraphStore) -> GraphLoad:
@@ -51,7 +54,9 @@ def run_landed_graph(model: GraphModel, lines: DataFrame, store: GraphStore) ->
     keys = ModelKeys(model, {entity.name: landing.entity_text(records, entity) for entity in model.entities})
     landing.require_key_columns(lines, model.entities)
     nodes = landed_nodes.nodes_with_property_maps(landed_nodes.node_records(records, model))
-    return _load(keys, landed_nodes.packed(nodes), store)
+    # Telling which rows are alone with their key would parse the lines again, so none counts as such.
+    split = {name: rows.limit(0) for name, rows in keys.tables.items()}, keys.tables
+    return _load(keys, split, landed_nodes.packed(nodes), store)
 
 
 def enforce_cardinality(audit: Sequence[Row]) -> None:
@@ -65,10 +70,15 @@ def enforce_cardinality(audit: Sequence[Row]) -> None:
         raise CardinalityError("; ".join(broken))
 
 
-def _load(keys: ModelKeys, nodes: DataFrame, store: GraphStore, trail: AuditLog | None = None) -> GraphLoad:
+def _load(
+    keys: ModelKeys, split: tuple[Tables, Tables], nodes: DataFrame, store: GraphStore, trail: AuditLog | None = None
+) -> GraphLoad:
+    """A row that is alone with its key repeats no node and no edge, so only the others of `split` are grouped."""
     model, pattern = keys.model, list(EDGE_PATTERN)
+    single, others = (ModelKeys(model, tables) for tables in split)
     with audited(trail, GATE, (rel.rel_type for rel in model.relationships if rel.cardinality == ONE_TO_ONE)):
-        audit = evaluated(audit_relationships(keys))
+        figures = materialize(audit_figures(keys), "audit")
+        audit = evaluated(audit_relationships(keys, figures))
         verdicts = audit.collect()
         enforce_cardinality(verdicts)
     for verdict in verdicts:
@@ -76,20 +86,21 @@ def _load(keys: ModelKeys, nodes: DataFrame, store: GraphStore, trail: AuditLog
 
     # Nodes are stored first, and the edges come from the same rows, so every edge finds both its endpoints.
     with audited(trail, NODES, (entity.label for entity in model.entities)) as records:
-        _, pairs, delivered = side_by_side(
+        _, copies, delivered = side_by_side(
             keys.spark,
             lambda: store.upsert_nodes(nodes),
-            lambda: materialize(edge_keys(keys), "edge-keys"),
-            lambda: evaluated(_delivered_keys(keys)),
+            lambda: materialize(edge_rows(others, figures).groupBy(*PAIR).count(), "edge-keys"),
+            lambda: evaluated(_delivered_keys(keys, others)),
         )
         records.update(delivered.select("label", "nodes").collect())
 
+    pairs = edge_rows(single, figures).unionByName(copies.drop("count"))
     edges, rel_types = labelled_edges(model, pairs), [rel.rel_type for rel in model.relationships]
     with audited(trail, EDGES, rel_types) as records:
         _, submitted = side_by_side(
             keys.spark,
             lambda: store.merge_edges(edges, rel_types),
-            lambda: evaluated(edges.groupBy(pattern).agg(F.count("*").alias("submitted"))),
+            lambda: evaluated(_submitted_edges(model, audit, copies)),
         )
         for row in submitted.collect():
             records[row.rel_type] += row.submitted
@@ -100,7 +111,16 @@ def _load(keys: ModelKeys, nodes: DataFrame, store: GraphStore, trail: AuditLog
     )
 
 
-def _delivered_keys(keys: ModelKeys) -> DataFrame:
-    counts = ("count(key) AS submitted", "count_if(key IS NULL) AS skipped", "count(DISTINCT key) AS nodes")
-    per_kind = keys.all_keys().groupBy("kind").agg(*map(F.expr, counts))
-    return per_kind.selectExpr(f"{keys.label_sql()} AS label", "submitted", "skipped", "nodes")
+def _delivered_keys(keys: ModelKeys, others: ModelKeys) -> DataFrame:
+    """Each row with a key gives a node, but for the further rows of a key, which are all among the `others`."""
+    counts = ("count(key) AS submitted", "count_if(key IS NULL) AS skipped")
+    repeats = others.node_keys().groupBy("kind").agg(F.expr("count(*) - count(DISTINCT key) AS repeats"))
+    per_kind = keys.all_keys().groupBy("kind").agg(*map(F.expr, counts)).join(repeats, "kind", "left").fillna(0)
+    return per_kind.selectExpr(f"{keys.label_sql()} AS label", "submitted", "skipped", "submitted - repeats AS nodes")
+
+
+def _submitted_edges(model: GraphModel, audit: DataFrame, copies: DataFrame) -> DataFrame:
+    """Each matched child gives an edge, but for the further `copies` of an edge."""
+    repeats = labelled_edges(model, copies.where("count > 1"), "1 - count AS edges").select(*EDGE_PATTERN, "edges")
+    shares = repeats.union(audit.select(*EDGE_PATTERN, "matched_children"))
+    return shares.groupBy(*EDGE_PATTERN).agg(F.sum("edges").alias("submitted"))

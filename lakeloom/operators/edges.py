@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.frames import union_all
 from lakeloom.model.specs import GraphModel
 from lakeloom.operators.joins import lookup
 from lakeloom.operators.keys import KEYED, ModelKeys, by_position_sql
@@ -16,9 +17,19 @@ EDGE_PATTERN = ("rel_type", "src_label", "dst_label")
 MATCHED = "matched"
 
 
-def edge_rows(keys: ModelKeys) -> DataFrame:
-    """`link`, `parent_key` and `child_key` of every keyed child row whose parent exists, repeats kept."""
-    return keys.join_parents("left_semi")
+def edge_rows(keys: ModelKeys, unknown: DataFrame | None = None) -> DataFrame:
+    """`link`, `parent_key` and `child_key` of every keyed child row whose parent exists, repeats kept.
+
+    An audit can tell which parents do not exist, as `link` and `unknown_key` in `unknown`. Those are usually few, and
+    the children then need no shuffle.
+    """
+    if unknown is None:
+        return keys.join_parents("left_semi")
+    matched = []
+    for number, link in enumerate(keys.model.relationships):
+        missing = unknown.where(f"link = {number}").selectExpr("unknown_key AS parent_key")
+        matched.append(lookup(keys.keyed_children(link, f"{number} AS link"), missing, "parent_key", "left_anti"))
+    return union_all(matched)
 
 
 def edge_keys(keys: ModelKeys) -> DataFrame:
@@ -37,8 +48,8 @@ def claimed_edge_keys(keys: ModelKeys) -> DataFrame:
     return keys.child_key_pairs().where(KEYED).distinct()
 
 
-def labelled_edges(model: GraphModel, pairs: DataFrame) -> DataFrame:
-    """Turn `link`, `parent_key` and `child_key` into `EDGE_COLUMNS`, in each relationship's direction."""
+def labelled_edges(model: GraphModel, pairs: DataFrame, *columns: str) -> DataFrame:
+    """Turn `link`, `parent_key` and `child_key` into `EDGE_COLUMNS`, in each link's direction, and add `columns`."""
     relationships = model.relationships
     from_child = by_position_sql("link", (int(rel.from_child) for rel in relationships)) + " = 1"
     return pairs.selectExpr(
@@ -47,6 +58,7 @@ def labelled_edges(model: GraphModel, pairs: DataFrame) -> DataFrame:
         f"CAST(IF({from_child}, child_key, parent_key) AS string) AS src_id",
         f"{by_position_sql('link', (rel.target.label for rel in relationships))} AS dst_label",
         f"CAST(IF({from_child}, parent_key, child_key) AS string) AS dst_id",
+        *columns,
     )
 
 

@@ -48,16 +48,27 @@ def _packed(rows: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def graph_nodes(model: GraphModel, tables: Tables) -> DataFrame:
+def split_tables(model: GraphModel, tables: Tables) -> tuple[Tables, Tables]:
+    """Of each table of the model, the rows that are sure to be alone with their key, and all the others."""
+
+    def split(entity: Entity) -> tuple[DataFrame, DataFrame]:
+        rows = tables[entity.name]
+        return split_by_repeats(rows, find_column(rows, entity.key))
+
+    single, others = zip(*concurrently(tables[model.entities[0].name].sparkSession, split, model.entities))
+    return dict(zip(model.table_names, single, strict=True)), dict(zip(model.table_names, others, strict=True))
+
+
+def graph_nodes(model: GraphModel, tables: Tables, split: tuple[Tables, Tables] | None = None) -> DataFrame:
     """The node table of the model. Equal ids under different labels are different nodes.
 
-    A row that is alone with its key is the latest, and becomes a node without being sorted or shuffled.
+    A row that is alone with its key is the latest, and becomes a node without being sorted or shuffled. A caller that
+    already has the `split_tables` passes them as `split`.
     """
+    single, others = split or split_tables(model, tables)
 
     def nodes_of(entity: Entity) -> DataFrame:
-        rows = tables[entity.name]
-        single, others = split_by_repeats(rows, find_column(rows, entity.key))
-        return _packed(single, entity).union(entity_nodes(others, entity))
+        return _packed(single[entity.name], entity).union(entity_nodes(others[entity.name], entity))
 
     return union_all(concurrently(tables[model.entities[0].name].sparkSession, nodes_of, model.entities))
 
